@@ -158,6 +158,18 @@ def fact_orders(stg_transactions: DataFrame, stg_orders: DataFrame, clients: Dat
     type; measures are absolute; ``line_total`` is 0 when an operand is NULL.
     The date comes from the staged order, never from the line itself.
     """
+    return fact_order_lines(stg_transactions, stg_orders, clients, customers, products, dates,
+                            payment_types).select(*FACT_ORDER_COLUMNS)
+
+
+def fact_order_lines(stg_transactions: DataFrame, stg_orders: DataFrame, clients: DataFrame,
+                     customers: DataFrame, products: DataFrame, dates: DataFrame,
+                     payment_types: DataFrame) -> DataFrame:
+    """The line fact plus ``signed_unit_price``, the staged price before ``abs``.
+
+    Revenue reports leave out lines whose delivered price is negative; the
+    published fact only keeps the absolute price, so they read this frame.
+    """
     lines = _attach_client(stg_transactions, clients)
     lines = lines.join(_order_context(stg_orders).select("client_id", "order_id", "_mf_order_date"),
                        ["client_id", "order_id"], "left")
@@ -173,7 +185,8 @@ def fact_orders(stg_transactions: DataFrame, stg_orders: DataFrame, clients: Dat
         F.abs("payment_amount").alias("payment_amount"),
         F.coalesce("payment_method", F.lit(UNKNOWN_PAYMENT_METHOD)).alias("payment_method"),
         "sku", "customer_id", "first_name", "last_name", "email", "unmatched_customer",
-        "unmatched_product", "unmatched_date", "_source_file", "_loaded_at")
+        "unmatched_product", "unmatched_date", "_source_file", "_loaded_at",
+        F.col("unit_price").alias("signed_unit_price"))
 
 
 def rollup_lines(stg_transactions: DataFrame, stg_orders: DataFrame) -> DataFrame:

@@ -110,10 +110,16 @@ class Warehouse:
         return marts.dim_payment_type(self.spark, self.run_time)
 
     # --- facts ---
+    @functools.cached_property
+    def fact_order_lines(self) -> DataFrame:
+        """The line fact with the signed staged price kept for revenue filters."""
+        return marts.fact_order_lines(self.stg_transactions, self.stg_orders, self.dim_client,
+                                      self.dim_customer, self.dim_product, self.dim_date,
+                                      self.dim_payment_type)
+
     @functools.cached_property
     def fact_orders(self) -> DataFrame:
-        return marts.fact_orders(self.stg_transactions, self.stg_orders, self.dim_client, self.dim_customer,
-                                 self.dim_product, self.dim_date, self.dim_payment_type)
+        return self.fact_order_lines.select(*marts.FACT_ORDER_COLUMNS)
 
     @functools.cached_property
     def fact_transactions(self) -> DataFrame:
