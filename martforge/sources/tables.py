@@ -12,31 +12,41 @@ LINEAGE_COLUMNS = ("_source_file", "_file_row", "_loaded_at")
 
 @dataclass(frozen=True)
 class Feed:
-    """A delivered CSV feed: its raw table name, client and business columns by position."""
+    """A delivered CSV feed: raw table name, client, business columns by position, and the
+    folder (relative to the landing root) its files arrive in."""
 
     table: str
     client_id: str
     columns: tuple[str, ...]
+    folder: str
 
 
 # The seven CSV feeds of the two delivering clients (client C's files sit in a
 # folder named client_b).
 FEEDS = {
     "a_customers": Feed("a_customers", "A", ("customer_id", "first_name", "last_name", "email",
-                                             "loyalty_tier", "signup_source", "is_active")),
-    "a_orders": Feed("a_orders", "A", ("order_id", "customer_id", "order_date", "order_status", "channel")),
+                                             "loyalty_tier", "signup_source", "is_active"),
+                        "client_a/customers"),
+    "a_orders": Feed("a_orders", "A", ("order_id", "customer_id", "order_date", "order_status", "channel"),
+                     "client_a/orders"),
     "a_products": Feed("a_products", "A", ("sku", "product_name", "category", "unit_price",
-                                           "currency", "is_active")),
-    "c_customers": Feed("c_customers", "C", ("customer_id", "customer_name", "email", "segment", "is_active")),
-    "c_orders": Feed("c_orders", "C", ("order_id", "customer_id", "order_date", "order_status")),
+                                           "currency", "is_active"), "client_a/products"),
+    "c_customers": Feed("c_customers", "C", ("customer_id", "customer_name", "email", "segment", "is_active"),
+                        "client_b/customers"),
+    "c_orders": Feed("c_orders", "C", ("order_id", "customer_id", "order_date", "order_status"),
+                     "client_b/orders"),
     "c_products": Feed("c_products", "C", ("sku", "product_name", "category", "unit_price",
-                                           "currency", "is_active")),
+                                           "currency", "is_active"), "client_b/products"),
     "c_payments": Feed("c_payments", "C", ("payment_id", "order_id", "payment_method", "amount",
-                                           "currency", "status")),
+                                           "currency", "status"), "client_b/payments"),
 }
 
 DOCUMENT_TABLES = ("a_transaction_docs", "c_transaction_docs")
 
+# Document tables: the column holding each file's text, and the folder its files arrive in.
+DOCUMENT_FEEDS = {"a_transaction_docs": ("_raw_xml", "client_a/transactions"),
+                  "c_transaction_docs": ("_raw_json", "client_b/transactions")}
+
 RAW_TABLES = (*FEEDS, *DOCUMENT_TABLES)
 
 
