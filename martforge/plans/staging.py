@@ -40,7 +40,10 @@ PARSED_LINE_COLUMNS = ("_source_file", "record_pos", "item_pos", "transaction_id
                        "order_date", "customer_id", "first_name", "last_name", "email",
                        "payment_method", "payment_amount", "sku", "quantity", "unit_price")
 
-_NULL_STRING = F.lit(None).cast("string")
+
+
+def _null_string() -> Column:
+    return F.lit(None).cast("string")
 
 
 def cleaned(raw: DataFrame, table: str) -> DataFrame:
@@ -62,7 +65,7 @@ def stage_customer(a_customers: DataFrame, c_customers: DataFrame) -> DataFrame:
     c = cleaned(c_customers, "c_customers").select(
         "customer_id", C.first_token("customer_name").alias("first_name"),
         C.second_token("customer_name").alias("last_name"), "email",
-        C.segment_to_tier("segment").alias("loyalty_tier"), _NULL_STRING.alias("signup_source"),
+        C.segment_to_tier("segment").alias("loyalty_tier"), _null_string().alias("signup_source"),
         C.parse_boolean("is_active").alias("is_active"), F.lit("C").alias("client_id"), *_lineage())
     unified = union_all([a, c]).withColumn("is_email_valid", C.is_valid_email("email"))
     return dedup_first(unified, ["client_id", "customer_id"]).select(*STAGE_CUSTOMER_COLUMNS)
@@ -78,7 +81,7 @@ def stage_orders(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:
         "order_id", "customer_id", "order_date", "order_status",
         C.strip_annotation("channel").alias("channel"), F.lit("A").alias("client_id"), *_lineage())
     c = cleaned(c_orders, "c_orders").select(
-        "order_id", "customer_id", "order_date", "order_status", _NULL_STRING.alias("channel"),
+        "order_id", "customer_id", "order_date", "order_status", _null_string().alias("channel"),
         F.lit("C").alias("client_id"), *_lineage())
     first = dedup_first(union_all([a, c]), ["client_id", "order_id"])
     flagged = first.withColumns({
