@@ -1,0 +1,3 @@
+-- The static payment-type dimension (load time left out of comparisons).
+SELECT CAST(k AS BIGINT) AS payment_type_key, m AS payment_method
+FROM (VALUES (1, 'BankTransfer'), (2, 'CreditCard'), (3, 'PayPal'), (4, 'Unknown')) t(k, m)
