@@ -482,16 +482,20 @@ def check_not_null_proportion(spark: SparkSession, raw_root: str, at_least: floa
                                  ["client_id"])
 
 
-def check_recency(spark: SparkSession, raw_root: str, as_of: str = "2026-01-15 00:00:00",
+def check_recency(spark: SparkSession, raw_root: str, as_of: _dt.datetime | str | None = None,
                   datepart: str = "day", interval: int = 1,
                   ignore_time_component: bool = False) -> DataFrame:
+    """Clients whose newest staged line was loaded more than the interval before ``as_of``
+    (default: now, UTC)."""
+    if as_of is None:
+        as_of = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     return Q.recency(warehouse(spark, raw_root).stg_transactions, "_loaded_at", as_of, datepart, interval,
                      ["client_id"], ignore_time_component)
 
 
 def check_relationships_where(spark: SparkSession, raw_root: str) -> DataFrame:
     wh = warehouse(spark, raw_root)
-    child = (F.col("client_id") == "A") & (F.col("order_id") != "")
+    child = (F.col("client_id") == "A") & (F.trim(F.col("order_id")) != "")
     return Q.relationships(wh.stg_transactions, "order_id", wh.stg_orders, "order_id",
                            from_condition=child, to_condition=F.col("client_id") == "A").select(
         "transaction_id", "order_id", "sku")

@@ -130,14 +130,18 @@ def orders_without_transactions(stg_orders: DataFrame, stg_transactions: DataFra
 def reconcile_grains(fact_transactions: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Transactions whose header total differs from the sum of their line totals."""
     headers = fact_transactions.groupBy("client_key", "transaction_id").agg(
-        F.sum("total_line_amount").alias("header_total"))
-    lines = fact_orders.groupBy("client_key", "transaction_id").agg(F.sum("line_total").alias("line_sum"))
-    joined = headers.join(lines, ["client_key", "transaction_id"], "full").select(
-        "client_key", "transaction_id",
-        F.coalesce("header_total", F.lit(0)).cast("decimal(38,2)").alias("header_total"),
-        F.coalesce("line_sum", F.lit(0)).cast("decimal(38,2)").alias("line_sum"))
-    return (joined.filter(F.col("header_total") != F.col("line_sum"))
-                  .withColumn("difference", (F.col("line_sum") - F.col("header_total")).cast("decimal(38,2)")))
+        F.sum("total_line_amount").alias("header_total"), F.lit(True).alias("_mf_h"))
+    lines = fact_orders.groupBy("client_key", "transaction_id").agg(
+        F.sum("line_total").alias("line_sum"), F.lit(True).alias("_mf_l"))
+    joined = headers.join(lines, ["client_key", "transaction_id"], "full")
+    one_sided = F.col("_mf_h").isNull() | F.col("_mf_l").isNull()
+    return (joined.select("client_key", "transaction_id",
+                          F.coalesce("header_total", F.lit(0)).cast("decimal(38,2)").alias("header_total"),
+                          F.coalesce("line_sum", F.lit(0)).cast("decimal(38,2)").alias("line_sum"),
+                          one_sided.alias("_mf_one_sided"))
+                  .filter((F.col("header_total") != F.col("line_sum")) | F.col("_mf_one_sided"))
+                  .withColumn("difference", (F.col("line_sum") - F.col("header_total")).cast("decimal(38,2)"))
+                  .drop("_mf_one_sided"))
 
 
 def unmatched_summary(fact_orders: DataFrame) -> DataFrame:
