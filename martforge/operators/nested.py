@@ -42,6 +42,21 @@ JSON_DOCUMENT_SCHEMA = (
 )
 
 
+def spread_documents(docs: DataFrame, key: str = "_source_file") -> DataFrame:
+    """Spread whole documents over the cluster's cores before parsing them.
+
+    A document table holds few, large rows, so its scan can yield far fewer
+    partitions than there are cores and parsing would run on a few tasks.
+    When that is the case the rows are hash-partitioned by file path (a
+    deterministic placement, safe to recompute); a scan that already has
+    enough splits is left as it is, so large loads pay no extra shuffle.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores * 2, key)
+
+
 def xml_records(docs: DataFrame, text_col: str = "_raw_xml") -> DataFrame:
     """One row per ``Transaction`` child of each document's root, with ``record_pos``.
 

@@ -121,14 +121,14 @@ def stage_payments(c_payments: DataFrame) -> DataFrame:
 
 def parse_xml_transactions(a_transaction_docs: DataFrame, path_pattern: str = XML_PATH_PATTERN) -> DataFrame:
     """Client A XML documents as line items with header fields (see :mod:`nested`)."""
-    docs = a_transaction_docs.filter(F.col("_source_file").rlike(path_pattern))
+    docs = nested.spread_documents(a_transaction_docs.filter(F.col("_source_file").rlike(path_pattern)))
     records = nested.xml_header(nested.xml_records(docs))
     return nested.xml_items(records)
 
 
 def parse_json_transactions(c_transaction_docs: DataFrame) -> DataFrame:
     """Client C JSON batches as line items with header fields (see :mod:`nested`)."""
-    records = nested.json_header(nested.json_records(c_transaction_docs))
+    records = nested.json_header(nested.json_records(nested.spread_documents(c_transaction_docs)))
     return nested.json_items(records)
 
 
