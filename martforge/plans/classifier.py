@@ -1,22 +1,27 @@
 """Predict a product's missing category from its name.
 
-A Spark ML pipeline (lower-cased word tokens, hashed term counts, a
-multinomial naive Bayes model) is trained on catalogue rows that carry a
-category.  Training and prediction run on executors; names never seen in
-training still get the most likely category.  A fixed hash rule on the SKU
-holds out a fifth of the labelled rows to measure agreement.
+A Spark ML pipeline is trained on catalogue rows that carry a category:
+lower-cased letter-only tokens of the name (bundle descriptions after a
+spaced dash are cut off), hashed term counts weighted by inverse document
+frequency, and a multinomial logistic regression.  Words shared by every
+category (adjectives such as Eco or Pro) get little weight, so the product
+type word decides.  Training and prediction run on executors; names never
+seen in training still get the most likely category.  A fixed hash rule on
+the SKU holds out a fifth of the labelled rows to measure agreement.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 1 << 12
 HELD_OUT_BUCKETS = 5
+# Text after a spaced dash is a bundle description, not part of the product's name.
+DESCRIPTION_SUFFIX = r"\s+[–-]\s.*$"
 
 
 def held_out(sku: str | Column) -> Column:
@@ -25,19 +30,24 @@ def held_out(sku: str | Column) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(c, F.lit(""))), F.lit(HELD_OUT_BUCKETS)) == 0
 
 
+def _name(col: str = "product_name") -> Column:
+    return F.regexp_replace(F.coalesce(F.col(col), F.lit("")), DESCRIPTION_SUFFIX, "")
+
+
 def _labelled(products: DataFrame) -> DataFrame:
-    return (products.select("client_id", "sku", F.coalesce("product_name", F.lit("")).alias("name"),
-                            F.trim("category").alias("category"))
+    return (products.select("client_id", "sku", _name().alias("name"), F.trim("category").alias("category"))
                     .filter(F.col("category").isNotNull() & (F.col("category") != "")))
 
 
 def fit_category_model(labelled: DataFrame) -> PipelineModel:
     """Fit the name-to-category pipeline on rows with ``name`` and ``category``."""
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
-    tokens = RegexTokenizer(inputCol="name", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    model = Pipeline(stages=[indexer, tokens, tf, nb]).fit(labelled)
+    tokens = RegexTokenizer(inputCol="name", outputCol="tokens", pattern=r"[^\p{L}]+", toLowercase=True)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES)
+    idf = IDF(inputCol="tf", outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                            regParam=0.01, maxIter=200)
+    model = Pipeline(stages=[indexer, tokens, tf, idf, lr]).fit(labelled)
     labels = model.stages[0].labels
     return PipelineModel(stages=[*model.stages, IndexToString(inputCol="prediction",
                                                               outputCol="predicted_category",
@@ -48,8 +58,7 @@ def predict_missing_categories(stg_products: DataFrame) -> DataFrame:
     """One row per staged product without a category, with ``predicted_category``."""
     model = fit_category_model(_labelled(stg_products))
     missing = (stg_products.filter(F.col("category").isNull() | (F.trim("category") == ""))
-                           .select("client_id", "sku", F.coalesce("product_name", F.lit("")).alias("name"),
-                                   F.lit("").alias("category")))
+                           .select("client_id", "sku", _name().alias("name"), F.lit("").alias("category")))
     return model.transform(missing).select("client_id", "sku", "predicted_category")
 
 
