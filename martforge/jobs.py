@@ -298,9 +298,13 @@ def union_client_customers(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def union_tables_by_pattern(spark: SparkSession, raw_root: str, pattern: str = "%_orders",
                             exclude: str | None = None) -> DataFrame:
-    """Registers the raw tables as views, then unions every one whose name matches."""
-    _raw(spark, raw_root).register()
-    found = reshape.union_by_pattern(spark, pattern, exclude)
+    """Registers the raw tables as global temporary views, then unions every one whose name matches.
+
+    The raw tables live in their own namespace, so models published in the
+    session under similar names (``stage_orders``) are not picked up.
+    """
+    _raw(spark, raw_root).register(shared=True)
+    found = reshape.union_by_pattern(spark, pattern, exclude, database="global_temp")
     if found is None:
         raise ValueError(f"no table matches {pattern!r}")
     return found

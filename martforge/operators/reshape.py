@@ -60,11 +60,16 @@ def like_to_regex(pattern: str) -> str:
 
 def tables_by_pattern(spark: SparkSession, table_pattern: str, exclude: str | None = None,
                       database: str | None = None) -> list[str]:
-    """Registered table and view names matching a case-insensitive ``LIKE`` pattern, sorted."""
+    """Registered table and view names matching a case-insensitive ``LIKE`` pattern, sorted.
+
+    With ``database`` only tables of that namespace count (for example
+    ``global_temp`` for global temporary views).
+    """
     rx = re.compile(like_to_regex(table_pattern), re.IGNORECASE)
     ex = re.compile(like_to_regex(exclude), re.IGNORECASE) if exclude else None
     found = {t.name for t in spark.catalog.listTables(database)
-             if rx.fullmatch(t.name) and not (ex and ex.fullmatch(t.name))}
+             if (database is None or (t.database or "").lower() == database.lower())
+             and rx.fullmatch(t.name) and not (ex and ex.fullmatch(t.name))}
     return sorted(found)
 
 
@@ -77,7 +82,8 @@ def union_by_pattern(spark: SparkSession, table_pattern: str, exclude: str | Non
     names = tables_by_pattern(spark, table_pattern, exclude, database)
     if not names:
         return None
-    return union_relations([spark.table(n) for n in names], names)
+    qualified = [f"{database}.{n}" if database else n for n in names]
+    return union_relations([spark.table(q) for q in qualified], names)
 
 
 def pivot_sum(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence[str],

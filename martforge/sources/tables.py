@@ -73,7 +73,14 @@ class RawTables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
-    def register(self, names=RAW_TABLES) -> None:
-        """Register the tables as temporary views under their names."""
+    def register(self, names=RAW_TABLES, shared: bool = False) -> None:
+        """Register the tables as temporary views under their names.
+
+        ``shared`` registers them as global temporary views, in the
+        ``global_temp`` namespace, apart from the session's published models.
+        """
         for n in names:
-            self[n].createOrReplaceTempView(n)
+            if shared:
+                self[n].createOrReplaceGlobalTempView(n)
+            else:
+                self[n].createOrReplaceTempView(n)

@@ -87,9 +87,13 @@ def test_union_relations_superset_and_first_type_wins(spark):
 def test_union_by_pattern(spark):
     spark.createDataFrame([(1,)], "v int").createOrReplaceTempView("shard_b_orders")
     spark.createDataFrame([(2, "x")], "v int, w string").createOrReplaceTempView("shard_a_orders")
-    out = reshape.union_by_pattern(spark, "SHARD_%_ORDERS")
-    assert [tuple(r) for r in out.collect()] == [(2, "x", "shard_a_orders"), (1, None, "shard_b_orders")]
-    assert reshape.union_by_pattern(spark, "nothing_%") is None
+    try:
+        out = reshape.union_by_pattern(spark, "SHARD_%_ORDERS")
+        assert [tuple(r) for r in out.collect()] == [(2, "x", "shard_a_orders"), (1, None, "shard_b_orders")]
+        assert reshape.union_by_pattern(spark, "nothing_%") is None
+    finally:
+        spark.catalog.dropTempView("shard_a_orders")
+        spark.catalog.dropTempView("shard_b_orders")
 
 
 def test_pivot_gives_zero_for_absent_pairs(spark):
