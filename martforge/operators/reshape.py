@@ -134,3 +134,12 @@ def preview(df: DataFrame, order_by: Sequence[str | Column], n: int) -> DataFram
     """The first ``n`` rows in key order with ``rank_no``; a distributed top-k."""
     ranked = number_rows(df, order_by, "rank_no", limit=n)
     return ranked.select("rank_no", *df.columns)
+
+
+def sorted_output(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Rows ordered by ``keys`` ascending with NULLs last, for presentation.
+
+    A global sort is a range-partitioned shuffle; apply it only to the final
+    result a person reads, never inside a model.
+    """
+    return df.orderBy(*[(F.col(k) if isinstance(k, str) else k).asc_nulls_last() for k in keys])
