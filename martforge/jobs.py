@@ -146,6 +146,7 @@ def monthly_volume(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def anomaly_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     wh = warehouse(spark, raw_root)
+    wh.share_flagged_lines()
     return A.anomaly_audit(wh.fact_lines_flagged, wh.fact_order_summary, wh.dim_client)
 
 
@@ -306,7 +307,7 @@ def union_tables_by_pattern(spark: SparkSession, raw_root: str, pattern: str = "
     _raw(spark, raw_root).register(shared=True)
     found = reshape.union_by_pattern(spark, pattern, exclude, database="global_temp")
     if found is None:
-        raise ValueError(f"no table matches {pattern!r}")
+        return spark.createDataFrame([], "_source_relation string")
     return found
 
 
@@ -378,10 +379,10 @@ def mart_checks(wh: Warehouse) -> list[Q.Check]:
 def mart_test_suite(spark: SparkSession, raw_root: str, out_path: str | None = None) -> DataFrame:
     """Run the declared mart tests and store the results as a table; returns the stored table."""
     wh = warehouse(spark, raw_root)
-    wh.share_lines()
+    wh.materialize_marts()
     results = Q.check_suite(mart_checks(wh))
     out_path = out_path or scratch_folder(spark, "mart-tests")
-    results.write.mode("overwrite").parquet(out_path)
+    results.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

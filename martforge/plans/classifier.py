@@ -46,7 +46,7 @@ def fit_category_model(labelled: DataFrame) -> PipelineModel:
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES)
     idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                            regParam=0.01, maxIter=200)
+                            regParam=0.01, maxIter=50)
     model = Pipeline(stages=[indexer, tokens, tf, idf, lr]).fit(labelled)
     labels = model.stages[0].labels
     return PipelineModel(stages=[*model.stages, IndexToString(inputCol="prediction",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import cleanse as C
-from martforge.operators.dedup import flag_duplicates
+from martforge.operators.dedup import first_per_group, flag_duplicates
 from martforge.operators.generate import calendar_days
 from martforge.operators.keys import add_unknown_member, assign_dense_key, lookup_key
 from martforge.session import run_timestamp
@@ -236,7 +236,6 @@ ORDER_FLAGS = ("is_orphan_order", "has_negative_total", "has_payment_mismatch",
 
 def payment_per_order(stg_payments: DataFrame) -> DataFrame:
     """One payment per client order: the latest-delivered payment's method, status and amount."""
-    from martforge.operators.dedup import first_per_group
     latest = first_per_group(stg_payments.filter(F.col("order_id").isNotNull()), ["client_id", "order_id"],
                              [F.col("_loaded_at").desc(), F.col("payment_id").desc()])
     return latest.select("client_id", "order_id", F.col("status").alias("payment_status"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,20 @@ from martforge.plans import marts, staging
 from martforge.sources.sinks import publish_table, publish_view
 from martforge.sources.tables import RawTables
 
+def _build_id() -> str:
+    """A build folder name that sorts by time and never repeats."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_build(spark: SparkSession, out_root: str, relation: str) -> DataFrame:
+    """The newest published version of a dimension or fact table under ``out_root``."""
+    root = out_root.rstrip("/")
+    versions = spark.read.option("basePath", root).parquet(f"{root}/build=*/{relation}")
+    newest = versions.agg(F.max("build")).first()[0]
+    return versions.filter(F.col("build") == newest).drop("build")
+
+
 STAGING_RELATIONS = ("stage_customers", "stage_orders", "stage_products", "stage_payments",
                      "stage_transactions")
 DIMENSION_RELATIONS = ("build_dim_client", "build_dim_customer", "build_dim_product", "build_dim_date",
@@ -84,6 +99,25 @@ class Warehouse:
         self._lines = self.stg_transactions.checkpoint(eager=True)
         return self._lines
 
+    def materialize_marts(self) -> None:
+        """Compute the staged lines, dimensions and facts once (reliable checkpoints).
+
+        For jobs that read the marts many times, such as a suite of checks:
+        every later read scans the stored rows instead of re-deriving them.
+        """
+        self.share_lines()
+        for name in ("dim_client", "dim_customer", "dim_product", "dim_date", "dim_payment_type"):
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        self.__dict__["fact_order_lines"] = self.fact_order_lines.checkpoint(eager=True)
+        self.__dict__.pop("fact_orders", None)
+        self.__dict__["fact_transactions"] = self.fact_transactions.checkpoint(eager=True)
+
+    def share_flagged_lines(self) -> DataFrame:
+        """Compute the documented line fact once for several consumers."""
+        self.__dict__["fact_lines_flagged"] = self.fact_lines_flagged.checkpoint(eager=True)
+        self.__dict__.pop("fact_order_summary", None)
+        return self.fact_lines_flagged
+
     def use_lines(self, lines: DataFrame) -> None:
         """Use already published staged lines instead of re-deriving them."""
         self._lines = lines
@@ -156,13 +190,15 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTable
     """Build and publish every model; return one row per relation with its row count.
 
     Staging relations are published as views; staged lines are written once
-    because both facts read them.  Dimension and fact tables are written
-    under ``out_root`` (replacing earlier contents) and read back, so facts
-    join the stored dimensions.  A rerun on the same input gives the same
-    rows and counts.
+    because both facts read them.  Each build writes a complete new version
+    of every dimension and fact table under ``out_root/build=<id>`` and reads
+    it back, so facts join the stored dimensions; a rerun replaces the
+    published tables with a new version instead of appending, and never
+    deletes what is already there (:func:`latest_build` finds the newest).
+    A rerun on the same input gives the same rows and counts.
     """
     wh = Warehouse(spark, raw, run_time, start_date, end_date)
-    root = out_root.rstrip("/")
+    root = f"{out_root.rstrip('/')}/build={_build_id()}"
     published: dict[str, DataFrame] = {}
     for name in STAGING_RELATIONS[:-1]:
         published[name] = publish_view(wh.relation(name), name)

@@ -12,12 +12,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` in full and return a frame that reads it back.
+    """Write the table in full to the new folder ``path`` and return a frame that reads it back.
 
+    Nothing already at ``path`` is ever removed: writing to an existing
+    folder is an error, so each build publishes into folders of its own.
     Reading back gives later steps exact file-size statistics (so small
     tables are broadcast by the planner without hints) and cuts the lineage.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

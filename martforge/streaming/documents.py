@@ -10,15 +10,19 @@ file twice.
 * :func:`stream_stage_lines` stages lines micro-batch by micro-batch with the
   same batch code as the warehouse build.  Each batch keeps the first copy
   of each line within the batch, drops lines already kept by earlier
-  batches (the staged table is the dedup state) and writes its output to a
-  folder named by the batch id, replacing it; a replayed batch therefore
-  rewrites the same rows instead of adding them again.  Per-day revenue of
-  the newly kept lines is written the same way, so the daily totals are the
-  sum of the per-batch deltas.
+  batches (the staged table is the dedup state) and writes its output to
+  ``batch_id=<n>/attempt=<id>``.  A batch replayed after a failure writes a
+  new attempt with the same rows; readers keep one attempt per batch (the
+  first in name order), so nothing is deleted and nothing counts twice.
+  Per-day revenue of the newly kept lines is written the same way, so the
+  daily totals are the sum of the per-batch deltas.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,14 +66,20 @@ def incremental_xml_records(spark: SparkSession, root: str, table_path: str, che
     return query
 
 
+def one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    """Rows of the first attempt (in name order) of every micro-batch."""
+    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi")
+
+
 def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
-    except Exception as err:  # nothing written yet
+    except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return df.filter(F.col("batch_id") < batch_id)
+    return one_attempt_per_batch(df.filter(F.col("batch_id") < batch_id))
 
 
 class LineStager:
@@ -91,14 +101,14 @@ class LineStager:
             cond = [fresh[c].eqNullSafe(kept[c]) for c in LINE_KEY]
             fresh = fresh.join(kept.select(*LINE_KEY), cond, "left_anti")
         fresh = fresh.checkpoint(eager=True)
-        out = f"{self.lines_path}/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(out)
+        attempt = f"batch_id={batch_id}/attempt={_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        fresh.write.mode("errorifexists").parquet(f"{self.lines_path}/{attempt}")
         day = C.parse_iso_date("order_date")
         delta = (fresh.filter(day.isNotNull())
                       .groupBy("client_id", day.alias("order_date"))
                       .agg(F.sum(C.absolute_line_total("quantity", "unit_price")).alias("revenue"),
                            F.count(F.lit(1)).alias("line_count")))
-        delta.write.mode("overwrite").parquet(f"{self.revenue_path}/batch_id={batch_id}")
+        delta.write.mode("errorifexists").parquet(f"{self.revenue_path}/{attempt}")
 
 
 def stream_stage_lines(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
@@ -114,12 +124,13 @@ def stream_stage_lines(spark: SparkSession, landing_root: str, out_root: str, ch
 
 def staged_lines(spark: SparkSession, out_root: str) -> DataFrame:
     """The lines kept so far by :func:`stream_stage_lines`."""
-    return spark.read.parquet(f"{out_root.rstrip('/')}/lines").drop("batch_id")
+    lines = spark.read.parquet(f"{out_root.rstrip('/')}/lines")
+    return one_attempt_per_batch(lines).drop("batch_id", "attempt")
 
 
 def daily_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     """Line revenue per client and order day over everything staged so far."""
-    deltas = spark.read.parquet(f"{out_root.rstrip('/')}/daily_revenue_deltas")
+    deltas = one_attempt_per_batch(spark.read.parquet(f"{out_root.rstrip('/')}/daily_revenue_deltas"))
     return (deltas.groupBy("client_id", "order_date")
                   .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
                        F.sum("line_count").cast("bigint").alias("line_count")))
