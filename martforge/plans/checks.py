@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.operators.keys import previous_values
+
 
 def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -222,12 +224,15 @@ def sequential_values(model: DataFrame, column: str, interval: int = 1, datepart
                       group_by: Sequence[str] = ()) -> DataFrame:
     """Rows whose value is not the previous value plus the step; the first row of a group passes.
 
-    ``group_by`` should be given for large models: without it the ordering
-    runs in one task.  Returns the rows with ``previous_<column>``.
+    Without ``group_by`` the previous value comes from a range-partitioned
+    ordering (:func:`previous_values`), not a single-task window.  Returns
+    the rows with ``previous_<column>``.
     """
-    w = Window.partitionBy(*group_by).orderBy(column)
-    prev = F.lag(column).over(w)
-    with_prev = model.withColumn(f"previous_{column}", prev)
+    if group_by:
+        w = Window.partitionBy(*group_by).orderBy(column)
+        with_prev = model.withColumn(f"previous_{column}", F.lag(column).over(w))
+    else:
+        with_prev = previous_values(model, column, [column])
     p = F.col(f"previous_{column}")
     if datepart is None:
         expected = p + F.lit(interval)

@@ -74,3 +74,15 @@ def test_components_follow_chains_within_a_client(spark):
            for r in component_groups(labels, ["client_id"], "customer_id").collect()}
     assert got == brute_components(pairs)
     assert got[("A", "c4")] == ("c1", 4)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 40])
+def test_previous_values_match_a_global_lag(spark, partitions):
+    from martforge.operators.keys import previous_values
+    rnd = random.Random(11)
+    data = [(rnd.randrange(500), f"r{i}") for i in range(400)]
+    df = spark.createDataFrame(data, "v int, tag string")
+    got = previous_values(df, "v", ["v"], partitions).select("v", "previous_v").collect()
+    values = sorted(v for v, _ in data)
+    expected = sorted(zip(values, [None] + values[:-1]), key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+    assert sorted(((r.v, r.previous_v) for r in got), key=lambda t: (t[0], -1 if t[1] is None else t[1])) == expected
