@@ -116,12 +116,21 @@ def unpivot(df: DataFrame, exclude: Sequence[str], remove: Sequence[str] = (),
     return casted.unpivot(list(exclude), values, field_name, value_name)
 
 
-def column_values(df: DataFrame, column: str, max_records: int | None = None,
-                  where: str | Column | None = None) -> DataFrame:
+def column_values(df: DataFrame | None, column: str, max_records: int | None = None,
+                  where: str | Column | None = None, default: Sequence[object] | None = None,
+                  spark: SparkSession | None = None) -> DataFrame:
     """Distinct values of a column, most frequent first, with ``n_records`` and ``rank_no``.
 
-    NULL counts as one value.  Ties break on the value, NULL last.
+    NULL counts as one value.  Ties break on the value, NULL last.  When the
+    model is missing (``None``) or empty and ``default`` is given, the
+    default values are returned in their order with ``n_records`` NULL.
     """
+    if default is not None and (df is None or df.isEmpty()):
+        session = spark or (df.sparkSession if df is not None else SparkSession.getActiveSession())
+        rows = [(i + 1, None if v is None else str(v), None) for i, v in enumerate(default)]
+        return session.createDataFrame(rows, f"rank_no int, `{column}` string, n_records bigint")
+    if df is None:
+        raise ValueError("no model and no default values")
     if where is not None:
         df = df.filter(where)
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))

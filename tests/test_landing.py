@@ -93,3 +93,12 @@ def test_load_new_files_appends_only_new_files(spark, scratch):
     third = landing.load_new_files(spark, landing_root, raw_root)
     assert second["a_orders"] == 1 and third["a_orders"] == 0
     assert spark.read.parquet(os.path.join(raw_root, "a_orders.parquet")).count() == 2
+
+
+def test_scan_csv_can_drop_malformed_lines(spark, scratch):
+    put(scratch, "client_a/orders/2025-11-03/orders.csv",
+        "h\r\n\r\nORD-1,C,2025-11-01,DONE,Web\r\nORD-2,C,2025-11-02\r\nORD-3,C,2025-11-03,DONE,Web,extra\r\n")
+    kept = [r.order_id for r in scan_csv(spark, scratch, ORDERS, "2026-01-01 00:00:00", on_malformed="drop").collect()]
+    assert kept == ["ORD-1"]
+    padded = scan_csv(spark, scratch, ORDERS, "2026-01-01 00:00:00").orderBy("_file_row").collect()
+    assert [(r.order_id, r.channel) for r in padded] == [("ORD-1", "Web"), ("ORD-2", None), ("ORD-3", "Web")]

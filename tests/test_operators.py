@@ -131,3 +131,12 @@ def test_generators(spark):
     assert cal.count() == 61
     with pytest.raises(ValueError):
         generate.calendar_days(spark, "2025-12-31", "2025-11-01")
+
+
+def test_column_values_default_for_missing_or_empty_model(spark):
+    empty = spark.createDataFrame([], "m string")
+    got = [tuple(r) for r in reshape.column_values(empty, "m", default=["x", "y"]).collect()]
+    assert got == [(1, "x", None), (2, "y", None)]
+    assert reshape.column_values(None, "m", default=["z"], spark=spark).count() == 1
+    full = spark.createDataFrame([("a",)], "m string")
+    assert [tuple(r) for r in reshape.column_values(full, "m", default=["x"]).collect()] == [(1, "a", 1)]
