@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,18 @@ def assign_dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str,
     checkpoint_root(spark)
     order = _cols(order_by)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_mf_part", F.spark_partition_id())
-                .withColumn("_mf_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    # Range partitioning reads its input twice (a sample for the bounds, then
+    # the shuffle); keeping the input cached lets both reads share one
+    # computation of whatever produced it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (source.repartitionByRange(n, *order)
+                        .sortWithinPartitions(*order)
+                        .withColumn("_mf_part", F.spark_partition_id())
+                        .withColumn("_mf_pos", F.monotonically_increasing_id())
+                        .checkpoint(eager=True))
+    finally:
+        source.unpersist()
     # One row per partition: how many rows it holds and where its ids start.
     sizes = ranged.groupBy("_mf_part").agg(F.count(F.lit(1)).alias("_mf_n"),
                                            F.min("_mf_pos").alias("_mf_first"))
