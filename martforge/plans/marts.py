@@ -19,6 +19,7 @@ from martforge.functions import cleanse as C
 from martforge.operators.dedup import first_per_group, flag_duplicates
 from martforge.operators.generate import calendar_days
 from martforge.operators.keys import add_unknown_member, assign_dense_key, lookup_key
+from martforge.plans.staging import ORDER_KEY, order_key_of_lines, order_key_of_orders
 from martforge.session import run_timestamp
 
 # The static client list: id, display name, whether it delivers.
@@ -145,10 +146,17 @@ def _attach_payment_type(df: DataFrame, payment_types: DataFrame) -> DataFrame:
 
 
 def _order_context(stg_orders: DataFrame) -> DataFrame:
-    return stg_orders.select("client_id", "order_id", F.col("order_date").alias("_mf_order_date"),
+    """Order date, status and channel by (client_id, ORDER_KEY) for the line lookups."""
+    if ORDER_KEY not in stg_orders.columns:
+        stg_orders = stg_orders.withColumn(ORDER_KEY, order_key_of_orders())
+    return stg_orders.select("client_id", ORDER_KEY, F.col("order_date").alias("_mf_order_date"),
                              "order_status", "channel")
 
 
+def _keyed_lines(lines: DataFrame) -> DataFrame:
+    return lines if ORDER_KEY in lines.columns else lines.withColumn(ORDER_KEY, order_key_of_lines())
+
+
 def fact_orders(stg_transactions: DataFrame, stg_orders: DataFrame, clients: DataFrame,
                 customers: DataFrame, products: DataFrame, dates: DataFrame,
                 payment_types: DataFrame) -> DataFrame:
@@ -170,9 +178,10 @@ def fact_order_lines(stg_transactions: DataFrame, stg_orders: DataFrame, clients
     Revenue reports leave out lines whose delivered price is negative; the
     published fact only keeps the absolute price, so they read this frame.
     """
-    lines = _attach_client(stg_transactions, clients)
-    lines = lines.join(_order_context(stg_orders).select("client_id", "order_id", "_mf_order_date"),
-                       ["client_id", "order_id"], "left")
+    lines = _keyed_lines(stg_transactions).join(
+        _order_context(stg_orders).select("client_id", ORDER_KEY, "_mf_order_date"),
+        ["client_id", ORDER_KEY], "left")
+    lines = _attach_client(lines, clients)
     lines = lookup_key(lines, customers, ["client_key", "customer_id"], "customer_key",
                        flag="unmatched_customer")
     lines = lookup_key(lines, products, ["client_key", "sku"], "product_key", flag="unmatched_product")
@@ -196,7 +205,7 @@ def rollup_lines(stg_transactions: DataFrame, stg_orders: DataFrame) -> DataFram
     of a header give several rows.  The aggregate runs before the dimension
     joins, which then see one row per header instead of one per line.
     """
-    with_orders = stg_transactions.join(_order_context(stg_orders), ["client_id", "order_id"], "left")
+    with_orders = _keyed_lines(stg_transactions).join(_order_context(stg_orders), ["client_id", ORDER_KEY], "left")
     signed = F.coalesce(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price"), F.lit(0))
     return (with_orders.groupBy("transaction_id", "order_id", "client_id", "customer_id", "payment_method",
                                 "order_status", "_mf_order_date", "channel")
@@ -258,7 +267,7 @@ def fact_lines_flagged(lines: DataFrame, stg_orders: DataFrame, stg_payments: Da
                             ["_loaded_at", "_source_file", "record_pos", "item_pos"])
     keyed = _attach_client(keyed, clients)
     orders = _order_context(stg_orders).withColumn("_mf_order_found", F.lit(True))
-    keyed = keyed.join(orders, ["client_id", "order_id"], "left")
+    keyed = _keyed_lines(keyed).join(orders, ["client_id", ORDER_KEY], "left")
     keyed = keyed.join(payment_per_order(stg_payments), ["client_id", "order_id"], "left")
     cust = customers.filter(F.col("customer_key") != -1).select("client_key", "customer_id", "customer_key")
     prod = products.filter(F.col("product_key") != -1).select("client_key", "sku", "product_key")

@@ -71,26 +71,50 @@ def stage_customer(a_customers: DataFrame, c_customers: DataFrame) -> DataFrame:
     return dedup_first(unified, ["client_id", "customer_id"]).select(*STAGE_CUSTOMER_COLUMNS)
 
 
+# Internal join key between staged lines and staged orders.  Lines are
+# partitioned on (client_id, ORDER_KEY) for their deduplication, and staged
+# orders on the same key, so the order lookup of the facts reuses both
+# partitionings instead of shuffling the line table again.  A line without an
+# order ID gets a key that no order can have and that spreads such lines by
+# transaction instead of piling them into one partition.
+ORDER_KEY = "_mf_order_key"
+
+
+def order_key_of_orders() -> Column:
+    return F.struct(F.col("order_id").isNull().alias("missing"), F.col("order_id").alias("id"))
+
+
+def order_key_of_lines() -> Column:
+    return F.struct(F.col("order_id").isNull().alias("missing"),
+                    F.coalesce(F.col("order_id"), F.col("transaction_id")).alias("id"))
+
+
 def stage_orders(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:
     """Unified orders: first delivered copy per client and order, then only valid ones.
 
     Validation runs after deduplication, so a bad first copy hides a later
     good one; the flags of kept rows are therefore always false.
     """
+    return stage_orders_keyed(a_orders, c_orders).select(*STAGE_ORDER_COLUMNS)
+
+
+def stage_orders_keyed(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:
+    """:func:`stage_orders` plus the internal :data:`ORDER_KEY`, partitioned on it."""
     a = cleaned(a_orders, "a_orders").select(
         "order_id", "customer_id", "order_date", "order_status",
         C.strip_annotation("channel").alias("channel"), F.lit("A").alias("client_id"), *_lineage())
     c = cleaned(c_orders, "c_orders").select(
         "order_id", "customer_id", "order_date", "order_status", _null_string().alias("channel"),
         F.lit("C").alias("client_id"), *_lineage())
-    first = dedup_first(union_all([a, c]), ["client_id", "order_id"])
+    keyed = union_all([a, c]).withColumn(ORDER_KEY, order_key_of_orders())
+    first = dedup_first(keyed, ["client_id", ORDER_KEY])
     flagged = first.withColumns({
         "has_missing_date": C.parse_iso_date("order_date").isNull(),
         "has_invalid_ref": F.col("customer_id").isNull(),
         "is_duplicate": F.lit(False),
     })
     return (flagged.filter(~F.col("has_missing_date") & ~F.col("has_invalid_ref"))
-                   .select(*STAGE_ORDER_COLUMNS))
+                   .select(*STAGE_ORDER_COLUMNS, ORDER_KEY))
 
 
 def conform_products(a_products: DataFrame, c_products: DataFrame) -> DataFrame:
@@ -143,8 +167,20 @@ def transaction_lines(a_transaction_docs: DataFrame, c_transaction_docs: DataFra
 
 def stage_transactions_from_lines(lines: DataFrame) -> DataFrame:
     """Drop lines without a transaction ID and merge repeated deliveries of a line."""
-    keyed = lines.filter(F.col("transaction_id").isNotNull() & (F.trim(F.col("transaction_id")) != ""))
-    return first_per_group(keyed, LINE_KEY, LINE_ORDER).select(*STAGE_TRANSACTION_COLUMNS)
+    return stage_transactions_keyed(lines).select(*STAGE_TRANSACTION_COLUMNS)
+
+
+def stage_transactions_keyed(lines: DataFrame) -> DataFrame:
+    """Staged lines plus the internal :data:`ORDER_KEY`, partitioned on (client_id, ORDER_KEY).
+
+    The key is a function of the line key, so deduplicating within that
+    partitioning is the same as deduplicating on the line key alone.
+    """
+    keyed = (lines.filter(F.col("transaction_id").isNotNull() & (F.trim(F.col("transaction_id")) != ""))
+                  .withColumn(ORDER_KEY, order_key_of_lines())
+                  .repartition("client_id", ORDER_KEY))
+    first = first_per_group(keyed, ["client_id", ORDER_KEY, *LINE_KEY[1:]], LINE_ORDER)
+    return first.select(*STAGE_TRANSACTION_COLUMNS, ORDER_KEY)
 
 
 def stage_transactions(a_transaction_docs: DataFrame, c_transaction_docs: DataFrame) -> DataFrame:

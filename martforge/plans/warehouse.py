@@ -71,9 +71,14 @@ class Warehouse:
     def stg_customer(self) -> DataFrame:
         return staging.stage_customer(self.raw["a_customers"], self.raw["c_customers"])
 
+    @functools.cached_property
+    def stg_orders_keyed(self) -> DataFrame:
+        """Staged orders with the internal order key the line lookups join on."""
+        return staging.stage_orders_keyed(self.raw["a_orders"], self.raw["c_orders"])
+
     @functools.cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stage_orders(self.raw["a_orders"], self.raw["c_orders"])
+        return self.stg_orders_keyed.select(*staging.STAGE_ORDER_COLUMNS)
 
     @functools.cached_property
     def stg_products(self) -> DataFrame:
@@ -89,14 +94,20 @@ class Warehouse:
         return staging.transaction_lines(self.raw["a_transaction_docs"], self.raw["c_transaction_docs"])
 
     @property
-    def stg_transactions(self) -> DataFrame:
+    def stg_transactions_keyed(self) -> DataFrame:
+        """Staged lines with the internal order key, partitioned for the order lookup."""
         if self._lines is None:
-            self._lines = staging.stage_transactions_from_lines(self.transaction_lines)
+            self._lines = staging.stage_transactions_keyed(self.transaction_lines)
         return self._lines
 
+    @property
+    def stg_transactions(self) -> DataFrame:
+        lines = self.stg_transactions_keyed
+        return lines.select(*staging.STAGE_TRANSACTION_COLUMNS) if staging.ORDER_KEY in lines.columns else lines
+
     def share_lines(self) -> DataFrame:
         """Materialise the staged lines once (reliable checkpoint) for several consumers."""
-        self._lines = self.stg_transactions.checkpoint(eager=True)
+        self._lines = self.stg_transactions_keyed.checkpoint(eager=True)
         return self._lines
 
     def materialize_marts(self) -> None:
@@ -147,7 +158,7 @@ class Warehouse:
     @functools.cached_property
     def fact_order_lines(self) -> DataFrame:
         """The line fact with the signed staged price kept for revenue filters."""
-        return marts.fact_order_lines(self.stg_transactions, self.stg_orders, self.dim_client,
+        return marts.fact_order_lines(self.stg_transactions_keyed, self.stg_orders_keyed, self.dim_client,
                                       self.dim_customer, self.dim_product, self.dim_date,
                                       self.dim_payment_type)
 
@@ -157,12 +168,12 @@ class Warehouse:
 
     @functools.cached_property
     def fact_transactions(self) -> DataFrame:
-        return marts.fact_transactions(self.stg_transactions, self.stg_orders, self.dim_client,
+        return marts.fact_transactions(self.stg_transactions_keyed, self.stg_orders_keyed, self.dim_client,
                                        self.dim_customer, self.dim_date, self.dim_payment_type)
 
     @functools.cached_property
     def fact_lines_flagged(self) -> DataFrame:
-        return marts.fact_lines_flagged(self.transaction_lines, self.stg_orders, self.stg_payments,
+        return marts.fact_lines_flagged(self.transaction_lines, self.stg_orders_keyed, self.stg_payments,
                                         self.dim_client, self.dim_customer, self.dim_product,
                                         self.dim_date, self.dim_payment_type)
 
