@@ -39,32 +39,39 @@ def _raw(spark: SparkSession, raw_root: str) -> RawTables:
 # --- staging ---
 
 def stage_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Both clients' customers cleaned and unified, one row per client and customer ID (first delivered copy)."""
     return warehouse(spark, raw_root).stg_customer
 
 
 def stage_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Both clients' order headers, first delivered copy per order, kept only with a valid date and a customer."""
     return warehouse(spark, raw_root).stg_orders
 
 
 def stage_products(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Both clients' catalogues with typed prices; bad prices kept but flagged; one row per client and SKU."""
     return warehouse(spark, raw_root).stg_products
 
 
 def stage_payments(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Client C payments with signed amounts and a refund-aware flag for suspicious amounts."""
     return warehouse(spark, raw_root).stg_payments
 
 
 def stage_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transaction lines of both clients, blank transaction IDs dropped, repeated deliveries merged."""
     return warehouse(spark, raw_root).stg_transactions
 
 
 def parse_xml_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Client A XML documents flattened to one row per item, with header fields and positions."""
     raw = _raw(spark, raw_root)
     return staging.parse_xml_transactions(raw.a_transaction_docs).select(
         *staging.PARSED_LINE_COLUMNS[:13], "description", "quantity", "unit_price")
 
 
 def parse_json_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Client C JSON batches flattened to one row per item, with header fields and positions."""
     raw = _raw(spark, raw_root)
     return staging.parse_json_transactions(raw.c_transaction_docs).select(*staging.PARSED_LINE_COLUMNS)
 
@@ -72,39 +79,48 @@ def parse_json_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
 # --- dimensions and facts ---
 
 def build_dim_client(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The static client dimension, dense keys in client ID order, with each client's delivery folder."""
     return warehouse(spark, raw_root).dim_client
 
 
 def build_dim_customer(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customer dimension: dense keys per client and customer, full names, canonical tiers, Unknown member."""
     return warehouse(spark, raw_root).dim_customer
 
 
 def build_dim_product(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Product dimension: dense keys per client and SKU, staging price flag, Unknown member."""
     return warehouse(spark, raw_root).dim_product
 
 
 def build_dim_date(spark: SparkSession, raw_root: str, start_date=marts.CALENDAR_START,
                    end_date=marts.CALENDAR_END) -> DataFrame:
+    """Day calendar between two dates (both included) with calendar attributes and an Unknown day."""
     return warehouse(spark, raw_root, start_date=start_date, end_date=end_date).dim_date
 
 
 def build_dim_payment_type(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The reported payment methods keyed in name order, with the Unknown fallback member."""
     return warehouse(spark, raw_root).dim_payment_type
 
 
 def build_fact_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Line-grain fact: one row per staged line with five keys, absolute measures and unmatched flags."""
     return warehouse(spark, raw_root).fact_orders
 
 
 def build_fact_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transaction-grain fact: staged lines rolled up per header with order context, keys and totals."""
     return warehouse(spark, raw_root).fact_transactions
 
 
 def build_fact_lines_flagged(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Line fact that keeps duplicates and signs, with nullable keys, payment status, six flags and notes."""
     return warehouse(spark, raw_root).fact_lines_flagged
 
 
 def build_fact_order_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order-grain fact over the flagged lines: totals, counts, statuses, four flags and notes."""
     return warehouse(spark, raw_root).fact_order_summary
 
 
@@ -119,132 +135,160 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_root: str | None = N
 # --- reports ---
 
 def revenue_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Line revenue per calendar month, leaving out undated lines and negative delivered prices."""
     wh = warehouse(spark, raw_root)
     return A.revenue_by_month(wh.fact_order_lines, wh.dim_date)
 
 
 def revenue_by_client(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Line revenue per client over known products with a valid price."""
     wh = warehouse(spark, raw_root)
     return A.revenue_by_client(wh.fact_order_lines, wh.dim_product, wh.dim_client)
 
 
 def top_customers(spark: SparkSession, raw_root: str, k: int = 10) -> DataFrame:
+    """The k biggest spenders by line revenue, grouped by full name and client name."""
     wh = warehouse(spark, raw_root)
     return A.top_customers(wh.fact_order_lines, wh.dim_customer, wh.dim_client, k)
 
 
 def average_order_value(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Count, revenue and average value of clean completed transactions per client."""
     wh = warehouse(spark, raw_root)
     return A.average_order_value(wh.fact_transactions, wh.dim_client)
 
 
 def monthly_volume(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Distinct transactions and orders (header fact) and line revenue (line fact) per month."""
     wh = warehouse(spark, raw_root)
     wh.share_lines()
     return A.monthly_volume(wh.fact_transactions, wh.fact_orders, wh.dim_date)
 
 
 def anomaly_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Flagged rows of the documented line and order facts in one sorted audit list."""
     wh = warehouse(spark, raw_root)
     wh.share_flagged_lines()
     return A.anomaly_audit(wh.fact_lines_flagged, wh.fact_order_summary, wh.dim_client)
 
 
 def orders_without_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Staged orders for which no staged transaction line of the same client exists."""
     wh = warehouse(spark, raw_root)
     return A.orders_without_transactions(wh.stg_orders, wh.stg_transactions)
 
 
 def reconcile_grains(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transactions whose header total differs from the sum of their line totals."""
     wh = warehouse(spark, raw_root)
     wh.share_lines()
     return A.reconcile_grains(wh.fact_transactions, wh.fact_orders)
 
 
 def unmatched_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per client, fact lines that fell back to an Unknown customer, product or date."""
     return A.unmatched_summary(warehouse(spark, raw_root).fact_orders)
 
 
 def product_coverage(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Share of fact lines whose product was found in the catalogue."""
     return A.product_coverage(warehouse(spark, raw_root).fact_orders)
 
 
 def anomaly_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per raw feed, records with a duplicate key, bad date, orphan reference, negative amount,
+    bad e-mail or unlisted payment method."""
     return A.anomaly_report(_raw(spark, raw_root))
 
 
 def net_payment_by_order(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Settled payments netted against refunds per client C order."""
     return A.net_payment_by_order(warehouse(spark, raw_root).stg_payments)
 
 
 def average_unit_price(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Average realised unit price per product, NULL where the quantity sums to zero."""
     return A.average_unit_price(warehouse(spark, raw_root).fact_orders)
 
 
 def order_value_histogram(spark: SparkSession, raw_root: str, min_value: float = 0,
                           max_value: float = 1000, num_buckets: int = 10) -> DataFrame:
+    """Transaction headers counted per equal-width bucket of their total, with under- and overflow buckets."""
     return A.order_value_histogram(warehouse(spark, raw_root).fact_transactions, min_value, max_value,
                                    num_buckets)
 
 
 def daily_client_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Line revenue per active client and calendar day, zero on days without sales."""
     wh = warehouse(spark, raw_root)
     return A.daily_client_revenue(wh.fact_orders, wh.dim_client, wh.start_date, wh.end_date)
 
 
 def customer_lifetime_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per known customer: transactions, first and last order day and line revenue."""
     wh = warehouse(spark, raw_root)
     wh.share_lines()
     return A.customer_lifetime_summary(wh.dim_customer, wh.fact_transactions, wh.fact_orders, wh.dim_date)
 
 
 def late_arrival_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    """How many days after the order date staged orders were loaded, per client."""
     return A.late_arrival_profile(warehouse(spark, raw_root).stg_orders)
 
 
 def payment_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Client C orders whose payments differ from the signed value of their lines."""
     wh = warehouse(spark, raw_root)
     return A.payment_reconciliation(wh.stg_payments, wh.stg_transactions)
 
 
 def duplicate_transaction_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transaction IDs delivered in two or more records, with copies, files and item-count variants."""
     raw = _raw(spark, raw_root)
     return A.duplicate_transaction_report(nested.xml_records(raw.a_transaction_docs),
                                           nested.json_records(raw.c_transaction_docs))
 
 
 def flag_duplicate_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every delivered order row, numbered per client and order ID, later copies flagged."""
     raw = _raw(spark, raw_root)
     return A.flag_duplicate_orders(raw.a_orders, raw.c_orders)
 
 
 def latest_product_version(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The most recently delivered raw catalogue row per client and SKU."""
     raw = _raw(spark, raw_root)
     return A.latest_product_version(raw.a_products, raw.c_products)
 
 
 def pivot_revenue_by_method(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Line revenue per client with one column per payment method, zero where absent."""
     wh = warehouse(spark, raw_root)
     return A.pivot_revenue_by_method(wh.fact_orders, wh.dim_payment_type)
 
 
 def raw_feed_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows, NULLs, blanks and distinct trimmed values of every business column of the CSV feeds."""
     return A.raw_feed_profile(_raw(spark, raw_root))
 
 
 def approx_raw_feed_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw feed profile with a HyperLogLog estimate instead of an exact distinct count."""
     return A.raw_feed_profile(_raw(spark, raw_root), approximate=True)
 
 
 def approx_distinct_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Estimated distinct ordering customers per client and month, with exact order counts."""
     return A.approx_distinct_customers(warehouse(spark, raw_root).stg_orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of transaction totals per client, with bounded rank error."""
     return A.approx_order_value_quantiles(warehouse(spark, raw_root).fact_transactions)
 
 
 def email_identity_groups(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customer IDs of one client linked, directly or through chains, by shared e-mail addresses."""
     wh = warehouse(spark, raw_root)
     pairs = A.identity_pairs(wh.stg_customer, wh.stg_transactions)
     labels = graph.connected_components(pairs, ["client_id"], "customer_id", "email_key")
@@ -252,10 +296,12 @@ def email_identity_groups(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def product_category_classifier(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Predicted category for staged products without one, learnt from product names."""
     return classifier.predict_missing_categories(warehouse(spark, raw_root).stg_products)
 
 
 def product_category_holdout(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Held-out agreement of the category model, trained without a fixed fifth of the SKUs."""
     return classifier.held_out_agreement(warehouse(spark, raw_root).stg_products)
 
 
@@ -263,36 +309,43 @@ def product_category_holdout(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def column_top_values(spark: SparkSession, raw_root: str, max_records: int | None = None,
                       where=None) -> DataFrame:
+    """Payment methods clients actually send, most frequent first, optionally filtered and capped."""
     return reshape.column_values(warehouse(spark, raw_root).stg_payments, "payment_method", max_records, where)
 
 
 def unpivot_customer_attributes(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customer dimension attributes as rows of field name and text value, keyed by customer."""
     dim = warehouse(spark, raw_root).dim_customer
     return reshape.unpivot(dim, exclude=["customer_key"], remove=["loaded_at"])
 
 
 def star_columns(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customer dimension columns without load time and e-mail, prefixed for clash-free joins."""
     dim = warehouse(spark, raw_root).dim_customer
     return cols.star(dim, except_=["LOADED_AT", "Email"], prefix="cust_")
 
 
 def customer_surrogate_keys(spark: SparkSession, raw_root: str,
                             null_token: str = cols.SURROGATE_NULL_TOKEN) -> DataFrame:
+    """A stable hashed key per staged customer from client and customer ID."""
     stg = warehouse(spark, raw_root).stg_customer
     return stg.select("client_id", "customer_id",
                       cols.surrogate_key(["client_id", "customer_id"], null_token).alias("customer_sk"))
 
 
 def preview_model(spark: SparkSession, raw_root: str, n: int = 10) -> DataFrame:
+    """The first n staged customers in client and customer order."""
     stg = warehouse(spark, raw_root).stg_customer
     return reshape.preview(stg, [F.col("client_id").asc(), F.col("customer_id").asc_nulls_last()], n)
 
 
 def nullcheck_raw_feed(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw client A customer feed with empty strings turned into NULLs."""
     return cols.nullcheck_table(_raw(spark, raw_root).a_customers)
 
 
 def union_client_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Both customer feeds over the superset of their columns, tagged with their table."""
     raw = _raw(spark, raw_root)
     return reshape.union_relations([raw.a_customers, raw.c_customers], ["a_customers", "c_customers"])
 
@@ -313,24 +366,29 @@ def union_tables_by_pattern(spark: SparkSession, raw_root: str, pattern: str = "
 
 def date_spine(spark: SparkSession, raw_root: str, datepart: str = "day",
                start_date: str = "2025-10-01", end_date: str = "2026-01-15") -> DataFrame:
+    """One row per period between two dates, the end excluded."""
     return generate.date_spine(spark, datepart, start_date, end_date)
 
 
 def number_series(spark: SparkSession, raw_root: str, upper_bound: int = 1000) -> DataFrame:
+    """The integers 1 to an upper bound."""
     return generate.generate_series(spark, upper_bound)
 
 
 def url_host(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Host of each page URL, with or without a scheme."""
     pages = _raw(spark, raw_root)["pages"]
     return pages.select("page_id", cols.url_host("url").alias("url_host"))
 
 
 def url_path(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Path of each page URL without the leading slash and the query string."""
     pages = _raw(spark, raw_root)["pages"]
     return pages.select("page_id", cols.url_path("url").alias("url_path"))
 
 
 def url_parameter(spark: SparkSession, raw_root: str, name: str = "utm_source") -> DataFrame:
+    """Raw value of one query-string parameter of each page URL."""
     pages = _raw(spark, raw_root)["pages"]
     return pages.select("page_id", cols.url_parameter("url", name).alias("url_parameter"))
 
@@ -387,19 +445,23 @@ def mart_test_suite(spark: SparkSession, raw_root: str, out_path: str | None = N
 
 
 def check_unique(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transaction IDs that occur on more than one header row."""
     return Q.unique(warehouse(spark, raw_root).fact_transactions, "transaction_id")
 
 
 def check_not_null(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transaction headers without an order ID."""
     return Q.not_null(warehouse(spark, raw_root).fact_transactions, "order_id").select(
         "client_key", "transaction_id", "customer_key")
 
 
 def check_accepted_values(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Staged loyalty tiers outside the canonical list, with counts."""
     return Q.accepted_values(warehouse(spark, raw_root).stg_customer, "loyalty_tier", CANONICAL_TIERS)
 
 
 def check_relationships(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Staged payments whose order ID is not among client C's staged orders."""
     wh = warehouse(spark, raw_root)
     return Q.relationships(wh.stg_payments, "order_id", wh.stg_orders, "order_id",
                            to_condition=F.col("client_id") == "C").select("payment_id", "order_id")
@@ -407,21 +469,25 @@ def check_relationships(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def check_accepted_range(spark: SparkSession, raw_root: str, min_value=0, max_value=1000,
                          inclusive: bool = True) -> DataFrame:
+    """Staged products priced outside an allowed range."""
     return Q.accepted_range(warehouse(spark, raw_root).stg_products, "unit_price", min_value, max_value,
                             inclusive).select("client_id", "sku", "unit_price")
 
 
 def check_at_least_one(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clients whose staged orders never carry a channel."""
     return Q.at_least_one(warehouse(spark, raw_root).stg_orders, "channel", ["client_id"])
 
 
 def check_cardinality_equality(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order ID counts found among client C payments or staged orders but not both."""
     wh = warehouse(spark, raw_root)
     return Q.cardinality_equality(wh.stg_payments, "order_id", wh.stg_orders.filter(F.col("client_id") == "C"),
                                   "order_id")
 
 
 def check_equal_rowcount(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clients whose staged order count differs from their transaction header count."""
     wh = warehouse(spark, raw_root)
     headers = wh.fact_transactions.join(F.broadcast(wh.dim_client.select("client_key", "client_id")),
                                         "client_key")
@@ -429,6 +495,7 @@ def check_equal_rowcount(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def check_equality(spark: SparkSession, raw_root: str, precision: int | None = None) -> DataFrame:
+    """Catalogue rows that differ between the first-delivered and the last-delivered versions."""
     wh = warehouse(spark, raw_root)
     raw = _raw(spark, raw_root)
     latest = A.latest_product_version(raw.a_products, raw.c_products)
@@ -439,17 +506,20 @@ def check_equality(spark: SparkSession, raw_root: str, precision: int | None = N
 
 
 def check_expression_is_true(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transaction headers whose payment amount differs from their line total."""
     return Q.expression_is_true(warehouse(spark, raw_root).fact_transactions,
                                 "payment_amount = total_line_amount").select(
         "client_key", "transaction_id", "payment_amount", "total_line_amount")
 
 
 def check_fewer_rows_than(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clients whose customer dimension is not strictly smaller than their transaction fact."""
     wh = warehouse(spark, raw_root)
     return Q.fewer_rows_than(wh.dim_customer, wh.fact_transactions, ["client_key"])
 
 
 def check_line_price_matches_catalogue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Fact lines priced differently from their catalogue entry."""
     wh = warehouse(spark, raw_root)
     prices = wh.dim_product.filter(F.col("product_key") != -1).select(
         "product_key", F.col("unit_price").alias("catalogue_price"))
@@ -468,14 +538,17 @@ def check_mutually_exclusive_ranges(spark: SparkSession, raw_root: str, gaps: st
 
 
 def check_not_accepted_values(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Forbidden payment statuses that occur among staged payments."""
     return Q.not_accepted_values(warehouse(spark, raw_root).stg_payments, "status", ["FAILED", "CANCELLED"])
 
 
 def check_not_constant(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clients whose lines all use one payment type, a sign of a stuck feed."""
     return Q.not_constant(warehouse(spark, raw_root).fact_orders, "payment_type_key", ["client_key"])
 
 
 def check_not_empty_string(spark: SparkSession, raw_root: str, trim_whitespace: bool = True) -> DataFrame:
+    """Staged lines whose payment method is empty or blank."""
     return Q.not_empty_string(warehouse(spark, raw_root).stg_transactions, "payment_method",
                               trim_whitespace).select("client_id", "transaction_id", "order_id", "sku",
                                                       "payment_method")
@@ -483,6 +556,7 @@ def check_not_empty_string(spark: SparkSession, raw_root: str, trim_whitespace:
 
 def check_not_null_proportion(spark: SparkSession, raw_root: str, at_least: float = 0.95,
                               at_most: float = 1.0) -> DataFrame:
+    """Clients whose share of staged orders with a channel is out of bounds."""
     return Q.not_null_proportion(warehouse(spark, raw_root).stg_orders, "channel", at_least, at_most,
                                  ["client_id"])
 
@@ -499,6 +573,7 @@ def check_recency(spark: SparkSession, raw_root: str, as_of: _dt.datetime | str
 
 
 def check_relationships_where(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Client A lines whose non-blank order ID has no client A staged order."""
     wh = warehouse(spark, raw_root)
     child = (F.col("client_id") == "A") & (F.trim(F.col("order_id")) != "")
     return Q.relationships(wh.stg_transactions, "order_id", wh.stg_orders, "order_id",
@@ -507,6 +582,7 @@ def check_relationships_where(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def check_sequential_days(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order days whose previous order day in the same client is not one day earlier."""
     days = (warehouse(spark, raw_root).stg_orders
             .select("client_id", C.parse_iso_date("order_date").alias("order_date")).distinct())
     return Q.sequential_values(days, "order_date", 1, "day", ["client_id"]).select(
@@ -514,4 +590,5 @@ def check_sequential_days(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Raw payment rows whose payment and order ID pair is delivered more than once."""
     return Q.unique_combination_of_columns(_raw(spark, raw_root).c_payments, ["payment_id", "order_id"])
