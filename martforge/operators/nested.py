@@ -146,9 +146,3 @@ def json_items(records: DataFrame) -> DataFrame:
                 "unit_price": parse_decimal(i["price"]["amount"], 12, 2),
             })
             .drop("_ipos", "item"))
-
-
-def item_count(records: DataFrame, client: str) -> DataFrame:
-    """Number of items each record holds (0 for an empty or missing list)."""
-    items = F.col("rec.Items.Item") if client == "xml" else F.col("rec.items")
-    return records.withColumn("item_count", F.coalesce(F.size(items), F.lit(0)))
