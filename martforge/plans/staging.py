@@ -71,12 +71,11 @@ def stage_customer(a_customers: DataFrame, c_customers: DataFrame) -> DataFrame:
     return dedup_first(unified, ["client_id", "customer_id"]).select(*STAGE_CUSTOMER_COLUMNS)
 
 
-# Internal join key between staged lines and staged orders.  Lines are
-# partitioned on (client_id, ORDER_KEY) for their deduplication, and staged
-# orders on the same key, so the order lookup of the facts reuses both
-# partitionings instead of shuffling the line table again.  A line without an
-# order ID gets a key that no order can have and that spreads such lines by
-# transaction instead of piling them into one partition.
+# Internal join key between staged lines and staged orders.  Staged orders
+# are deduplicated on (client_id, ORDER_KEY), so the order lookup of the facts
+# reuses that partitioning.  A line without an order ID gets a key that no
+# order can have and that spreads such lines over the join by transaction
+# instead of piling them into one partition.
 ORDER_KEY = "_mf_order_key"
 
 
@@ -171,16 +170,15 @@ def stage_transactions_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_transactions_keyed(lines: DataFrame) -> DataFrame:
-    """Staged lines plus the internal :data:`ORDER_KEY`, partitioned on (client_id, ORDER_KEY).
+    """Staged lines plus the internal :data:`ORDER_KEY`.
 
-    The key is a function of the line key, so deduplicating within that
-    partitioning is the same as deduplicating on the line key alone.
+    Deduplication is partitioned on the whole line key, so Spark cuts each
+    group of copies down to one row per map task before the shuffle; even a
+    line delivered a huge number of times never gathers in one task.
     """
-    keyed = (lines.filter(F.col("transaction_id").isNotNull() & (F.trim(F.col("transaction_id")) != ""))
-                  .withColumn(ORDER_KEY, order_key_of_lines())
-                  .repartition("client_id", ORDER_KEY))
-    first = first_per_group(keyed, ["client_id", ORDER_KEY, *LINE_KEY[1:]], LINE_ORDER)
-    return first.select(*STAGE_TRANSACTION_COLUMNS, ORDER_KEY)
+    keyed = lines.filter(F.col("transaction_id").isNotNull() & (F.trim(F.col("transaction_id")) != ""))
+    first = first_per_group(keyed, LINE_KEY, LINE_ORDER)
+    return first.select(*STAGE_TRANSACTION_COLUMNS).withColumn(ORDER_KEY, order_key_of_lines())
 
 
 def stage_transactions(a_transaction_docs: DataFrame, c_transaction_docs: DataFrame) -> DataFrame:
