@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.operators.keys import number_within_groups
+
 # Order that defines "first delivered" for CSV-landed rows.
 CSV_FILE_ORDER = ("_loaded_at", "_source_file", "_file_row")
 
@@ -49,11 +51,15 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str | Column],
     return first_per_group(df, partition_by, order_by)
 
 
-def number_occurrences(df: DataFrame, keys: Sequence[str | Column],
+def number_occurrences(df: DataFrame, keys: Sequence[str],
                        order_by: Sequence[str | Column], name: str = "copy_no") -> DataFrame:
-    """Number the rows of each key 1, 2, ... in ``order_by`` order."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order_by))
-    return df.withColumn(name, F.row_number().over(w))
+    """Number the rows of each key 1, 2, ... in ``order_by`` order.
+
+    Every row keeps its number, so no group can be cut down before the
+    shuffle; the numbering is distributed (:func:`number_within_groups`) so
+    that a key holding a large share of the rows still spreads over tasks.
+    """
+    return number_within_groups(df, list(keys), order_by, name)
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str | Column],

@@ -132,3 +132,42 @@ def previous_values(df: DataFrame, order_by: str, columns: Sequence[str],
     out = joined.withColumns({f"previous_{c}": F.when(F.col("_mf_rank") == 1, F.col(f"_mf_carry_{c}"))
                                                  .otherwise(F.col(f"previous_{c}")) for c in columns})
     return out.drop("_mf_part", "_mf_pos", "_mf_rank", *[f"_mf_carry_{c}" for c in columns])
+
+
+def number_within_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
+                         name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group of ``keys`` in ``order_by`` order.
+
+    The same numbers as ``row_number()`` over a window partitioned by the
+    keys, without gathering a group in one task: rows are range-partitioned
+    on (keys, order) and materialised, so a very large group spans many
+    partitions; each partition counts the rows it holds per group, a group's
+    offset in a partition is the count of its rows in earlier partitions
+    (one row per group and partition meets), and a row's number is that
+    offset plus its position among the group's rows in its partition.  NULL
+    keys form one group.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + _cols(order_by)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (source.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                        .withColumn("_mf_part", F.spark_partition_id())
+                        .withColumn("_mf_pos", F.monotonically_increasing_id())
+                        .checkpoint(eager=True))
+    finally:
+        source.unpersist()
+    segments = ranged.groupBy("_mf_part", *keys).agg(F.min("_mf_pos").alias("_mf_first"),
+                                                     F.count(F.lit(1)).alias("_mf_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_mf_part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("_mf_before", F.coalesce(F.sum("_mf_n").over(earlier), F.lit(0)))
+    seg = segments.select(F.col("_mf_part").alias("_mf_seg_part"),
+                          *[F.col(k).alias(f"_mf_seg_{k}") for k in keys], "_mf_first", "_mf_before")
+    cond = [ranged["_mf_part"] == seg["_mf_seg_part"]] + [ranged[k].eqNullSafe(seg[f"_mf_seg_{k}"]) for k in keys]
+    joined = ranged.join(seg, cond)
+    number = (F.col("_mf_before") + F.col("_mf_pos") - F.col("_mf_first") + 1).cast("int")
+    return (joined.withColumn(name, number)
+                  .drop("_mf_part", "_mf_pos", "_mf_first", "_mf_before", "_mf_seg_part",
+                        *[f"_mf_seg_{k}" for k in keys]))

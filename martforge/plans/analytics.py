@@ -8,7 +8,6 @@ is a built-in that Spark combines map-side.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from martforge.functions import cleanse as C
 from martforge.functions.columns import width_bucket
 from martforge.operators.dedup import CSV_FILE_ORDER, first_per_group, number_occurrences
-from martforge.operators.keys import assign_dense_key, number_rows
+from martforge.operators.keys import number_rows
 from martforge.operators.reshape import pivot_sum, union_all
 from martforge.sources.tables import FEEDS
 
@@ -314,25 +313,17 @@ def duplicate_transaction_report(xml_records: DataFrame, json_records: DataFrame
 def flag_duplicate_orders(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:
     """Every delivered order row, numbered per client and order ID; later copies flagged.
 
-    Rows without an order ID form one group that may be large, so they are
-    numbered by the distributed global numbering rather than one window task.
+    The numbering is distributed, so one order ID (or the group of rows
+    without one) holding a large share of the rows does not run in one task.
     """
     rows = union_all([
         a_orders.select(F.lit("A").alias("client_id"), C.clean_text("order_id").alias("order_id"),
                         *CSV_FILE_ORDER),
         c_orders.select(F.lit("C").alias("client_id"), C.clean_text("order_id").alias("order_id"),
                         *CSV_FILE_ORDER)])
-    keyed = number_occurrences(rows.filter(F.col("order_id").isNotNull()), ["client_id", "order_id"],
-                               CSV_FILE_ORDER, "copy_no")
-    blank = rows.filter(F.col("order_id").isNull())
-    numbered_blank = functools.reduce(DataFrame.unionByName, [
-        assign_dense_key(blank.filter(F.col("client_id") == cid), list(CSV_FILE_ORDER), "copy_no")
-          .withColumn("copy_no", F.col("copy_no").cast("int"))
-        for cid in ("A", "C")])
-    out = keyed.select(*rows.columns, F.col("copy_no").cast("int")).unionByName(
-        numbered_blank.select(*rows.columns, "copy_no"))
-    return out.select("client_id", "order_id", "_source_file", "_file_row", "_loaded_at", "copy_no",
-                      (F.col("copy_no") > 1).alias("is_duplicate"))
+    numbered = number_occurrences(rows, ["client_id", "order_id"], CSV_FILE_ORDER, "copy_no")
+    return numbered.select("client_id", "order_id", "_source_file", "_file_row", "_loaded_at", "copy_no",
+                           (F.col("copy_no") > 1).alias("is_duplicate"))
 
 
 def latest_product_version(a_products: DataFrame, c_products: DataFrame) -> DataFrame:

@@ -86,3 +86,22 @@ def test_previous_values_match_a_global_lag(spark, partitions):
     values = sorted(v for v, _ in data)
     expected = sorted(zip(values, [None] + values[:-1]), key=lambda t: (t[0], -1 if t[1] is None else t[1]))
     assert sorted(((r.v, r.previous_v) for r in got), key=lambda t: (t[0], -1 if t[1] is None else t[1])) == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 60])
+def test_numbering_within_groups_matches_row_number(spark, partitions):
+    from martforge.operators.keys import number_within_groups
+    rnd = random.Random(5)
+    # One hot key holds a third of the rows; NULL keys form their own group.
+    data = [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{rnd.randrange(40)}"), rnd.randrange(10**6), i)
+            for i in range(900)]
+    df = spark.createDataFrame(data, "k string, t int, i int")
+    got = {r.i: r.n for r in number_within_groups(df, ["k"], ["t", "i"], "n", partitions).collect()}
+    expected = {}
+    groups = {}
+    for k, t, i in data:
+        groups.setdefault(k, []).append((t, i))
+    for k, members in groups.items():
+        for n, (_, i) in enumerate(sorted(members), start=1):
+            expected[i] = n
+    assert got == expected
