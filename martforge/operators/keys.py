@@ -103,35 +103,41 @@ def lookup_key(facts: DataFrame, dim: DataFrame, on: Sequence[str], key: str,
 
 
 def previous_values(df: DataFrame, order_by: str, columns: Sequence[str],
-                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``previous_<c>`` for each column: its value on the preceding row in ``order_by`` order.
-
-    The same as ``lag`` over an unpartitioned window, without running in one
-    task: rows are range-partitioned on ``order_by`` (equal values land in
-    one partition) and materialised; each partition takes ``lag`` inside
-    itself, and its first row takes the last row of the nearest non-empty
-    partition before it (one row per partition meets in one task).
+                    num_partitions: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``previous_<c>`` for each column: its value on the preceding row of the same group.
+
+    The same as ``lag`` over a window partitioned by ``keys`` (all rows when
+    empty) and ordered by ``order_by``, without gathering a group in one task:
+    rows are range-partitioned on (keys, order) and materialised; each
+    partition takes ``lag`` inside each group's rows, and a group's first row
+    in a partition takes the group's last row from the nearest earlier
+    partition (one row per group and partition meets in one task).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    keys = list(keys)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(order_by).asc_nulls_first()
-    ranged = (df.repartitionByRange(n, order).sortWithinPartitions(order)
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order_by).asc_nulls_first()]
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_mf_part", F.spark_partition_id())
                 .withColumn("_mf_pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
-    inside = Window.partitionBy("_mf_part").orderBy("_mf_pos")
+    inside = Window.partitionBy("_mf_part", *keys).orderBy("_mf_pos")
     lagged = ranged.select("*", *[F.lag(c).over(inside).alias(f"previous_{c}") for c in columns],
                            F.row_number().over(inside).alias("_mf_rank"))
-    last = ranged.groupBy("_mf_part").agg(
+    last = ranged.groupBy("_mf_part", *keys).agg(
         *[F.max_by(c, "_mf_pos").alias(f"_mf_last_{c}") for c in columns])
-    before = Window.orderBy("_mf_part")
-    carried = last.select(F.col("_mf_part"), *[F.lag(f"_mf_last_{c}").over(before).alias(f"_mf_carry_{c}")
-                                               for c in columns])
-    joined = lagged.join(F.broadcast(carried), "_mf_part", "left")
+    before = Window.partitionBy(*keys).orderBy("_mf_part")
+    carried = last.select(F.col("_mf_part").alias("_mf_carry_part"),
+                          *[F.col(k).alias(f"_mf_carry_key_{k}") for k in keys],
+                          *[F.lag(f"_mf_last_{c}").over(before).alias(f"_mf_carry_{c}") for c in columns])
+    cond = [lagged["_mf_part"] == carried["_mf_carry_part"]] + [
+        lagged[k].eqNullSafe(carried[f"_mf_carry_key_{k}"]) for k in keys]
+    joined = lagged.join(carried, cond, "left")
     out = joined.withColumns({f"previous_{c}": F.when(F.col("_mf_rank") == 1, F.col(f"_mf_carry_{c}"))
                                                  .otherwise(F.col(f"previous_{c}")) for c in columns})
-    return out.drop("_mf_part", "_mf_pos", "_mf_rank", *[f"_mf_carry_{c}" for c in columns])
+    return out.drop("_mf_part", "_mf_pos", "_mf_rank", "_mf_carry_part",
+                    *[f"_mf_carry_key_{k}" for k in keys], *[f"_mf_carry_{c}" for c in columns])
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],

@@ -224,15 +224,11 @@ def sequential_values(model: DataFrame, column: str, interval: int = 1, datepart
                       group_by: Sequence[str] = ()) -> DataFrame:
     """Rows whose value is not the previous value plus the step; the first row of a group passes.
 
-    Without ``group_by`` the previous value comes from a range-partitioned
-    ordering (:func:`previous_values`), not a single-task window.  Returns
-    the rows with ``previous_<column>``.
+    The previous value comes from a range-partitioned ordering
+    (:func:`previous_values`), so neither the whole model nor one large group
+    is ordered in a single task.  Returns the rows with ``previous_<column>``.
     """
-    if group_by:
-        w = Window.partitionBy(*group_by).orderBy(column)
-        with_prev = model.withColumn(f"previous_{column}", F.lag(column).over(w))
-    else:
-        with_prev = previous_values(model, column, [column])
+    with_prev = previous_values(model, column, [column], keys=list(group_by))
     p = F.col(f"previous_{column}")
     if datepart is None:
         expected = p + F.lit(interval)

@@ -105,3 +105,21 @@ def test_numbering_within_groups_matches_row_number(spark, partitions):
         for n, (_, i) in enumerate(sorted(members), start=1):
             expected[i] = n
     assert got == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 50])
+def test_grouped_previous_values_match_lag(spark, partitions):
+    from martforge.operators.keys import previous_values
+    rnd = random.Random(9)
+    data = [("hot" if i % 2 else (None if i % 11 == 0 else f"g{i % 5}"), rnd.randrange(300), i) for i in range(600)]
+    df = spark.createDataFrame(data, "g string, v int, i int")
+    got = sorted((r.g or "", r.v, r.previous_v if r.previous_v is not None else -1)
+                 for r in previous_values(df, "v", ["v"], partitions, keys=["g"]).collect())
+    expected = []
+    groups = {}
+    for g, v, _ in data:
+        groups.setdefault(g, []).append(v)
+    for g, vs in groups.items():
+        vs.sort()
+        expected += [(g or "", v, p) for v, p in zip(vs, [-1] + vs[:-1])]
+    assert got == sorted(expected)
