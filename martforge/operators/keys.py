@@ -102,8 +102,9 @@ def lookup_key(facts: DataFrame, dim: DataFrame, on: Sequence[str], key: str,
     return joined
 
 
-def previous_values(df: DataFrame, order_by: str, columns: Sequence[str],
-                    num_partitions: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+def previous_values(df: DataFrame, order_by: str | Column, columns: Sequence[str],
+                    num_partitions: int | None = None, keys: Sequence[str] = (),
+                    descending: bool = False) -> DataFrame:
     """Add ``previous_<c>`` for each column: its value on the preceding row of the same group.
 
     The same as ``lag`` over a window partitioned by ``keys`` (all rows when
@@ -111,13 +112,17 @@ def previous_values(df: DataFrame, order_by: str, columns: Sequence[str],
     rows are range-partitioned on (keys, order) and materialised; each
     partition takes ``lag`` inside each group's rows, and a group's first row
     in a partition takes the group's last row from the nearest earlier
-    partition (one row per group and partition meets in one task).
+    partition (one row per group and partition meets in one task).  With
+    ``descending`` the order is reversed, which gives the following row's
+    values (``lead``).  ``order_by`` may be a column expression such as a
+    struct of several columns.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = list(keys)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order_by).asc_nulls_first()]
+    o = F.col(order_by) if isinstance(order_by, str) else order_by
+    order = [F.col(k).asc_nulls_first() for k in keys] + [o.desc_nulls_last() if descending else o.asc_nulls_first()]
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_mf_part", F.spark_partition_id())
                 .withColumn("_mf_pos", F.monotonically_increasing_id())

@@ -156,15 +156,19 @@ def mutually_exclusive_ranges(model: DataFrame, lower_bound_column: str, upper_b
     A row fails when a bound is NULL, its lower bound is not below (or, with
     zero-length ranges allowed, not at most) its upper bound, or its upper
     bound against the next row's lower bound breaks ``<=`` (gaps allowed),
-    ``=`` (not allowed) or ``<`` (required).  ``partition_by`` should be given
-    for large models: without it the ordering runs in one task.
+    ``=`` (not allowed) or ``<`` (required).  The next row (ordered by lower,
+    then upper bound) comes from a range-partitioned ordering
+    (:func:`previous_values` in reverse), so no partition is ordered in one task.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be allowed, not_allowed or required")
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
-    w = Window.partitionBy(*partition_by).orderBy(lo, hi)
-    checked = model.select("*", F.lead(lower_bound_column).over(w).alias("next_lower_bound"),
-                           F.lead(F.lit(1)).over(w).isNull().alias("_mf_last"))
+    ordered = model.withColumn("_mf_bounds", F.struct(lo.alias("lo"), hi.alias("hi")))
+    following = previous_values(ordered, "_mf_bounds", [lower_bound_column, "_mf_bounds"],
+                                keys=list(partition_by), descending=True)
+    checked = (following.withColumnRenamed(f"previous_{lower_bound_column}", "next_lower_bound")
+                        .withColumn("_mf_last", F.col("previous__mf_bounds").isNull())
+                        .drop("_mf_bounds", "previous__mf_bounds"))
     nxt = F.col("next_lower_bound")
     next_ok = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]
     own_ok = (lo <= hi) if zero_length_range_allowed else (lo < hi)
