@@ -91,3 +91,18 @@ def test_jobs_run_on_odd_rows(spark, data_dir, name):
         pytest.skip("no odd sample next to the scale folders")
     df = getattr(jobs, name)(spark, odd)
     assert df.count() >= 0
+
+
+def test_latest_build_reads_the_newest_version(spark, small_dir, scratch):
+    from martforge.plans.warehouse import latest_build
+    jobs.build_warehouse(spark, small_dir, scratch, "2026-01-01 00:00:00")
+    jobs.build_warehouse(spark, small_dir, scratch, "2026-02-01 00:00:00")
+    dim = latest_build(spark, scratch, "build_dim_client")
+    assert dim.count() == 3
+    assert {str(r.loaded_at) for r in dim.collect()} == {"2026-02-01 00:00:00"}
+
+
+def test_sorted_output_puts_nulls_last(spark):
+    from martforge.operators.reshape import sorted_output
+    df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3)], "k string, v int")
+    assert [r.k for r in sorted_output(df, ["k"]).collect()] == ["a", "b", None]
