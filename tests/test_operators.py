@@ -140,3 +140,11 @@ def test_column_values_default_for_missing_or_empty_model(spark):
     assert reshape.column_values(None, "m", default=["z"], spark=spark).count() == 1
     full = spark.createDataFrame([("a",)], "m string")
     assert [tuple(r) for r in reshape.column_values(full, "m", default=["x"]).collect()] == [(1, "a", 1)]
+
+
+def test_invalid_arguments_are_rejected(spark):
+    from martforge.sources.files import scan_csv
+    with pytest.raises(ValueError):
+        generate.date_spine(spark, "fortnight", "2025-10-01", "2025-10-11")
+    with pytest.raises(ValueError):
+        scan_csv(spark, "/nonexistent", ["a"], None, on_malformed="skip")
