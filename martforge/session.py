@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,15 @@ def run_timestamp(run_time: _dt.datetime | str | None = None) -> Column:
     if isinstance(run_time, _dt.datetime):
         run_time = run_time.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(run_time).cast("timestamp_ntz")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write to a new folder under the shared checkpoint folder and read back.
+
+    This cuts the lineage, keeps the rows when executors are lost, and lets
+    Spark split a hot key of a later join, as stored rows carry no
+    partitioning of their own.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
