@@ -27,10 +27,11 @@ from martforge.llm import common
 from martforge.session import stored
 
 #: Words taken together when windows are merged before the shuffle.
-BATCH_WORDS = 2_000_000
+BATCH_WORDS = 1_000_000
 
-#: An entry block (``bucket`` set) or an answer to one document (``row`` set).
-_MESSAGE = "bucket int, row long, docs binary, owner binary, hashes binary"
+#: Windows asked about (``bucket`` set) or answers to documents (``shard`` set), each packed for many documents.
+_MESSAGE = "bucket int, shard int, docs binary, owner binary, hashes binary"
+_ANSWER = "shard int, docs binary, owner binary, hashes binary"
 _NO_DOC = np.iinfo(np.int64).max
 
 Candidates = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -66,7 +67,7 @@ def _batches(batches: Iterator[pa.RecordBatch], replies: bool) -> Iterator[tuple
             ids.append(_NO_DOC if doc is None else doc)
             rows.append(row)
             words.append(hashes)
-            answers.append(np.frombuffer(b"".join(reply), np.uint64) if reply else None)
+            answers.append(np.frombuffer(reply, np.uint64) if reply else None)
             size += len(hashes)
             if size >= BATCH_WORDS:
                 yield np.array(ids), np.array(rows), words, answers
@@ -113,27 +114,36 @@ def _entries(ids: np.ndarray, rows: np.ndarray, windows: list[np.ndarray], bucke
     if not later_only:
         shared = np.logical_or.reduceat(later, np.flatnonzero(first))
         known = shared[np.cumsum(first) - 1]
-    yield from _answers(rows, owner[known], hashes[known])
+    yield from _answers(rows, owner[known], hashes[known], buckets)
     # Rows that repeat the smallest id each wait for their own answer.
     asks = first | (~known & ~later)
     owner, hashes = owner[asks], hashes[asks]
     bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    owner, hashes, bucket = owner[order], hashes[order], bucket[order]
-    starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-    for start, stop in zip(starts, [*starts[1:], len(bucket)], strict=True):
-        docs, local = np.unique(owner[start:stop], return_inverse=True)
-        yield {"bucket": int(bucket[start]), "docs": np.stack([ids[docs], rows[docs]]).tobytes(),
-               "owner": local.astype(np.uint32).tobytes(), "hashes": hashes[start:stop].tobytes()}
+    yield from _packed_by("bucket", bucket, np.stack([ids, rows]), owner, hashes)
 
 
-def _answers(rows: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> Iterator[dict]:
-    order = np.argsort(owner, kind="stable")
-    owner, hashes = owner[order], hashes[order]
-    if len(owner):
-        starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-        for start, stop in zip(starts, [*starts[1:], len(owner)], strict=True):
-            yield {"row": int(rows[owner[start]]), "hashes": hashes[start:stop].tobytes()}
+def _packed_by(name: str, key: np.ndarray, docs: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> Iterator[dict]:
+    """One message per distinct ``key``: columns of ``docs`` it needs, and for each hash the place of its owner there."""
+    order = np.argsort(key, kind="stable")
+    key, owner, hashes = key[order], owner[order], hashes[order]
+    if len(key):
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        for start, stop in zip(starts, [*starts[1:], len(key)], strict=True):
+            used, local = np.unique(owner[start:stop], return_inverse=True)
+            yield {name: int(key[start]), "docs": docs[..., used].tobytes(), "owner": local.astype(np.uint32).tobytes(),
+                   "hashes": hashes[start:stop].tobytes()}
+
+
+def _answers(rows: np.ndarray, owner: np.ndarray, hashes: np.ndarray, shards: int) -> Iterator[dict]:
+    return _packed_by("shard", (rows % shards).astype(np.int32)[owner], rows, owner, hashes)
+
+
+def _unpacked(pdf: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, owners and hashes of all messages of a group."""
+    docs = [np.frombuffer(d, np.int64).reshape(width, -1) for d in pdf.docs]
+    base = np.cumsum([0, *[d.shape[1] for d in docs]])
+    owner = [np.frombuffer(o, np.uint32) + b for o, b in zip(pdf.owner, base, strict=False)]
+    return np.concatenate(docs, axis=1), np.concatenate(owner), np.concatenate([np.frombuffer(h, np.uint64) for h in pdf.hashes])
 
 
 def _repeats(packed: DataFrame, candidates: Candidates, replies: bool, later_only: bool) -> DataFrame:
@@ -143,7 +153,7 @@ def _repeats(packed: DataFrame, candidates: Candidates, replies: bool, later_onl
     """
     spark = packed.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = pa.schema([("bucket", pa.int32()), ("row", pa.int64()), ("docs", pa.binary()),
+    schema = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("docs", pa.binary()),
                         ("owner", pa.binary()), ("hashes", pa.binary())])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,13 +164,7 @@ def _repeats(packed: DataFrame, candidates: Candidates, replies: bool, later_onl
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
-        docs, owner, hashes, base = [], [], [], 0
-        for known, local, values in zip(pdf.docs, pdf.owner, pdf.hashes, strict=True):
-            docs.append(np.frombuffer(known, np.int64).reshape(2, -1))
-            owner.append(np.frombuffer(local, np.uint32) + np.uint32(base))
-            hashes.append(np.frombuffer(values, np.uint64))
-            base += docs[-1].shape[1]
-        (ids, rows), owner, hashes = np.concatenate(docs, axis=1), np.concatenate(owner), np.concatenate(hashes)
+        (ids, rows), owner, hashes = _unpacked(pdf, 2)
         order = np.argsort(hashes, kind="stable")
         owner, hashes = owner[order], hashes[order]
         starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
@@ -169,13 +173,23 @@ def _repeats(packed: DataFrame, candidates: Candidates, replies: bool, later_onl
         repeated = own > np.minimum.reduceat(own, starts)[group]
         if not later_only:
             repeated = np.logical_or.reduceat(repeated, starts)[group]
-        return pd.DataFrame([*_answers(rows, owner[repeated], hashes[repeated])], columns=["row", "hashes"])
+        return pd.DataFrame([*_answers(rows, owner[repeated], hashes[repeated], buckets)],
+                            columns=["shard", "docs", "owner", "hashes"])
+
+    def gather(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows, owner, hashes = _unpacked(pdf, 1)
+        told = rows[0][owner]
+        order = np.argsort(told, kind="stable")
+        told, hashes = told[order], hashes[order]
+        starts = np.flatnonzero(np.concatenate([[True], told[1:] != told[:-1]]))
+        return pd.DataFrame({"row": told[starts], "replies": [hashes[a:b].tobytes() for a, b in
+                                                              zip(starts, [*starts[1:], len(told)], strict=True)]})
 
     messages = stored(packed.mapInArrow(ask, _MESSAGE), "windows")
     asked = messages.filter(F.col("bucket").isNotNull()).select("bucket", "docs", "owner", "hashes")
-    late = asked.groupBy("bucket").applyInPandas(answer, "row long, hashes binary")
-    early = messages.filter(F.col("bucket").isNull()).select("row", "hashes")
-    return early.unionByName(late).groupBy("row").agg(F.collect_list("hashes").alias("replies"))
+    late = asked.groupBy("bucket").applyInPandas(answer, _ANSWER)
+    early = messages.filter(F.col("bucket").isNull()).drop("bucket")
+    return early.unionByName(late).groupBy("shard").applyInPandas(gather, "row long, replies binary")
 
 
 def repeated_windows(docs: DataFrame, length: int = 13, doublings: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -236,7 +250,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, with_text: bool = True) ->
                 kept = words
                 if reply:
                     starts = np.isin(common.window_hashes(common.hash_words(words), length),
-                                     np.frombuffer(b"".join(reply), np.uint64))
+                                     np.frombuffer(reply, np.uint64))
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[:len(starts)] += starts
                     edges[length:length + len(starts)] -= starts
