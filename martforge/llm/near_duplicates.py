@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import common
@@ -30,8 +30,10 @@ from martforge.session import stored
 SLOT_BITS = 22
 #: Slots counted in one row of partial counts.
 SEGMENT = 1 << 16
-#: Most shared prefix tokens asked for.
-MOST_MATCHES = 6
+#: Every prefix asks for one shared token more per so many tokens that two similar sets may differ in.
+SLACK_PER_MATCH = 2
+#: Further shared tokens that a prefix of common tokens may ask for.
+MORE_MATCHES = 6
 #: Classes compared with one another at once.
 BLOCK = 512
 #: Columns of the token matrix multiplied at once.
@@ -93,6 +95,12 @@ def _rarity(signatures: DataFrame) -> np.ndarray:
     return counts.reshape(-1)
 
 
+def usual_matches(n, percent: int):
+    """Shared prefix tokens that any set of ``n`` tokens asks for (a number or a Spark column)."""
+    return 1 + ((100 - percent) * n / (100 * SLACK_PER_MATCH)).cast("long") if isinstance(n, Column) else (
+        1 + (100 - percent) * n // (100 * SLACK_PER_MATCH))
+
+
 def prefix(tokens: np.ndarray, counts: np.ndarray, usual: int, percent: int) -> tuple[np.ndarray, int, int]:
     """Tokens from rare to common, the prefix length and the number of matches it asks for.
 
@@ -104,32 +112,42 @@ def prefix(tokens: np.ndarray, counts: np.ndarray, usual: int, percent: int) ->
     order = np.lexsort((tokens, held))
     n = len(tokens)
     least = -(-percent * n // 100)
-    start = n - least + 1
-    found = np.cumsum(np.maximum(held[order[:start + MOST_MATCHES - 1]].astype(np.int64) - usual, 0))
-    matches = 1
-    while matches < min(MOST_MATCHES, least):
-        now, longer = found[start + matches - 2], found[start + matches - 1]
+    matches = min(usual_matches(n, percent), least)
+    most = min(matches + MORE_MATCHES, least)
+    found = np.cumsum(np.maximum(held[order[:n - least + most]].astype(np.int64) - usual, 0))
+    while matches < most:
+        now, longer = found[n - least + matches - 1], found[n - least + matches]
         if longer + n * longer / (matches + 1) >= now + n * now / matches:
             break
         matches += 1
-    return tokens[order], start + matches - 1, matches
+    return tokens[order], n - least + matches, matches
 
 
-def _with_prefixes(docs: DataFrame, counts, usual: int, width: int, percent: int, whole: bool) -> DataFrame:
-    """``row`` with the prefix's tokens, or with the whole ordered set, prefix length and matches."""
+def _prefixes(docs: DataFrame, counts, usual: int, width: int, percent: int) -> DataFrame:
+    """``row`` and the tokens of its prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.groups(batches):
             found = [prefix(shingles(t, width), counts.value, usual, percent) for t in common.text_bytes(batch["text"])]
-            if whole:
-                columns = {"tokens": pa.array([t.tobytes() for t, _, _ in found], pa.binary()),
-                           "length": pa.array([n for _, n, _ in found], pa.int32()),
-                           "matches": pa.array([m for _, _, m in found], pa.int32())}
-            else:
-                columns = {"tokens": pa.array([t[:n].view(np.int64) for t, n, _ in found], pa.list_(pa.int64()))}
-            yield pa.RecordBatch.from_arrays([batch["row"], *columns.values()], names=["row", *columns])
+            tokens = pa.array([t[:n].view(np.int64) for t, n, _ in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["row"], tokens], names=["row", "tokens"])
+
+    return docs.select("row", "text").mapInArrow(run, "row long, tokens array<long>")
+
+
+def _sets(texts: DataFrame, counts, usual: int, width: int, percent: int) -> DataFrame:
+    """``class, blocks`` with the whole ordered set, prefix length and matches asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in common.groups(batches):
+            found = [prefix(shingles(t, width), counts.value, usual, percent) for t in common.text_bytes(batch["text"])]
+            tokens, lengths, matches = zip(*found, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch["class"], batch["blocks"], pa.array([t.tobytes() for t in tokens], pa.binary()),
+                 pa.array(lengths, pa.int32()), pa.array(matches, pa.int32())],
+                names=["class", "blocks", "tokens", "length", "matches"])
 
-    schema = "row long, tokens binary, length int, matches int" if whole else "row long, tokens array<long>"
-    return docs.select("row", "text").mapInArrow(run, schema)
+    kept = texts.select("class", "blocks", "text")
+    return kept.mapInArrow(run, f"class long, blocks {kept.schema['blocks'].dataType.simpleString()}, "
+                                "tokens binary, length int, matches int")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -221,25 +239,32 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     counts = spark.sparkContext.broadcast(rarity)
 
     classes = stored(known.filter("class is not null").groupBy("class")
-                          .agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id")), "classes")
-    tokens = stored(_with_prefixes(keyed, counts, usual, width, percent, False)
+                          .agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"),
+                               F.min("n_shingles").alias("n_shingles")), "classes")
+    tokens = stored(_prefixes(keyed, counts, usual, width, percent)
                     .join(classes.select("row", "class"), "row")
                     .select("class", F.explode("tokens").alias("token")), "prefixes")
     shared = stored(tokens.groupBy("token").agg(F.min("class").alias("leader"), F.max("class").alias("last"))
                           .filter("leader < last").select("token", "leader"), "shared")
-    groups = stored(tokens.join(shared, "token").select("leader", "class").distinct(), "groups")
+    met = stored(tokens.join(shared, "token").select("leader", "class"), "met")
+    # A partner has at least ``percent`` of a set's size, and so asks for at least so many shared tokens.
+    enough = (met.groupBy("class").agg(F.count(F.lit(1)).alias("matches")).join(classes, "class")
+                 .filter(F.col("matches") >= usual_matches(F.floor(percent * F.col("n_shingles") / 100), percent)))
+    wanted = stored(enough.select("row", "class"), "wanted")
+    groups = stored(met.join(wanted.select("class"), "class").distinct(), "groups")
 
     # Blocks: a group of k blocks is compared in k * (k + 1) / 2 pairs of blocks.
-    blocks = stored(groups.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "blocks")
+    sizes = stored(groups.groupBy("leader").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+                         .select("leader", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), "blocks")
     own = F.pmod(F.xxhash64("class", "leader"), F.col("blocks")).cast("int")
-    members = (groups.join(blocks, "leader").withColumn("own", own)
-                     .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                     .select("class", "leader", F.least("own", "other").alias("first"),
-                             F.greatest("own", "other").alias("second")))
-    wanted = groups.select("class").distinct().join(classes.select("row", "class"), "class")
-    sets = stored(_with_prefixes(keyed.join(wanted, "row").select("row", "text"), counts, usual, width, percent, True)
-                  .join(wanted, "row").drop("row"), "sets")
-    links = _compare(members.join(sets, "class"), percent)
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.col("leader"), F.least(own, other).alias("first"), F.greatest(own, other).alias("second")))
+    members = (groups.join(sizes, "leader").groupBy("class").agg(F.flatten(F.collect_list(pairs)).alias("blocks"))
+                     .join(wanted, "class"))
+    # The join is on rows of full texts, of which each is needed once however many groups it is in.
+    texts = keyed.hint("merge").join(members, "row")
+    links = _compare(_sets(texts, counts, usual, width, percent)
+                     .select("class", "tokens", "length", "matches", F.inline("blocks")), percent)
 
     labels = connected_components(links, [], "class", "link")
     components = classes.join(labels, "class", "left").select(
