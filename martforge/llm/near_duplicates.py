@@ -134,6 +134,17 @@ def _prefixes(docs: DataFrame, counts, usual: int, width: int, percent: int) ->
     return docs.select("row", "text").mapInArrow(run, "row long, tokens array<long>")
 
 
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, enough to tell the tokens of two documents apart."""
+    return np.ascontiguousarray(tokens.astype("<u8").view("<u2").reshape(-1, 4)[:, 1:]).tobytes()
+
+
+def unpack_tokens(packed: bytes) -> np.ndarray:
+    parts = np.zeros((len(packed) // 6, 4), "<u2")
+    parts[:, 1:] = np.frombuffer(packed, "<u2").reshape(-1, 3)
+    return parts.view("<u8").reshape(-1)
+
+
 def _sets(texts: DataFrame, counts, usual: int, width: int, percent: int) -> DataFrame:
     """``class, blocks`` with the whole ordered set, prefix length and matches asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +152,7 @@ def _sets(texts: DataFrame, counts, usual: int, width: int, percent: int) -> Dat
             found = [prefix(shingles(t, width), counts.value, usual, percent) for t in common.text_bytes(batch["text"])]
             tokens, lengths, matches = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [batch["class"], batch["blocks"], pa.array([t.tobytes() for t in tokens], pa.binary()),
+                [batch["class"], batch["blocks"], pa.array(map(pack_tokens, tokens), pa.binary()),
                  pa.array(lengths, pa.int32()), pa.array(matches, pa.int32())],
                 names=["class", "blocks", "tokens", "length", "matches"])
 
@@ -206,7 +217,7 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
         rows = [*{r["class"]: r for r in rows}.values()]
         if len(rows) < 2:
             return
-        sets = [np.frombuffer(r["tokens"], np.uint64) for r in rows]
+        sets = [unpack_tokens(r["tokens"]) for r in rows]
         links = linked(sets, np.array([r["length"] for r in rows]), np.array([r["matches"] for r in rows]), percent)
         root = _roots(len(rows), links)
         at = np.unique(links)
