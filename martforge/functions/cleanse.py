@@ -25,6 +25,9 @@ EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 # A plain signed decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# A number as Spark writes large and small JSON numbers, such as 1.2345678E7.
+JSON_EXPONENT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+$"
+
 # A calendar date written exactly as YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -71,6 +74,13 @@ def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
 
 
+def parse_json_decimal(c: str | Column, precision: int, scale: int) -> Column:
+    """Like :func:`parse_decimal` for JSON numbers read as text, which Spark may write with an exponent."""
+    t = F.btrim(_col(c), F.lit(" \t\r\n"))
+    number = F.when(t.rlike(JSON_EXPONENT_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
+    return F.coalesce(parse_decimal(c, precision, scale), number)
+
+
 def parse_whole_number(c: str | Column) -> Column:
     """Text to a whole ``bigint``; fractions round half away from zero."""
     return parse_decimal(c, 38, 0).try_cast("bigint")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Placeholder that stands for NULL inside a hashed surrogate key.
-SURROGATE_NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
+SURROGATE_NULL_TOKEN = "<null>"
 
 # Earth radius in miles, and miles to kilometres, for great-circle distances.
 EARTH_RADIUS_MI = 3961.0

@@ -21,7 +21,8 @@ from martforge.plans import analytics as A
 from martforge.plans import checks as Q
 from martforge.plans import classifier, marts, staging
 from martforge.plans.warehouse import Warehouse, build_warehouse as _build_warehouse
-from martforge.session import scratch_folder
+from martforge.session import scratch_folder, stored
+from martforge.sources.sinks import publish_view
 from martforge.sources.tables import RawTables
 
 CANONICAL_TIERS = (*C.CANONICAL_TIERS, "UNKNOWN")
@@ -36,31 +37,36 @@ def _raw(spark: SparkSession, raw_root: str) -> RawTables:
     return RawTables(spark, raw_root)
 
 
+def _table(df: DataFrame, name: str) -> DataFrame:
+    """Store a relation in full and publish the stored rows under ``name``, in place of earlier ones."""
+    return publish_view(stored(df, name), name)
+
+
 # --- staging ---
 
 def stage_customers(spark: SparkSession, raw_root: str) -> DataFrame:
     """Both clients' customers cleaned and unified, one row per client and customer ID (first delivered copy)."""
-    return warehouse(spark, raw_root).stg_customer
+    return publish_view(warehouse(spark, raw_root).stg_customer, "stage_customers")
 
 
 def stage_orders(spark: SparkSession, raw_root: str) -> DataFrame:
     """Both clients' order headers, first delivered copy per order, kept only with a valid date and a customer."""
-    return warehouse(spark, raw_root).stg_orders
+    return publish_view(warehouse(spark, raw_root).stg_orders, "stage_orders")
 
 
 def stage_products(spark: SparkSession, raw_root: str) -> DataFrame:
     """Both clients' catalogues with typed prices; bad prices kept but flagged; one row per client and SKU."""
-    return warehouse(spark, raw_root).stg_products
+    return publish_view(warehouse(spark, raw_root).stg_products, "stage_products")
 
 
 def stage_payments(spark: SparkSession, raw_root: str) -> DataFrame:
     """Client C payments with signed amounts and a refund-aware flag for suspicious amounts."""
-    return warehouse(spark, raw_root).stg_payments
+    return publish_view(warehouse(spark, raw_root).stg_payments, "stage_payments")
 
 
 def stage_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transaction lines of both clients, blank transaction IDs dropped, repeated deliveries merged."""
-    return warehouse(spark, raw_root).stg_transactions
+    return _table(warehouse(spark, raw_root).stg_transactions, "stage_transactions")
 
 
 def parse_xml_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -80,38 +86,38 @@ def parse_json_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def build_dim_client(spark: SparkSession, raw_root: str) -> DataFrame:
     """The static client dimension, dense keys in client ID order, with each client's delivery folder."""
-    return warehouse(spark, raw_root).dim_client
+    return _table(warehouse(spark, raw_root).dim_client, "build_dim_client")
 
 
 def build_dim_customer(spark: SparkSession, raw_root: str) -> DataFrame:
     """Customer dimension: dense keys per client and customer, full names, canonical tiers, Unknown member."""
-    return warehouse(spark, raw_root).dim_customer
+    return _table(warehouse(spark, raw_root).dim_customer, "build_dim_customer")
 
 
 def build_dim_product(spark: SparkSession, raw_root: str) -> DataFrame:
     """Product dimension: dense keys per client and SKU, staging price flag, Unknown member."""
-    return warehouse(spark, raw_root).dim_product
+    return _table(warehouse(spark, raw_root).dim_product, "build_dim_product")
 
 
 def build_dim_date(spark: SparkSession, raw_root: str, start_date=marts.CALENDAR_START,
                    end_date=marts.CALENDAR_END) -> DataFrame:
     """Day calendar between two dates (both included) with calendar attributes and an Unknown day."""
-    return warehouse(spark, raw_root, start_date=start_date, end_date=end_date).dim_date
+    return _table(warehouse(spark, raw_root, start_date=start_date, end_date=end_date).dim_date, "build_dim_date")
 
 
 def build_dim_payment_type(spark: SparkSession, raw_root: str) -> DataFrame:
     """The reported payment methods keyed in name order, with the Unknown fallback member."""
-    return warehouse(spark, raw_root).dim_payment_type
+    return _table(warehouse(spark, raw_root).dim_payment_type, "build_dim_payment_type")
 
 
 def build_fact_orders(spark: SparkSession, raw_root: str) -> DataFrame:
     """Line-grain fact: one row per staged line with five keys, absolute measures and unmatched flags."""
-    return warehouse(spark, raw_root).fact_orders
+    return _table(warehouse(spark, raw_root).fact_orders, "build_fact_orders")
 
 
 def build_fact_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transaction-grain fact: staged lines rolled up per header with order context, keys and totals."""
-    return warehouse(spark, raw_root).fact_transactions
+    return _table(warehouse(spark, raw_root).fact_transactions, "build_fact_transactions")
 
 
 def build_fact_lines_flagged(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -137,19 +143,19 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_root: str | None = N
 def revenue_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
     """Line revenue per calendar month, leaving out undated lines and negative delivered prices."""
     wh = warehouse(spark, raw_root)
-    return A.revenue_by_month(wh.fact_order_lines, wh.dim_date)
+    return A.revenue_by_month(wh.order_lines("date"), wh.dim_date)
 
 
 def revenue_by_client(spark: SparkSession, raw_root: str) -> DataFrame:
     """Line revenue per client over known products with a valid price."""
     wh = warehouse(spark, raw_root)
-    return A.revenue_by_client(wh.fact_order_lines, wh.dim_product, wh.dim_client)
+    return A.revenue_by_client(wh.order_lines("product"), wh.dim_product, wh.dim_client)
 
 
 def top_customers(spark: SparkSession, raw_root: str, k: int = 10) -> DataFrame:
     """The k biggest spenders by line revenue, grouped by full name and client name."""
     wh = warehouse(spark, raw_root)
-    return A.top_customers(wh.fact_order_lines, wh.dim_customer, wh.dim_client, k)
+    return A.top_customers(wh.order_lines("customer"), wh.dim_customer, wh.dim_client, k)
 
 
 def average_order_value(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -162,7 +168,7 @@ def monthly_volume(spark: SparkSession, raw_root: str) -> DataFrame:
     """Distinct transactions and orders (header fact) and line revenue (line fact) per month."""
     wh = warehouse(spark, raw_root)
     wh.share_lines()
-    return A.monthly_volume(wh.fact_transactions, wh.fact_orders, wh.dim_date)
+    return A.monthly_volume(wh.headers("date"), wh.order_lines("date"), wh.dim_date)
 
 
 def anomaly_audit(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -182,17 +188,17 @@ def reconcile_grains(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transactions whose header total differs from the sum of their line totals."""
     wh = warehouse(spark, raw_root)
     wh.share_lines()
-    return A.reconcile_grains(wh.fact_transactions, wh.fact_orders)
+    return A.reconcile_grains(wh.headers(), wh.order_lines())
 
 
 def unmatched_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per client, fact lines that fell back to an Unknown customer, product or date."""
-    return A.unmatched_summary(warehouse(spark, raw_root).fact_orders)
+    return A.unmatched_summary(warehouse(spark, raw_root).order_lines("customer", "product", "date"))
 
 
 def product_coverage(spark: SparkSession, raw_root: str) -> DataFrame:
     """Share of fact lines whose product was found in the catalogue."""
-    return A.product_coverage(warehouse(spark, raw_root).fact_orders)
+    return A.product_coverage(warehouse(spark, raw_root).order_lines("product"))
 
 
 def anomaly_report(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -208,27 +214,28 @@ def net_payment_by_order(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def average_unit_price(spark: SparkSession, raw_root: str) -> DataFrame:
     """Average realised unit price per product, NULL where the quantity sums to zero."""
-    return A.average_unit_price(warehouse(spark, raw_root).fact_orders)
+    return A.average_unit_price(warehouse(spark, raw_root).order_lines("product"))
 
 
 def order_value_histogram(spark: SparkSession, raw_root: str, min_value: float = 0,
                           max_value: float = 1000, num_buckets: int = 10) -> DataFrame:
     """Transaction headers counted per equal-width bucket of their total, with under- and overflow buckets."""
-    return A.order_value_histogram(warehouse(spark, raw_root).fact_transactions, min_value, max_value,
+    return A.order_value_histogram(warehouse(spark, raw_root).headers(), min_value, max_value,
                                    num_buckets)
 
 
 def daily_client_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
     """Line revenue per active client and calendar day, zero on days without sales."""
     wh = warehouse(spark, raw_root)
-    return A.daily_client_revenue(wh.fact_orders, wh.dim_client, wh.start_date, wh.end_date)
+    return A.daily_client_revenue(wh.order_lines("date"), wh.dim_client, wh.start_date, wh.end_date)
 
 
 def customer_lifetime_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per known customer: transactions, first and last order day and line revenue."""
     wh = warehouse(spark, raw_root)
     wh.share_lines()
-    return A.customer_lifetime_summary(wh.dim_customer, wh.fact_transactions, wh.fact_orders, wh.dim_date)
+    return A.customer_lifetime_summary(wh.dim_customer, wh.headers("customer", "date"),
+                                       wh.order_lines("customer"), wh.dim_date)
 
 
 def late_arrival_profile(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -264,7 +271,7 @@ def latest_product_version(spark: SparkSession, raw_root: str) -> DataFrame:
 def pivot_revenue_by_method(spark: SparkSession, raw_root: str) -> DataFrame:
     """Line revenue per client with one column per payment method, zero where absent."""
     wh = warehouse(spark, raw_root)
-    return A.pivot_revenue_by_method(wh.fact_orders, wh.dim_payment_type)
+    return A.pivot_revenue_by_method(wh.order_lines("payment_type"), wh.dim_payment_type)
 
 
 def raw_feed_profile(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -284,7 +291,7 @@ def approx_distinct_customers(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
     """Median, 90th and 99th percentile of transaction totals per client, with bounded rank error."""
-    return A.approx_order_value_quantiles(warehouse(spark, raw_root).fact_transactions)
+    return A.approx_order_value_quantiles(warehouse(spark, raw_root).headers())
 
 
 def email_identity_groups(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -446,12 +453,12 @@ def mart_test_suite(spark: SparkSession, raw_root: str, out_path: str | None = N
 
 def check_unique(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transaction IDs that occur on more than one header row."""
-    return Q.unique(warehouse(spark, raw_root).fact_transactions, "transaction_id")
+    return Q.unique(warehouse(spark, raw_root).headers(), "transaction_id")
 
 
 def check_not_null(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transaction headers without an order ID."""
-    return Q.not_null(warehouse(spark, raw_root).fact_transactions, "order_id").select(
+    return Q.not_null(warehouse(spark, raw_root).headers("customer"), "order_id").select(
         "client_key", "transaction_id", "customer_key")
 
 
@@ -489,7 +496,7 @@ def check_cardinality_equality(spark: SparkSession, raw_root: str) -> DataFrame:
 def check_equal_rowcount(spark: SparkSession, raw_root: str) -> DataFrame:
     """Clients whose staged order count differs from their transaction header count."""
     wh = warehouse(spark, raw_root)
-    headers = wh.fact_transactions.join(F.broadcast(wh.dim_client.select("client_key", "client_id")),
+    headers = wh.headers().join(F.broadcast(wh.dim_client.select("client_key", "client_id")),
                                         "client_key")
     return Q.equal_rowcount(wh.stg_orders, headers, ["client_id"])
 
@@ -507,7 +514,7 @@ def check_equality(spark: SparkSession, raw_root: str, precision: int | None = N
 
 def check_expression_is_true(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transaction headers whose payment amount differs from their line total."""
-    return Q.expression_is_true(warehouse(spark, raw_root).fact_transactions,
+    return Q.expression_is_true(warehouse(spark, raw_root).headers(),
                                 "payment_amount = total_line_amount").select(
         "client_key", "transaction_id", "payment_amount", "total_line_amount")
 
@@ -515,7 +522,7 @@ def check_expression_is_true(spark: SparkSession, raw_root: str) -> DataFrame:
 def check_fewer_rows_than(spark: SparkSession, raw_root: str) -> DataFrame:
     """Clients whose customer dimension is not strictly smaller than their transaction fact."""
     wh = warehouse(spark, raw_root)
-    return Q.fewer_rows_than(wh.dim_customer, wh.fact_transactions, ["client_key"])
+    return Q.fewer_rows_than(wh.dim_customer, wh.headers(), ["client_key"])
 
 
 def check_line_price_matches_catalogue(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -523,20 +530,24 @@ def check_line_price_matches_catalogue(spark: SparkSession, raw_root: str) -> Da
     wh = warehouse(spark, raw_root)
     prices = wh.dim_product.filter(F.col("product_key") != -1).select(
         "product_key", F.col("unit_price").alias("catalogue_price"))
-    lines = wh.fact_orders.filter(F.col("product_key") != -1).join(prices, "product_key")
+    lines = wh.order_lines("product").filter(F.col("product_key") != -1).join(prices, "product_key")
     return Q.assert_equal(lines, "unit_price", "catalogue_price").select(
         "client_key", "transaction_id", "sku", "unit_price", "catalogue_price")
 
 
 def check_mutually_exclusive_ranges(spark: SparkSession, raw_root: str, gaps: str = "allowed",
                                     zero_length_range_allowed: bool = False) -> DataFrame:
-    """Validity ranges of delivered product versions must not overlap within a client's SKU."""
-    raw = _raw(spark, raw_root)
-    ranges = A.product_version_ranges(raw.a_products, raw.c_products)
+    """Products whose earlier state was delivered again after another one: the spans of their states overlap."""
+    ranges = A.product_state_spans(A.delivered_products(_raw(spark, raw_root)))
     return Q.mutually_exclusive_ranges(ranges, "valid_from", "valid_to", ["client_id", "sku"], gaps,
                                        zero_length_range_allowed)
 
 
+def product_version_ranges(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The history of each catalogue product: every state it was delivered in and how long that held."""
+    return A.product_version_ranges(A.delivered_products(_raw(spark, raw_root)))
+
+
 def check_not_accepted_values(spark: SparkSession, raw_root: str) -> DataFrame:
     """Forbidden payment statuses that occur among staged payments."""
     return Q.not_accepted_values(warehouse(spark, raw_root).stg_payments, "status", ["FAILED", "CANCELLED"])
@@ -544,7 +555,7 @@ def check_not_accepted_values(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def check_not_constant(spark: SparkSession, raw_root: str) -> DataFrame:
     """Clients whose lines all use one payment type, a sign of a stuck feed."""
-    return Q.not_constant(warehouse(spark, raw_root).fact_orders, "payment_type_key", ["client_key"])
+    return Q.not_constant(warehouse(spark, raw_root).order_lines("payment_type"), "payment_type_key", ["client_key"])
 
 
 def check_not_empty_string(spark: SparkSession, raw_root: str, trim_whitespace: bool = True) -> DataFrame:

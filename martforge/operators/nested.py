@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.cleanse import parse_decimal, parse_whole_number
+from martforge.functions.cleanse import parse_decimal, parse_json_decimal, parse_whole_number
 
 # Children of the XML root that are read; every leaf is text.
 XML_DOCUMENT_SCHEMA = (
@@ -46,15 +46,25 @@ def spread_documents(docs: DataFrame, key: str = "_source_file") -> DataFrame:
     """Spread whole documents over the cluster's cores before parsing them.
 
     A document table holds few, large rows, so its scan can yield far fewer
-    partitions than there are cores and parsing would run on a few tasks.
-    When that is the case the rows are hash-partitioned by file path (a
-    deterministic placement, safe to recompute); a scan that already has
-    enough splits is left as it is, so large loads pay no extra shuffle.
+    partitions than there are cores.  Rows are placed by file path, which is
+    the same whenever a lost partition is computed again.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
-        return docs
-    return docs.repartition(cores * 2, key)
+    return docs.repartition(max(cores * 2, docs.rdd.getNumPartitions()), key)
+
+
+def malformed_documents(docs: DataFrame, text_col: str, feed: str) -> DataFrame:
+    """``feed, _source_file`` of each file that is not one well-formed XML or JSON document.
+
+    ``text_col`` is ``_raw_xml`` or ``_raw_json``.  An empty or missing text is not a document either.
+    """
+    mark = {"columnNameOfCorruptRecord": "_broken", "mode": "PERMISSIVE"}
+    text = F.col(text_col)
+    parsed = (F.from_xml(text, f"{XML_DOCUMENT_SCHEMA}, _broken STRING", mark) if text_col == "_raw_xml"
+              else F.from_json(text, f"{JSON_DOCUMENT_SCHEMA}, _broken STRING", mark))
+    blank = F.coalesce(F.trim(text) == "", F.lit(True))
+    return (spread_documents(docs).filter(blank | parsed["_broken"].isNotNull())
+            .select(F.lit(feed).alias("feed"), "_source_file").distinct())
 
 
 def xml_records(docs: DataFrame, text_col: str = "_raw_xml") -> DataFrame:
@@ -130,7 +140,7 @@ def json_header(records: DataFrame) -> DataFrame:
         "last_name": F.split_part(name, F.lit(" "), F.lit(-1)),
         "email": r["order"]["customer"]["email"],
         "payment_method": r["payment"]["method"],
-        "payment_amount": parse_decimal(r["payment"]["total"], 14, 2),
+        "payment_amount": parse_json_decimal(r["payment"]["total"], 14, 2),
     })
 
 
@@ -142,7 +152,7 @@ def json_items(records: DataFrame) -> DataFrame:
                 "item_pos": (F.col("_ipos") + 1).cast("int"),
                 "sku": i["sku"],
                 "description": i["description"],
-                "quantity": F.abs(parse_whole_number(i["qty"])),
-                "unit_price": parse_decimal(i["price"]["amount"], 12, 2),
+                "quantity": F.abs(parse_json_decimal(i["qty"], 38, 0).try_cast("bigint")),
+                "unit_price": parse_json_decimal(i["price"]["amount"], 12, 2),
             })
             .drop("_ipos", "item"))

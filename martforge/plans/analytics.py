@@ -338,22 +338,37 @@ def latest_product_version(a_products: DataFrame, c_products: DataFrame) -> Data
                          "is_active", "_source_file", "_file_row", "_loaded_at")
 
 
-def product_version_ranges(a_products: DataFrame, c_products: DataFrame) -> DataFrame:
-    """Validity ranges of delivered product versions per client and SKU.
+PRODUCT_STATE = ("product_name", "category", "unit_price", "currency", "is_active")
 
-    Each distinct delivery time of a SKU starts a version that is valid until
-    the next delivery (open-ended for the latest).  Ranges of one SKU must
-    not overlap; an overlap means two versions arrived at once.
+
+def delivered_products(raw) -> DataFrame:
+    """Every distinct catalogue row of both clients, first and later deliveries, with cleaned text fields."""
+    frames = [raw[table].select(F.lit(client).alias("client_id"), *[C.clean_text(c).alias(c) for c in ("sku", *PRODUCT_STATE)],
+                                *CSV_FILE_ORDER)
+              for client, table in (("A", "a_products"), ("A", "a_product_updates"), ("C", "c_products"), ("C", "c_product_updates"))]
+    return union_all(frames).filter(F.col("sku").isNotNull()).distinct()
+
+
+def product_version_ranges(products: DataFrame) -> DataFrame:
+    """Validity ranges of product versions per client and SKU.
+
+    Neighbouring deliveries in the same state are one version; a return to an
+    earlier state starts a new one.  A version holds until the next begins.
     """
-    rows = union_all([
-        a_products.select(F.lit("A").alias("client_id"), C.clean_text("sku").alias("sku"), "_loaded_at"),
-        c_products.select(F.lit("C").alias("client_id"), C.clean_text("sku").alias("sku"), "_loaded_at")])
-    versions = rows.filter(F.col("sku").isNotNull()).groupBy("client_id", "sku", "_loaded_at").agg(
-        F.count(F.lit(1)).alias("copies"))
-    w = Window.partitionBy("client_id", "sku").orderBy("_loaded_at")
-    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
-    return versions.select("client_id", "sku", F.col("_loaded_at").alias("valid_from"),
-                           F.coalesce(F.lead("_loaded_at").over(w), far).alias("valid_to"), "copies")
+    delivered = Window.partitionBy("client_id", "sku").orderBy(*CSV_FILE_ORDER)
+    state = F.struct(*PRODUCT_STATE)
+    started = (products.withColumn("_mf_changed", ~F.lag(state).over(delivered).eqNullSafe(state))
+                       .filter("_mf_changed"))
+    return started.select(
+        "client_id", "sku", F.row_number().over(delivered).cast("bigint").alias("version_no"), *PRODUCT_STATE,
+        F.col("_loaded_at").alias("valid_from"), F.lead("_loaded_at").over(delivered).alias("valid_to"),
+        F.lead("_file_row").over(delivered).isNull().alias("is_current"))
+
+
+def product_state_spans(products: DataFrame) -> DataFrame:
+    """From the first to the last delivery of each state of a product; a state that came back spans the one between."""
+    return products.groupBy("client_id", "sku", *PRODUCT_STATE).agg(
+        F.min("_loaded_at").alias("valid_from"), F.max("_loaded_at").alias("valid_to"))
 
 
 def pivot_revenue_by_method(fact_orders: DataFrame, dim_payment_type: DataFrame,

@@ -1,8 +1,7 @@
 """Predict a product's missing category from its name.
 
 A Spark ML pipeline is trained on catalogue rows that carry a category:
-lower-cased letter-only tokens of the name (bundle descriptions after a
-spaced dash are cut off), hashed term counts weighted by inverse document
+lower-cased letter-only tokens of the whole name, hashed term counts weighted by inverse document
 frequency, and a multinomial logistic regression.  Words shared by every
 category (adjectives such as Eco or Pro) get little weight, so the product
 type word decides.  Training and prediction run on executors; names never
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 
 NUM_FEATURES = 1 << 12
 HELD_OUT_BUCKETS = 5
-# Text after a spaced dash is a bundle description, not part of the product's name.
-DESCRIPTION_SUFFIX = r"\s+[–-]\s.*$"
 
 
 def held_out(sku: str | Column) -> Column:
@@ -31,7 +28,7 @@ def held_out(sku: str | Column) -> Column:
 
 
 def _name(col: str = "product_name") -> Column:
-    return F.regexp_replace(F.coalesce(F.col(col), F.lit("")), DESCRIPTION_SUFFIX, "")
+    return F.coalesce(F.col(col), F.lit(""))
 
 
 def _labelled(products: DataFrame) -> DataFrame:

@@ -170,24 +170,32 @@ def fact_orders(stg_transactions: DataFrame, stg_orders: DataFrame, clients: Dat
                             payment_types).select(*FACT_ORDER_COLUMNS)
 
 
-def fact_order_lines(stg_transactions: DataFrame, stg_orders: DataFrame, clients: DataFrame,
-                     customers: DataFrame, products: DataFrame, dates: DataFrame,
-                     payment_types: DataFrame) -> DataFrame:
+def fact_order_lines(stg_transactions: DataFrame, stg_orders: DataFrame | None, clients: DataFrame,
+                     customers: DataFrame | None = None, products: DataFrame | None = None,
+                     dates: DataFrame | None = None, payment_types: DataFrame | None = None) -> DataFrame:
     """The line fact plus ``signed_unit_price``, the staged price before ``abs``.
 
     Revenue reports leave out lines whose delivered price is negative; the
     published fact only keeps the absolute price, so they read this frame.
+    A dimension left out is not joined, and its key and flag are missing.
+    Orders are only needed for dates.
     """
-    lines = _keyed_lines(stg_transactions).join(
-        _order_context(stg_orders).select("client_id", ORDER_KEY, "_mf_order_date"),
-        ["client_id", ORDER_KEY], "left")
-    lines = _attach_client(lines, clients)
-    lines = lookup_key(lines, customers, ["client_key", "customer_id"], "customer_key",
-                       flag="unmatched_customer")
-    lines = lookup_key(lines, products, ["client_key", "sku"], "product_key", flag="unmatched_product")
-    lines = _attach_date(lines, dates, "_mf_order_date")
-    lines = _attach_payment_type(lines, payment_types)
-    return lines.select(
+    lines = _attach_client(_keyed_lines(stg_transactions), clients)
+    if customers is not None:
+        lines = lookup_key(lines, customers, ["client_key", "customer_id"], "customer_key",
+                           flag="unmatched_customer")
+    if products is not None:
+        lines = lookup_key(lines, products, ["client_key", "sku"], "product_key", flag="unmatched_product")
+    if dates is not None:
+        orders = _order_context(stg_orders).select("client_id", ORDER_KEY, "_mf_order_date")
+        lines = _attach_date(lines.join(orders, ["client_id", ORDER_KEY], "left"), dates, "_mf_order_date")
+    if payment_types is not None:
+        lines = _attach_payment_type(lines, payment_types)
+    absent = {c for dimension, names in ((customers, ("customer_key", "unmatched_customer")),
+                                         (products, ("product_key", "unmatched_product")),
+                                         (dates, ("date_key", "unmatched_date")),
+                                         (payment_types, ("payment_type_key",))) if dimension is None for c in names}
+    return lines.withColumns({c: F.lit(None) for c in absent}).select(
         "transaction_id", "order_id", "client_key", "customer_key", "product_key", "date_key",
         "payment_type_key", F.abs("quantity").alias("quantity"), F.abs("unit_price").alias("unit_price"),
         C.absolute_line_total("quantity", "unit_price").alias("line_total"),
@@ -195,17 +203,24 @@ def fact_order_lines(stg_transactions: DataFrame, stg_orders: DataFrame, clients
         F.coalesce("payment_method", F.lit(UNKNOWN_PAYMENT_METHOD)).alias("payment_method"),
         "sku", "customer_id", "first_name", "last_name", "email", "unmatched_customer",
         "unmatched_product", "unmatched_date", "_source_file", "_loaded_at",
-        F.col("unit_price").alias("signed_unit_price"))
+        F.col("unit_price").alias("signed_unit_price")).drop(*absent)
 
 
-def rollup_lines(stg_transactions: DataFrame, stg_orders: DataFrame) -> DataFrame:
+def rollup_lines(stg_transactions: DataFrame, stg_orders: DataFrame | None) -> DataFrame:
     """Staged lines with their order context, rolled up per transaction header.
 
     The grouping key is wider than the transaction ID, so conflicting copies
     of a header give several rows.  The aggregate runs before the dimension
-    joins, which then see one row per header instead of one per line.
+    joins, which then see one row per header instead of one per line.  An
+    order's context follows from the header, so leaving orders out changes no
+    row; the context is then NULL.
     """
-    with_orders = _keyed_lines(stg_transactions).join(_order_context(stg_orders), ["client_id", ORDER_KEY], "left")
+    with_orders = _keyed_lines(stg_transactions)
+    if stg_orders is None:
+        with_orders = with_orders.withColumns({c: F.lit(None).cast("string")
+                                               for c in ("_mf_order_date", "order_status", "channel")})
+    else:
+        with_orders = with_orders.join(_order_context(stg_orders), ["client_id", ORDER_KEY], "left")
     signed = F.coalesce(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price"), F.lit(0))
     return (with_orders.groupBy("transaction_id", "order_id", "client_id", "customer_id", "payment_method",
                                 "order_status", "_mf_order_date", "channel")
@@ -220,20 +235,33 @@ def rollup_lines(stg_transactions: DataFrame, stg_orders: DataFrame) -> DataFram
                             F.max("_loaded_at").alias("loaded_at")))
 
 
-def fact_transactions(stg_transactions: DataFrame, stg_orders: DataFrame, clients: DataFrame,
-                      customers: DataFrame, dates: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """Transaction-grain fact: one row per rolled-up header of a listed client."""
+def fact_transactions(stg_transactions: DataFrame, stg_orders: DataFrame | None, clients: DataFrame,
+                      customers: DataFrame | None = None, dates: DataFrame | None = None,
+                      payment_types: DataFrame | None = None) -> DataFrame:
+    """Transaction-grain fact: one row per rolled-up header of a listed client.
+
+    A dimension left out is not joined, and its key and flag are missing; so
+    are order status and channel without orders.
+    """
     headers = _attach_client(rollup_lines(stg_transactions, stg_orders), clients)
-    headers = lookup_key(headers, customers, ["client_key", "customer_id"], "customer_key",
-                         flag="unmatched_customer")
-    headers = _attach_date(headers, dates, "_mf_order_date")
-    headers = _attach_payment_type(headers, payment_types)
-    return headers.select(
+    if customers is not None:
+        headers = lookup_key(headers, customers, ["client_key", "customer_id"], "customer_key",
+                             flag="unmatched_customer")
+    if dates is not None:
+        headers = _attach_date(headers, dates, "_mf_order_date")
+    if payment_types is not None:
+        headers = _attach_payment_type(headers, payment_types)
+    absent = {c for part, names in ((stg_orders, ("order_status", "order_channel")),
+                                    (customers, ("customer_key", "unmatched_customer")),
+                                    (dates, ("date_key", "unmatched_date")),
+                                    (payment_types, ("payment_type_key",))) if part is None for c in names}
+    unset = {c: F.lit(None).cast("string") for c in absent if c not in headers.columns}
+    return headers.withColumns(unset).select(
         "transaction_id", "order_id", "client_key", "customer_key", "date_key", "payment_type_key",
         F.coalesce("order_status", F.lit("Unknown")).alias("order_status"),
         F.coalesce("order_channel", F.lit("Unknown")).alias("order_channel"),
         "order_count", "item_count", "total_quantity", "total_line_amount", "payment_amount",
-        "unmatched_customer", "unmatched_date", "source_file", "loaded_at")
+        "unmatched_customer", "unmatched_date", "source_file", "loaded_at").drop(*absent)
 
 
 # --- Documented facts: signed values, kept duplicates, nullable keys, notes. ---
@@ -247,7 +275,7 @@ def payment_per_order(stg_payments: DataFrame) -> DataFrame:
     """One payment per client order: the latest-delivered payment's method, status and amount."""
     latest = first_per_group(stg_payments.filter(F.col("order_id").isNotNull()), ["client_id", "order_id"],
                              [F.col("_loaded_at").desc(), F.col("payment_id").desc()])
-    return latest.select("client_id", "order_id", F.col("status").alias("payment_status"),
+    return latest.select("client_id", order_key_of_orders().alias(ORDER_KEY), F.col("status").alias("payment_status"),
                          F.col("amount").alias("paid_amount"))
 
 
@@ -268,7 +296,7 @@ def fact_lines_flagged(lines: DataFrame, stg_orders: DataFrame, stg_payments: Da
     keyed = _attach_client(keyed, clients)
     orders = _order_context(stg_orders).withColumn("_mf_order_found", F.lit(True))
     keyed = _keyed_lines(keyed).join(orders, ["client_id", ORDER_KEY], "left")
-    keyed = keyed.join(payment_per_order(stg_payments), ["client_id", "order_id"], "left")
+    keyed = keyed.join(payment_per_order(stg_payments), ["client_id", ORDER_KEY], "left")
     cust = customers.filter(F.col("customer_key") != -1).select("client_key", "customer_id", "customer_key")
     prod = products.filter(F.col("product_key") != -1).select("client_key", "sku", "product_key")
     keyed = keyed.join(cust, ["client_key", "customer_id"], "left").join(prod, ["client_key", "sku"], "left")

@@ -84,8 +84,9 @@ def order_key_of_orders() -> Column:
 
 
 def order_key_of_lines() -> Column:
-    return F.struct(F.col("order_id").isNull().alias("missing"),
-                    F.coalesce(F.col("order_id"), F.col("transaction_id")).alias("id"))
+    missing = C.is_blank("order_id")
+    return F.struct(missing.alias("missing"),
+                    F.when(missing, F.col("transaction_id")).otherwise(F.col("order_id")).alias("id"))
 
 
 def stage_orders(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from martforge.plans import marts, staging
 from martforge.sources.sinks import publish_table, publish_view
 from martforge.sources.tables import RawTables
 
+
 def _build_id() -> str:
     """A build folder name that sorts by time and never repeats."""
     now = _dt.datetime.now(_dt.timezone.utc)
@@ -28,11 +29,14 @@ def _build_id() -> str:
 
 
 def latest_build(spark: SparkSession, out_root: str, relation: str) -> DataFrame:
-    """The newest published version of a dimension or fact table under ``out_root``."""
+    """A dimension or fact table of the newest complete build under ``out_root``.
+
+    Builds that stopped early have no entry among the completed ones, so all
+    relations always come from one build.
+    """
     root = out_root.rstrip("/")
-    versions = spark.read.option("basePath", root).parquet(f"{root}/build=*/{relation}")
-    newest = versions.agg(F.max("build")).first()[0]
-    return versions.filter(F.col("build") == newest).drop("build")
+    newest = spark.read.schema("build string").parquet(f"{root}/completed").agg(F.max("build")).first()[0]
+    return spark.read.parquet(f"{root}/build={newest}/{relation}")
 
 
 STAGING_RELATIONS = ("stage_customers", "stage_orders", "stage_products", "stage_payments",
@@ -162,6 +166,27 @@ class Warehouse:
                                       self.dim_customer, self.dim_product, self.dim_date,
                                       self.dim_payment_type)
 
+    def order_lines(self, *keys: str) -> DataFrame:
+        """The line fact with the named keys only: ``customer``, ``product``, ``date``, ``payment_type``.
+
+        Reports name what they read, so no other dimension is built or joined.
+        """
+        if "fact_order_lines" in self.__dict__:
+            return self.fact_order_lines
+        return marts.fact_order_lines(
+            self.stg_transactions_keyed, self.stg_orders_keyed if "date" in keys else None, self.dim_client,
+            self.dim_customer if "customer" in keys else None, self.dim_product if "product" in keys else None,
+            self.dim_date if "date" in keys else None, self.dim_payment_type if "payment_type" in keys else None)
+
+    def headers(self, *keys: str) -> DataFrame:
+        """The transaction fact with the named keys only: ``customer``, ``date``, ``payment_type``."""
+        if "fact_transactions" in self.__dict__:
+            return self.fact_transactions
+        return marts.fact_transactions(
+            self.stg_transactions_keyed, self.stg_orders_keyed if "date" in keys else None, self.dim_client,
+            self.dim_customer if "customer" in keys else None, self.dim_date if "date" in keys else None,
+            self.dim_payment_type if "payment_type" in keys else None)
+
     @functools.cached_property
     def fact_orders(self) -> DataFrame:
         return self.fact_order_lines.select(*marts.FACT_ORDER_COLUMNS)
@@ -209,7 +234,8 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTable
     A rerun on the same input gives the same rows and counts.
     """
     wh = Warehouse(spark, raw, run_time, start_date, end_date)
-    root = f"{out_root.rstrip('/')}/build={_build_id()}"
+    build = _build_id()
+    root = f"{out_root.rstrip('/')}/build={build}"
     published: dict[str, DataFrame] = {}
     for name in STAGING_RELATIONS[:-1]:
         published[name] = publish_view(wh.relation(name), name)
@@ -230,6 +256,9 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTable
         stored[name] = publish_table(wh.relation(name), f"{root}/{name}")
         publish_view(stored[name], name)
     published.update(stored)
+    # Readers see the build from here on.
+    spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("append").parquet(
+        f"{out_root.rstrip('/')}/completed")
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count")
               for name, df in published.items()]
     return functools.reduce(DataFrame.unionByName, counts)

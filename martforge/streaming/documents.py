@@ -67,9 +67,12 @@ def incremental_xml_records(spark: SparkSession, root: str, table_path: str, che
 
 
 def one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Rows of the first attempt (in name order) of every micro-batch."""
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi")
+    """Rows of the last attempt (in time order) of every micro-batch, the one that was committed.
+
+    An earlier attempt may have stopped before all of its rows were written.
+    """
+    last = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(last, ["batch_id", "attempt"], "left_semi")
 
 
 def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

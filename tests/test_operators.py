@@ -28,7 +28,7 @@ def test_surrogate_key_matches_md5_of_joined_text(spark):
     df = spark.createDataFrame([("A", "C-1"), ("A", None)], "c string, k string")
     got = [r[0] for r in df.select(cols.surrogate_key(["c", "k"])).collect()]
     assert got == [hashlib.md5(b"A-C-1").hexdigest(),
-                   hashlib.md5(b"A-_dbt_utils_surrogate_key_null_").hexdigest()]
+                   hashlib.md5(b"A-<null>").hexdigest()]
 
 
 def test_safe_arithmetic(spark):
