@@ -67,7 +67,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, cache: str, limit: int = 2048
     missing = (keyed.groupBy("digest").agg(F.min("row").alias("row"))
                     .join(read_cache(spark, cache, version), "digest", "left_anti"))
     texts = (docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
-                 .join(missing, "row"))
+                 .join(missing, "row").dropDuplicates(["row"]))
     (_encoded(texts, vocabulary).select(F.lit(version).alias("version"), "digest", "n_tokens")
         .write.mode("append").parquet(cache))
     known = stored(read_cache(spark, cache, version), "counts")
