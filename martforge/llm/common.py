@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Distinct words a worker remembers before it starts afresh.
-WORD_MEMO = 400_000
+WORD_MEMO = 200_000
 #: Bytes of text worked on at once within an Arrow batch; a longer text is still taken whole.
 GROUP_BYTES = 8 << 20
 
@@ -24,7 +24,20 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xBF58476D1CE4E5B9)
 
 
-class WordHashes(dict):
+class Memo(dict):
+    """What a worker remembers for one operator; the next operator's memo takes its memory."""
+
+    used: Memo | None = None
+
+    def use(self) -> Memo:
+        if Memo.used is not self:
+            if Memo.used is not None:
+                Memo.used.clear()
+            Memo.used = self
+        return self
+
+
+class WordHashes(Memo):
     """Maps a word to its 64-bit hash and remembers it."""
 
     def __missing__(self, word: bytes) -> int:
@@ -38,7 +51,7 @@ word_hashes = WordHashes()
 
 
 def hash_words(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(word_hashes.use().__getitem__, words), np.uint64, len(words))
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:

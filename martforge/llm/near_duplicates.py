@@ -124,11 +124,11 @@ def prefix(tokens: np.ndarray, counts: np.ndarray, usual: int, percent: int) ->
 
 
 def _prefixes(docs: DataFrame, counts, usual: int, width: int, percent: int) -> DataFrame:
-    """``row`` and the tokens of its prefix."""
+    """``row`` and the upper 48 bits of the tokens of its prefix, enough to find candidates."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.groups(batches):
             found = [prefix(shingles(t, width), counts.value, usual, percent) for t in common.text_bytes(batch["text"])]
-            tokens = pa.array([t[:n].view(np.int64) for t, n, _ in found], pa.list_(pa.int64()))
+            tokens = pa.array([(t[:n] >> np.uint64(16)).view(np.int64) for t, n, _ in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["row"], tokens], names=["row", "tokens"])
 
     return docs.select("row", "text").mapInArrow(run, "row long, tokens array<long>")

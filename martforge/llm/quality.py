@@ -45,7 +45,7 @@ def _shape(token: str) -> str:
     return "Aa" if token[0].isupper() and token[1:].islower() else "a" if token.islower() else "aA"
 
 
-class _Tokens(dict):
+class _Tokens(common.Memo):
     """Token -> 32 bits of its lower-cased hash above 32 bits of its shape's."""
 
     def __missing__(self, token: str) -> int:
@@ -61,7 +61,7 @@ _tokens = _Tokens()
 def feature_indexes(text: str) -> np.ndarray:
     """Weight numbers of all n-grams of a text, with repeats."""
     found = _TOKEN.findall(text)
-    codes = np.fromiter(map(_tokens.__getitem__, found), np.uint64, len(found))
+    codes = np.fromiter(map(_tokens.use().__getitem__, found), np.uint64, len(found))
     words, shapes = codes >> np.uint64(32), codes & np.uint64(0xFFFFFFFF)
     for back in (1, 2):
         shapes[back:][words[back:] == words[:-back]] = _REPEAT

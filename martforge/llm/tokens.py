@@ -17,8 +17,10 @@ from functools import lru_cache
 import tiktoken
 from tokenizers import Tokenizer
 
+from martforge.llm.common import Memo
+
 #: Distinct pieces a worker remembers before it starts afresh.
-PIECE_MEMO = 900_000
+PIECE_MEMO = 500_000
 
 #: Pre-token pattern of byte-level BPE vocabularies.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +35,7 @@ def vocabulary_version(path: str) -> str:
         return hashlib.sha256(file.read()).hexdigest()
 
 
-class _Pieces(dict):
+class _Pieces(Memo):
     """Piece -> what ``encode`` gives for it."""
 
     def __init__(self, encode):
@@ -59,7 +61,7 @@ class TokenCounter:
         return len(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
 
     def count(self, text: bytes) -> int:
-        return sum(map(self.pieces.__getitem__, text.split()))
+        return sum(map(self.pieces.use().__getitem__, text.split()))
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -98,7 +100,7 @@ class ByteBpe:
             return b"".join(i.to_bytes(4, "little") for i in self.encoding.encode_ordinary(text))
         first, *rest = text.replace("\n", " \n").split(" ")
         start = b"".join(i.to_bytes(4, "little") for i in self.encoding.encode_ordinary(first))
-        return start + b"".join(map(self.pieces.__getitem__, rest))
+        return start + b"".join(map(self.pieces.use().__getitem__, rest))
 
 
 @lru_cache(maxsize=2)
