@@ -7,7 +7,6 @@ A window whose hash is in the set is compared word by word before it counts.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
