@@ -112,6 +112,7 @@ def xml_items(records: DataFrame) -> DataFrame:
                         "sku": i["SKU"],
                         "description": i["Description"],
                         "quantity": F.abs(parse_whole_number(i["Quantity"])),
+                        "signed_quantity": parse_whole_number(i["Quantity"]),
                         "unit_price": parse_decimal(i["UnitPrice"]["_VALUE"], 12, 2),
                     })
                     .drop("_ipos", "item"))
@@ -148,11 +149,13 @@ def json_items(records: DataFrame) -> DataFrame:
     """One row per element of each record's ``items``; empty or missing arrays give none."""
     exploded = records.select("*", F.posexplode("rec.items").alias("_ipos", "item"))
     i = F.col("item")
+    signed_quantity = parse_json_decimal(i["qty"], 38, 0).try_cast("bigint")
     return (exploded.withColumns({
                 "item_pos": (F.col("_ipos") + 1).cast("int"),
                 "sku": i["sku"],
                 "description": i["description"],
-                "quantity": F.abs(parse_json_decimal(i["qty"], 38, 0).try_cast("bigint")),
+                "quantity": F.abs(signed_quantity),
+                "signed_quantity": signed_quantity,
                 "unit_price": parse_json_decimal(i["price"]["amount"], 12, 2),
             })
             .drop("_ipos", "item"))

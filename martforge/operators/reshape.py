@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +19,30 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def union_relations(frames: Sequence[DataFrame], names: Sequence[str] | None = None,
                     include: Iterable[str] | None = None, exclude: Iterable[str] | None = None,
-                    source_column_name: str | None = "_source_relation") -> DataFrame:
+                    source_column_name: str | None = "_source_relation",
+                    column_override: Mapping[str, str] | None = None,
+                    where: str | Column | None = None) -> DataFrame:
     """Union over the superset of columns.
 
     Columns appear in first-seen order and are matched case-insensitively;
     a column an input lacks is NULL there.  When inputs disagree on a
-    column's type the first type seen wins and other values are cast to it.
+    column's type the first type seen wins and other values are cast to it;
+    ``column_override`` sets the type of the columns it names instead.
+    ``where`` filters each input before the union.
     ``source_column_name`` names a column holding each row's relation name.
     """
     if include is not None and exclude is not None:
         raise ValueError("give include or exclude, not both")
     inc = {c.lower() for c in include} if include is not None else None
     exc = {c.lower() for c in (exclude or ())}
+    types = {c.lower(): t for c, t in (column_override or {}).items()}
     columns: dict[str, tuple[str, object]] = {}
     for df in frames:
         for f in df.schema.fields:
             k = f.name.lower()
             if k in exc or (inc is not None and k not in inc):
                 continue
-            columns.setdefault(k, (f.name, f.dataType))
+            columns.setdefault(k, (f.name, types.get(k, f.dataType)))
     names = list(names) if names is not None else [f"relation_{i}" for i in range(len(frames))]
     parts = []
     for df, rel in zip(frames, names):
@@ -46,7 +51,7 @@ def union_relations(frames: Sequence[DataFrame], names: Sequence[str] | None = N
                 for k, (name, t) in columns.items()]
         if source_column_name:
             cols.append(F.lit(rel).alias(source_column_name))
-        parts.append(df.select(cols))
+        parts.append((df if where is None else df.filter(where)).select(cols))
     return union_all(parts)
 
 
@@ -86,19 +91,22 @@ def union_by_pattern(spark: SparkSession, table_pattern: str, exclude: str | Non
     return union_relations([spark.table(q) for q in qualified], names)
 
 
-def pivot_sum(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence[str],
-              measure: str | Column, then_value: str | Column | None = None,
-              else_value: object = 0, cmp: str = "=", prefix: str = "", suffix: str = "") -> DataFrame:
-    """One ``sum(case when column <cmp> value then measure else else_value end)`` per value.
+def pivot(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence[str],
+          measure: str | Column, then_value: str | Column | None = None,
+          else_value: object = 0, cmp: str = "=", prefix: str = "", suffix: str = "",
+          aggregate: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """One ``aggregate(case when column <cmp> value then measure else else_value end)`` per value.
 
     Unlike ``GroupedData.pivot`` an absent pair gives ``else_value`` (0), not NULL.
+    ``aggregate`` is any aggregate function of one column, such as ``F.max`` or
+    ``F.count_distinct``; counts need ``else_value=None``, as they also count zeros.
     """
     m = F.col(measure) if isinstance(measure, str) else measure
     then = m if then_value is None else (F.col(then_value) if isinstance(then_value, str) else then_value)
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<": lambda a, b: a < b,
            ">": lambda a, b: a > b, "<=": lambda a, b: a <= b, ">=": lambda a, b: a >= b}
     test = ops[cmp]
-    aggs = [F.sum(F.when(test(F.col(column), F.lit(v)), then).otherwise(F.lit(else_value)))
+    aggs = [aggregate(F.when(test(F.col(column), F.lit(v)), then).otherwise(F.lit(else_value)))
             .alias(f"{prefix}{v}{suffix}") for v in values]
     return df.groupBy(*group_by).agg(*aggs)
 
@@ -118,10 +126,11 @@ def unpivot(df: DataFrame, exclude: Sequence[str], remove: Sequence[str] = (),
 
 def column_values(df: DataFrame | None, column: str, max_records: int | None = None,
                   where: str | Column | None = None, default: Sequence[object] | None = None,
-                  spark: SparkSession | None = None) -> DataFrame:
+                  spark: SparkSession | None = None,
+                  order_by: Sequence[Column] | None = None) -> DataFrame:
     """Distinct values of a column, most frequent first, with ``n_records`` and ``rank_no``.
 
-    NULL counts as one value.  Ties break on the value, NULL last.  When the
+    ``order_by`` ranks them otherwise, by the column or ``n_records``.  NULL counts as one value.  Ties break on the value, NULL last.  When the
     model is missing (``None``) or empty and ``default`` is given, the
     default values are returned in their order with ``n_records`` NULL.
     """
@@ -134,7 +143,7 @@ def column_values(df: DataFrame | None, column: str, max_records: int | None = N
     if where is not None:
         df = df.filter(where)
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
-    order = [F.col("n_records").desc(), F.col(column).asc_nulls_last()]
+    order = [*(order_by or [F.col("n_records").desc()]), F.col(column).asc_nulls_last()]
     ranked = number_rows(counts, order, "rank_no", limit=max_records)
     return ranked.select("rank_no", column, "n_records")
 

@@ -16,7 +16,7 @@ from martforge.functions import cleanse as C
 from martforge.functions.columns import width_bucket
 from martforge.operators.dedup import CSV_FILE_ORDER, first_per_group, number_occurrences
 from martforge.operators.keys import number_rows
-from martforge.operators.reshape import pivot_sum, union_all
+from martforge.operators.reshape import pivot, union_all
 from martforge.sources.tables import FEEDS
 
 REPORTED_METHODS = ("BankTransfer", "CreditCard", "PayPal")
@@ -377,7 +377,7 @@ def pivot_revenue_by_method(fact_orders: DataFrame, dim_payment_type: DataFrame,
     lines = fact_orders.join(F.broadcast(dim_payment_type.select("payment_type_key", "payment_method")
                                          .withColumnRenamed("payment_method", "_mf_method")),
                              "payment_type_key")
-    pivoted = pivot_sum(lines, ["client_key"], "_mf_method", methods, "line_total")
+    pivoted = pivot(lines, ["client_key"], "_mf_method", methods, "line_total")
     return pivoted.select("client_key", *[F.col(m).cast("decimal(38,2)").alias(m) for m in methods])
 
 

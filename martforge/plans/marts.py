@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import cleanse as C
 from martforge.operators.dedup import first_per_group, flag_duplicates
 from martforge.operators.generate import calendar_days
 from martforge.operators.keys import add_unknown_member, assign_dense_key, lookup_key
-from martforge.plans.staging import ORDER_KEY, order_key_of_lines, order_key_of_orders
+from martforge.plans.staging import LINE_KEY, LINE_ORDER, ORDER_KEY, order_key_of_lines, order_key_of_orders
 from martforge.session import run_timestamp
 
 # The static client list: id, display name, whether it delivers.
@@ -266,52 +266,59 @@ def fact_transactions(stg_transactions: DataFrame, stg_orders: DataFrame | None,
 
 # --- Documented facts: signed values, kept duplicates, nullable keys, notes. ---
 
-LINE_FLAGS = ("is_duplicate", "is_orphan_order", "has_unknown_customer", "has_unknown_product",
-              "has_negative_amount", "has_missing_payment")
-ORDER_FLAGS = ("is_orphan_order", "has_negative_total", "has_payment_mismatch", "has_unknown_customer")
-
-
 def payment_per_order(stg_payments: DataFrame) -> DataFrame:
-    """One payment per client order: the latest-delivered payment's method, status and amount."""
+    """One payment per client order: the latest-delivered payment's status and amount."""
     latest = first_per_group(stg_payments.filter(F.col("order_id").isNotNull()), ["client_id", "order_id"],
                              [F.col("_loaded_at").desc(), F.col("payment_id").desc()])
     return latest.select("client_id", order_key_of_orders().alias(ORDER_KEY), F.col("status").alias("payment_status"),
                          F.col("amount").alias("paid_amount"))
 
 
+def _negative_unless_refunded(*amounts: str) -> Column:
+    """True when an amount is below zero and the payment isn't a refund."""
+    negative = F.least(*[F.coalesce(F.col(a), F.lit(0)) for a in amounts], F.lit(0)) < 0
+    return negative & ~F.coalesce(F.upper("payment_status") == "REFUNDED", F.lit(False))
+
+
 def fact_lines_flagged(lines: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame,
                        clients: DataFrame, customers: DataFrame, products: DataFrame,
                        dates: DataFrame, payment_types: DataFrame) -> DataFrame:
     """The documented line fact over every delivered line, duplicates and signs kept.
 
-    Keys are NULL (not -1) when unmatched.  Flags: a later copy of the same
-    line (``is_duplicate``), an order missing from staging, unknown customer
-    or product, a negative price or payment unless the payment is REFUNDED,
-    and a missing payment method.  ``anomaly_notes`` lists the flags that fired.
+    Keys are NULL (not -1) when unmatched, also for a payment method that is
+    not reported on.  The payment amount is that of the order's latest payment,
+    or the document's where no payment was delivered.  Flags:
+
+    - ``is_duplicate``: a later copy of a line; the first copy is not flagged
+    - ``has_negative_qty``: the delivered quantity is below zero
+    - ``has_negative_amt``: price or payment is below zero and the payment is not REFUNDED
+    - ``has_missing_date``: there is no staged order to give a valid date
+    - ``has_invalid_ref``: customer or SKU is not in its dimension
+    - ``has_missing_sku``: the SKU is NULL or blank
+
+    ``anomaly_notes`` lists the flags that are true.
     """
     keyed = lines.filter(F.col("transaction_id").isNotNull() & (F.trim("transaction_id") != ""))
-    keyed = flag_duplicates(keyed, ["client_id", "transaction_id", "customer_id", "order_id", "sku",
-                                    "quantity", "unit_price"],
-                            ["_loaded_at", "_source_file", "record_pos", "item_pos"])
+    keyed = keyed.withColumn("quantity", F.col("signed_quantity")).drop("signed_quantity")
+    keyed = flag_duplicates(keyed, LINE_KEY, LINE_ORDER)
     keyed = _attach_client(keyed, clients)
-    orders = _order_context(stg_orders).withColumn("_mf_order_found", F.lit(True))
-    keyed = _keyed_lines(keyed).join(orders, ["client_id", ORDER_KEY], "left")
+    keyed = _keyed_lines(keyed).join(_order_context(stg_orders), ["client_id", ORDER_KEY], "left")
     keyed = keyed.join(payment_per_order(stg_payments), ["client_id", ORDER_KEY], "left")
     cust = customers.filter(F.col("customer_key") != -1).select("client_key", "customer_id", "customer_key")
     prod = products.filter(F.col("product_key") != -1).select("client_key", "sku", "product_key")
     keyed = keyed.join(cust, ["client_key", "customer_id"], "left").join(prod, ["client_key", "sku"], "left")
-    keyed = _attach_date(keyed, dates, "_mf_order_date").withColumn(
-        "date_key", F.when(F.col("date_key") != -1, F.col("date_key")))
-    keyed = _attach_payment_type(keyed, payment_types)
-    refunded = F.coalesce(F.upper("payment_status") == "REFUNDED", F.lit(False))
+    keyed = _attach_payment_type(_attach_date(keyed, dates, "_mf_order_date"), payment_types).withColumns({
+        "date_key": F.nullif("date_key", F.lit(-1)),
+        "payment_type_key": F.nullif("payment_type_key", F.lit(UNKNOWN_PAYMENT_TYPE_KEY).cast("bigint")),
+        "payment_amount": F.coalesce("paid_amount", "payment_amount"),
+    })
     flags = {
         "is_duplicate": F.col("is_duplicate"),
-        "is_orphan_order": F.col("_mf_order_found").isNull(),
-        "has_unknown_customer": F.col("customer_key").isNull(),
-        "has_unknown_product": F.col("product_key").isNull(),
-        "has_negative_amount": ((F.coalesce(F.col("unit_price") < 0, F.lit(False))
-                                 | F.coalesce(F.col("payment_amount") < 0, F.lit(False))) & ~refunded),
-        "has_missing_payment": C.is_blank("payment_method"),
+        "has_negative_qty": F.coalesce(F.col("quantity") < 0, F.lit(False)),
+        "has_negative_amt": _negative_unless_refunded("unit_price", "payment_amount"),
+        "has_missing_date": C.parse_iso_date("_mf_order_date").isNull(),
+        "has_invalid_ref": F.col("customer_key").isNull() | F.col("product_key").isNull(),
+        "has_missing_sku": C.is_blank("sku"),
     }
     return keyed.select(
         "transaction_id", "order_id", "client_key", "customer_key", "product_key", "date_key",
@@ -324,28 +331,29 @@ def fact_lines_flagged(lines: DataFrame, stg_orders: DataFrame, stg_payments: Da
 
 
 def fact_order_summary(flagged_lines: DataFrame) -> DataFrame:
-    """The documented order-grain fact over non-duplicate flagged lines, per client order."""
-    lines = flagged_lines.filter(~F.col("is_duplicate") & F.col("order_id").isNotNull())
+    """The documented order-grain fact over non-duplicate flagged lines, per client order.
+
+    Flags:
+
+    - ``is_duplicate``: more than one transaction bills the order
+    - ``has_negative_amt``: the order's total is below zero and its payment is not REFUNDED
+    - ``has_missing_date``: there is no staged order to give a valid date
+    - ``has_invalid_ref``: the customer is not in the customer dimension
+    """
+    lines = flagged_lines.filter(~F.col("is_duplicate") & ~C.is_blank("order_id"))
     per_order = lines.groupBy("client_key", "order_id").agg(
         F.sum("line_amount").alias("order_total"),
         F.count(F.lit(1)).alias("item_count"),
         F.count_distinct("transaction_id").alias("transaction_count"),
-        F.max("payment_amount").alias("payment_amount"),
-        F.max("order_status").alias("order_status"),
-        F.max("payment_status").alias("payment_status"),
-        F.max("order_channel").alias("order_channel"),
-        F.max("customer_key").alias("customer_key"),
-        F.max("date_key").alias("date_key"),
-        F.max(F.col("is_orphan_order").cast("int")).cast("boolean").alias("is_orphan_order"),
-        F.max(F.col("has_unknown_customer").cast("int")).cast("boolean").alias("has_unknown_customer"))
-    refunded = F.coalesce(F.upper("payment_status") == "REFUNDED", F.lit(False))
+        *[F.max(c).alias(c) for c in ("payment_amount", "order_status", "payment_status", "order_channel",
+                                      "customer_key", "date_key", "payment_type_key", "has_missing_date")])
     flags = {
-        "is_orphan_order": F.col("is_orphan_order"),
-        "has_negative_total": (F.col("order_total") < 0) & ~refunded,
-        "has_payment_mismatch": F.coalesce(F.abs("payment_amount") != F.abs("order_total"), F.lit(False)),
-        "has_unknown_customer": F.col("has_unknown_customer"),
+        "is_duplicate": F.col("transaction_count") > 1,
+        "has_negative_amt": _negative_unless_refunded("order_total"),
+        "has_missing_date": F.col("has_missing_date"),
+        "has_invalid_ref": F.col("customer_key").isNull(),
     }
     return per_order.select(
-        "client_key", "order_id", "customer_key", "date_key", "order_total", "item_count",
+        "client_key", "order_id", "customer_key", "date_key", "payment_type_key", "order_total", "item_count",
         "transaction_count", "payment_amount", "order_status", "payment_status", "order_channel",
         *[flag.alias(name) for name, flag in flags.items()], C.anomaly_notes(flags).alias("anomaly_notes"))

@@ -158,8 +158,11 @@ def parse_json_transactions(c_transaction_docs: DataFrame) -> DataFrame:
 
 def transaction_lines(a_transaction_docs: DataFrame, c_transaction_docs: DataFrame,
                       xml_pattern: str = XML_PATH_PATTERN) -> DataFrame:
-    """Parsed lines of both clients with ``client_id`` and document ``_loaded_at``, before dedup."""
-    cols = [*PARSED_LINE_COLUMNS, "_loaded_at"]
+    """Parsed lines of both clients with ``client_id`` and document ``_loaded_at``, before dedup.
+
+    ``quantity`` is absolute; ``signed_quantity`` is as delivered.
+    """
+    cols = [*PARSED_LINE_COLUMNS, "signed_quantity", "_loaded_at"]
     a = parse_xml_transactions(a_transaction_docs, xml_pattern).select(*cols, F.lit("A").alias("client_id"))
     c = parse_json_transactions(c_transaction_docs).select(*cols, F.lit("C").alias("client_id"))
     return union_all([a, c])

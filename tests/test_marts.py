@@ -89,8 +89,8 @@ def test_jobs_run_on_odd_rows(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd sample next to the scale folders")
-    df = getattr(jobs, name)(spark, odd)
-    assert df.count() >= 0
+    found = getattr(jobs, name)(spark, odd)
+    assert len(found.collect()) == found.count()
 
 
 def test_latest_build_reads_the_newest_version(spark, small_dir, scratch):

@@ -99,7 +99,7 @@ def test_union_by_pattern(spark):
 def test_pivot_gives_zero_for_absent_pairs(spark):
     df = spark.createDataFrame([(1, "A", Decimal("2.00")), (1, "B", Decimal("1.00")), (2, "A", Decimal("5.00"))],
                                "k int, m string, v decimal(38,2)")
-    got = {r.k: (r.A, r.B, r.C) for r in reshape.pivot_sum(df, ["k"], "m", ["A", "B", "C"], "v").collect()}
+    got = {r.k: (r.A, r.B, r.C) for r in reshape.pivot(df, ["k"], "m", ["A", "B", "C"], "v").collect()}
     assert got == {1: (Decimal("2.00"), Decimal("1.00"), 0), 2: (Decimal("5.00"), 0, 0)}
 
 
@@ -148,3 +148,24 @@ def test_invalid_arguments_are_rejected(spark):
         generate.date_spine(spark, "fortnight", "2025-10-01", "2025-10-11")
     with pytest.raises(ValueError):
         scan_csv(spark, "/nonexistent", ["a"], None, on_malformed="skip")
+
+
+def test_union_relations_filters_inputs_and_overrides_types(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, v string")
+    b = spark.createDataFrame([(2, "z"), (3, "w")], "id int, v string")
+    out = reshape.union_relations([a, b], ["a", "b"], column_override={"ID": "string"}, where="id >= 2")
+    assert out.schema["id"].dataType.simpleString() == "string"
+    assert sorted(tuple(r) for r in out.collect()) == [("2", "y", "a"), ("2", "z", "b"), ("3", "w", "b")]
+
+
+def test_pivot_with_other_aggregates(spark):
+    df = spark.createDataFrame([("g", "a", 5), ("g", "a", 5), ("g", "a", 7), ("g", "b", -1)], "k string, c string, m int")
+    assert tuple(reshape.pivot(df, ["k"], "c", ["a", "b"], "m", aggregate=F.max).first()) == ("g", 7, 0)
+    counted = reshape.pivot(df, ["k"], "c", ["a", "b", "z"], "m", else_value=None, aggregate=F.count_distinct)
+    assert tuple(counted.first()) == ("g", 2, 1, 0)
+
+
+def test_column_values_in_a_given_order(spark):
+    df = spark.createDataFrame([("b",), ("b",), ("c",), ("a",)], "m string")
+    ranked = reshape.column_values(df, "m", order_by=[F.col("n_records").asc(), F.col("m").desc()])
+    assert [r.m for r in ranked.orderBy("rank_no").collect()] == ["c", "a", "b"]
