@@ -10,6 +10,7 @@ keyword arguments with the documented defaults.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,13 @@ from martforge.sources.tables import RawTables
 CANONICAL_TIERS = (*C.CANONICAL_TIERS, "UNKNOWN")
 
 
-def warehouse(spark: SparkSession, raw_root: str, **kwargs) -> Warehouse:
-    """A lazily built warehouse over the raw tables under ``raw_root``."""
-    return Warehouse.from_root(spark, raw_root, **kwargs)
+def warehouse(spark: SparkSession, raw_root: str | Warehouse, **kwargs) -> Warehouse:
+    """A lazily built warehouse over the raw tables under ``raw_root``; one that is built already is used as it is."""
+    return raw_root if isinstance(raw_root, Warehouse) else Warehouse.from_root(spark, raw_root, **kwargs)
 
 
-def _raw(spark: SparkSession, raw_root: str) -> RawTables:
-    return RawTables(spark, raw_root)
+def _raw(spark: SparkSession, raw_root: str | Warehouse) -> RawTables:
+    return raw_root.raw if isinstance(raw_root, Warehouse) else RawTables(spark, raw_root)
 
 
 def _table(df: DataFrame, name: str) -> DataFrame:
@@ -120,6 +121,19 @@ def build_fact_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
     return _table(warehouse(spark, raw_root).fact_transactions, "build_fact_transactions")
 
 
+def build_fact_payments(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Payment-grain fact: one row per staged payment, orphans included, with its order's customer and date."""
+    wh = warehouse(spark, raw_root)
+    return _table(marts.fact_payments(wh.stg_payments, wh.stg_orders, wh.dim_client, wh.dim_customer, wh.dim_date,
+                                      wh.dim_payment_type), "build_fact_payments")
+
+
+def build_daily_customer_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Daily snapshot fact: spend, orders and items per client, customer and day with purchases."""
+    return _table(A.daily_customer_summary(warehouse(spark, raw_root).headers("customer", "date")),
+                  "build_daily_customer_summary")
+
+
 def build_fact_lines_flagged(spark: SparkSession, raw_root: str) -> DataFrame:
     """Line fact that keeps duplicates and signs, with nullable keys, payment status, six flags and notes."""
     return warehouse(spark, raw_root).fact_lines_flagged
@@ -238,6 +252,23 @@ def customer_lifetime_summary(spark: SparkSession, raw_root: str) -> DataFrame:
                                        wh.order_lines("customer"), wh.dim_date)
 
 
+def customer_cohort_retention(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per client and weekly cohort of new customers, how many bought again in each later week."""
+    wh = warehouse(spark, raw_root)
+    return A.cohort_retention(wh.headers("customer", "date"), wh.dim_date)
+
+
+def buyers_by_loyalty_tier(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Different customers who bought per client and month, one column per loyalty tier."""
+    wh = warehouse(spark, raw_root)
+    return A.buyers_by_tier(wh.headers("customer", "date"), wh.dim_customer, wh.dim_date)
+
+
+def products_bought_together(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every pair of products that share a transaction, with basket counts and lift, per client."""
+    return A.products_bought_together(stored(A.shopping_baskets(warehouse(spark, raw_root).stg_transactions), "baskets"))
+
+
 def late_arrival_profile(spark: SparkSession, raw_root: str) -> DataFrame:
     """How many days after the order date staged orders were loaded, per client."""
     return A.late_arrival_profile(warehouse(spark, raw_root).stg_orders)
@@ -603,3 +634,40 @@ def check_sequential_days(spark: SparkSession, raw_root: str) -> DataFrame:
 def check_unique_combination(spark: SparkSession, raw_root: str) -> DataFrame:
     """Raw payment rows whose payment and order ID pair is delivered more than once."""
     return Q.unique_combination_of_columns(_raw(spark, raw_root).c_payments, ["payment_id", "order_id"])
+
+
+# Every check of the warehouse, with the column to add up where rows are not what counts.
+ALL_CHECKS = {
+    check_accepted_range: None, check_accepted_values: None, check_at_least_one: None,
+    check_cardinality_equality: None, check_equal_rowcount: "difference", check_equality: None,
+    check_expression_is_true: None, check_fewer_rows_than: "excess", check_line_price_matches_catalogue: None,
+    check_mutually_exclusive_ranges: None, check_not_accepted_values: None, check_not_constant: None,
+    check_not_empty_string: None, check_not_null: None, check_not_null_proportion: None, check_recency: None,
+    check_relationships: None, check_relationships_where: None, check_sequential_days: None, check_unique: None,
+    check_unique_combination: None,
+}
+
+
+def run_all_checks(spark: SparkSession, raw_root: str, out_path: str | None = None,
+                   stop_on_failure: bool = False) -> DataFrame:
+    """Run every check, store each one's failure count as a table and return it: the gate before a release.
+
+    A failing check doesn't keep the others from running; with
+    ``stop_on_failure`` the job ends with an error once all results are stored.
+    """
+    wh = warehouse(spark, raw_root)
+    wh.materialize_marts()
+    suite = []
+    for check, column in ALL_CHECKS.items():
+        if check is check_equality:
+            suite.append(Q.Check(check.__name__, lambda: Q.equality_failures(check_equality(spark, wh)), "failures"))
+        else:
+            suite.append(Q.Check(check.__name__, functools.partial(check, spark, wh), column))
+    out_path = out_path or scratch_folder(spark, "all-checks")
+    Q.check_suite(suite).withColumnRenamed("test_name", "check_name").write.mode("errorifexists").parquet(out_path)
+    results = spark.read.parquet(out_path)
+    if stop_on_failure:
+        failed = [r.check_name for r in results.filter(F.col("status") == "fail").orderBy("check_name").collect()]
+        if failed:
+            raise RuntimeError(f"Failed checks: {', '.join(failed)}; see {out_path}")
+    return results

@@ -405,6 +405,78 @@ def raw_feed_profile(raw: dict[str, DataFrame], approximate: bool = False, rsd:
     return union_all(parts)
 
 
+def daily_customer_summary(fact_transactions: DataFrame) -> DataFrame:
+    """Spend, orders and items per client, customer and day, Unknown members included."""
+    return fact_transactions.groupBy("client_key", "customer_key", "date_key").agg(
+        F.sum("total_line_amount").cast("decimal(38,2)").alias("total_spend"),
+        F.count_distinct("order_id").alias("order_count"), F.sum("item_count").alias("item_count"))
+
+
+def _known_purchases(fact_transactions: DataFrame) -> DataFrame:
+    """Header rows of known customers on known days."""
+    return fact_transactions.filter(~F.col("unmatched_customer") & ~F.col("unmatched_date"))
+
+
+def cohort_retention(fact_transactions: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """How many customers of each weekly cohort bought again so many weeks later, per client.
+
+    A customer's cohort is the week (from Monday) of the first purchase.  The
+    weeks a customer bought in are at most those of the calendar, so they fit
+    in one row.
+    """
+    weeks = F.collect_set(F.trunc("full_date", "week"))
+    customers = (_known_purchases(fact_transactions).join(_dates(dim_date), "date_key")
+                 .groupBy("client_key", "customer_key").agg(weeks.alias("weeks"))
+                 .select("client_key", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")))
+    since = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = (customers.groupBy("client_key", "cohort_week", since.alias("weeks_since"))
+                       .agg(F.count(F.lit(1)).alias("active_customers")))
+    # Every customer of a cohort bought in its first week.
+    first = F.when(F.col("weeks_since") == 0, F.col("active_customers"))
+    size = F.max(first).over(Window.partitionBy("client_key", "cohort_week"))
+    return active.withColumn("cohort_size", size).select(
+        "client_key", "cohort_week", "weeks_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+def buyers_by_tier(fact_transactions: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Distinct buying customers per client and month, one column per loyalty tier."""
+    buyers = (_known_purchases(fact_transactions).join(_dates(dim_date), "date_key")
+              .select("client_key", "year", "month", "customer_key").distinct()
+              .join(dim_customer.select("customer_key", "loyalty_tier"), "customer_key"))
+    return buyers.groupBy("client_key", "year", "month").agg(
+        *[F.count_if(F.col("loyalty_tier") == tier).alias(tier.lower()) for tier in (*C.CANONICAL_TIERS, "UNKNOWN")])
+
+
+def shopping_baskets(stg_transactions: DataFrame) -> DataFrame:
+    """``client_id, skus, n``: each distinct set of products bought in one transaction, and how often."""
+    return (stg_transactions.filter(~C.is_blank("sku")).groupBy("client_id", "transaction_id")
+                            .agg(F.sort_array(F.collect_set("sku")).alias("skus"))
+                            .groupBy("client_id", "skus").agg(F.count(F.lit(1)).alias("n")))
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share a basket, with counts and lift; reads ``shopping_baskets`` three times.
+
+    Lift compares how often both sell together with what independent sales
+    would give.  Equal baskets are expanded once, whatever their number.
+    """
+    per_client = baskets.groupBy("client_id").agg(F.sum("n").alias("baskets"))
+    single = (baskets.select("client_id", F.explode("skus").alias("sku"), "n")
+                     .groupBy("client_id", "sku").agg(F.sum("n").alias("held")))
+    pairs = (baskets.select("client_id", "n", "skus", F.posexplode("skus").alias("at", "sku_a"))
+                    .select("client_id", "n", "sku_a",
+                            F.explode(F.slice("skus", F.col("at") + 2, F.size("skus"))).alias("sku_b"))
+                    .groupBy("client_id", "sku_a", "sku_b").agg(F.sum("n").alias("baskets_both")))
+    for side in ("a", "b"):
+        held = single.select("client_id", F.col("sku").alias(f"sku_{side}"), F.col("held").alias(f"baskets_{side}"))
+        pairs = pairs.join(held, ["client_id", f"sku_{side}"])
+    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return pairs.join(per_client, "client_id").select(
+        "client_id", "sku_a", "sku_b", "baskets_both", "baskets_a", "baskets_b",
+        (F.col("baskets_both").cast("double") * F.col("baskets") / expected).alias("lift"))
+
+
 def approx_distinct_customers(stg_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ordering customers per client and month (HyperLogLog), exact order counts."""
     d = C.parse_iso_date("order_date")

@@ -142,6 +142,12 @@ def equality(model: DataFrame, compare: DataFrame, compare_columns: Sequence[str
              .unionByName(b.subtract(a).select(F.lit("b_minus_a").alias("side"), *compare_columns)))
 
 
+def equality_failures(differences: DataFrame) -> DataFrame:
+    """One ``failures`` count for the rows of :func:`equality`: all of them plus the imbalance between the sides."""
+    first, second = (F.count_if(F.col("side") == side) for side in ("a_minus_b", "b_minus_a"))
+    return differences.agg((F.count(F.lit(1)) + F.abs(first - second)).alias("failures"))
+
+
 def expression_is_true(model: DataFrame, expression: str | Column) -> DataFrame:
     """Rows where the expression is false; NULL passes."""
     e = F.expr(expression) if isinstance(expression, str) else expression

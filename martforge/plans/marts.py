@@ -264,6 +264,28 @@ def fact_transactions(stg_transactions: DataFrame, stg_orders: DataFrame | None,
         "unmatched_customer", "unmatched_date", "source_file", "loaded_at").drop(*absent)
 
 
+def fact_payments(stg_payments: DataFrame, stg_orders: DataFrame, clients: DataFrame, customers: DataFrame,
+                  dates: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Payment-grain fact: one row per staged payment, with the customer and date of its order.
+
+    Amounts keep their sign.  Payments without a staged order stay, with the
+    fallback keys and ``unmatched_order`` set.
+    """
+    # Payments without an order ID spread over the join by their own ID.
+    missing = F.col("order_id").isNull()
+    key = F.struct(missing.alias("missing"), F.coalesce("order_id", "payment_id").alias("id"))
+    orders = stg_orders.filter(F.col("order_id").isNotNull()).select(
+        "client_id", F.struct(F.lit(False).alias("missing"), F.col("order_id").alias("id")).alias("_mf_order"),
+        "customer_id", F.col("order_date").alias("_mf_order_date"), F.lit(True).alias("_mf_found"))
+    paid = _attach_client(stg_payments.withColumn("_mf_order", key), clients)
+    paid = paid.join(orders, ["client_id", "_mf_order"], "left")
+    paid = lookup_key(paid, customers, ["client_key", "customer_id"], "customer_key")
+    paid = _attach_payment_type(_attach_date(paid, dates, "_mf_order_date"), payment_types)
+    return paid.select("payment_id", "order_id", "client_key", "customer_key", "date_key", "payment_type_key",
+                       "amount", "currency", "status", "has_negative_amt",
+                       F.col("_mf_found").isNull().alias("unmatched_order"))
+
+
 # --- Documented facts: signed values, kept duplicates, nullable keys, notes. ---
 
 def payment_per_order(stg_payments: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from martforge import jobs
 from martforge.plans import checks as Q
 
 
@@ -141,3 +142,17 @@ def test_check_suite_reports_each_check(spark, people):
     got = {r.test_name: (r.failures, r.status) for r in suite.collect()}
     assert got == {"unique:people.id": (1, "fail"), "not_null:people.name": (0, "pass"),
                    "rowcount": (4, "fail"), "warned": (2, "warn")}
+
+
+def test_all_checks_report_what_each_finds(spark, small_dir):
+    found = {r.check_name: (r.failures, r.status) for r in jobs.run_all_checks(spark, small_dir).collect()}
+    assert set(found) == {check.__name__ for check in jobs.ALL_CHECKS}
+    assert found["check_unique_combination"][0] == jobs.check_unique_combination(spark, small_dir).count()
+    assert found["check_not_null"][0] == jobs.check_not_null(spark, small_dir).count()
+    sides = [r.side for r in jobs.check_equality(spark, small_dir).collect()]
+    assert found["check_equality"][0] == len(sides) + abs(2 * sides.count("a_minus_b") - len(sides))
+    differences = jobs.check_equal_rowcount(spark, small_dir).collect()
+    assert found["check_equal_rowcount"][0] == sum(r.difference for r in differences)
+    assert all(status == ("fail" if failures else "pass") for failures, status in found.values())
+    with pytest.raises(RuntimeError, match="check_unique_combination"):
+        jobs.run_all_checks(spark, small_dir, stop_on_failure=True)

@@ -119,7 +119,7 @@ def duck(spark, medium_dir):
     for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(medium_dir, name + '.parquet')}')")
     statements = reference_statements()
-    for name in ("stage_customers", "stage_orders", "stage_products"):
+    for name in ("stage_customers", "stage_orders", "stage_products", "stage_payments"):
         con.execute(f"CREATE TABLE {name} AS {statements[name]}")
     xml = jobs.parse_xml_transactions(spark, medium_dir).drop("description").toPandas()
     js = jobs.parse_json_transactions(spark, medium_dir).toPandas()
@@ -265,6 +265,49 @@ REPORTS = {
                t.first_order_date, t.last_order_date, CAST(coalesce(r.revenue, 0) AS DECIMAL(38, 2)) AS revenue
         FROM dim_customer c LEFT JOIN t USING (customer_key) LEFT JOIN r USING (customer_key)
         WHERE c.customer_key <> -1""",
+    "build_daily_customer_summary": """
+        SELECT client_key, customer_key, date_key, CAST(sum(total_line_amount) AS DECIMAL(38, 2)) AS total_spend,
+               count(DISTINCT order_id) AS order_count, CAST(sum(item_count) AS BIGINT) AS item_count
+        FROM fact_transactions GROUP BY ALL""",
+    "build_fact_payments": """
+        SELECT p.payment_id, p.order_id, CAST(3 AS BIGINT) AS client_key, coalesce(c.customer_key, -1) AS customer_key,
+               CASE WHEN try_cast(o.order_date AS DATE) BETWEEN DATE '2025-11-01' AND DATE '2025-12-31'
+                    THEN CAST(replace(o.order_date, '-', '') AS INTEGER) ELSE -1 END AS date_key,
+               CAST(CASE p.payment_method WHEN 'BankTransfer' THEN 1 WHEN 'CreditCard' THEN 2 WHEN 'PayPal' THEN 3
+                    ELSE 4 END AS BIGINT) AS payment_type_key,
+               p.amount, p.currency, p.status, p.has_negative_amt, o.order_id IS NULL AS unmatched_order
+        FROM stage_payments p
+        LEFT JOIN stage_orders o ON o.client_id = 'C' AND o.order_id = p.order_id
+        LEFT JOIN dim_customer c ON c.client_key = 3 AND c.customer_id = o.customer_id""",
+    "customer_cohort_retention": """
+        WITH bought AS (SELECT DISTINCT client_key, customer_key,
+                               CAST(date_trunc('week', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS week
+                        FROM fact_transactions WHERE NOT unmatched_customer AND NOT unmatched_date),
+             cohort AS (SELECT client_key, customer_key, min(week) AS cohort_week FROM bought GROUP BY ALL),
+             sizes AS (SELECT client_key, cohort_week, count(*) AS cohort_size FROM cohort GROUP BY ALL)
+        SELECT client_key, cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, cohort_size,
+               count(*) AS active_customers, count(*) / cohort_size AS retention
+        FROM bought JOIN cohort USING (client_key, customer_key) JOIN sizes USING (client_key, cohort_week)
+        GROUP BY client_key, cohort_week, week, cohort_size""",
+    "buyers_by_loyalty_tier": """
+        SELECT f.client_key, f.date_key // 10000 AS year, f.date_key // 100 % 100 AS month,
+               count(DISTINCT CASE WHEN loyalty_tier = 'PLATINUM' THEN customer_key END) AS platinum,
+               count(DISTINCT CASE WHEN loyalty_tier = 'GOLD' THEN customer_key END) AS gold,
+               count(DISTINCT CASE WHEN loyalty_tier = 'SILVER' THEN customer_key END) AS silver,
+               count(DISTINCT CASE WHEN loyalty_tier = 'BRONZE' THEN customer_key END) AS bronze,
+               count(DISTINCT CASE WHEN loyalty_tier = 'UNKNOWN' THEN customer_key END) AS unknown
+        FROM fact_transactions f JOIN dim_customer c USING (customer_key)
+        WHERE NOT unmatched_customer AND NOT unmatched_date GROUP BY ALL""",
+    "products_bought_together": """
+        WITH held AS (SELECT DISTINCT client_id, transaction_id, sku FROM stage_transactions WHERE trim(sku) <> ''),
+             singles AS (SELECT client_id, sku, count(*) AS n FROM held GROUP BY ALL),
+             totals AS (SELECT client_id, count(DISTINCT transaction_id) AS n FROM held GROUP BY ALL),
+             pairs AS (SELECT a.client_id, a.sku AS sku_a, b.sku AS sku_b, count(*) AS n
+                       FROM held a JOIN held b USING (client_id, transaction_id) WHERE a.sku < b.sku GROUP BY ALL)
+        SELECT client_id, sku_a, sku_b, p.n AS baskets_both, a.n AS baskets_a, b.n AS baskets_b,
+               p.n::DOUBLE * t.n / (a.n::DOUBLE * b.n) AS lift
+        FROM pairs p JOIN totals t USING (client_id) JOIN singles a ON a.client_id = p.client_id AND a.sku = sku_a
+        JOIN singles b ON b.client_id = p.client_id AND b.sku = sku_b""",
 }
 
 
