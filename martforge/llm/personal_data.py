@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,8 @@ from martforge.llm import common
 KINDS = ("email", "ip", "card", "phone")
 #: Labelled windows the tagger is trained on at most, those of smallest hash.
 TRAINING_WINDOWS = 2500
+#: Merged samples from which the driver takes the training windows.
+MERGED_SAMPLES = 32
 #: Characters tagged at once, and how far apart windows start.
 WINDOW, STRIDE = 64, 32
 #: Characters around a digit or at sign that are tagged with it.
@@ -269,8 +271,13 @@ def train_tagger(docs: DataFrame, limit: int = TRAINING_WINDOWS) -> Tagger:
             yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(tags, pa.binary())],
                                              names=["piece", "tags"])
 
-    rows = (docs.select("text").mapInArrow(label, "piece string, tags binary")
-                .orderBy(F.xxhash64("piece"), "piece", "tags").limit(limit).collect())
+    order = [F.xxhash64("piece"), F.col("piece"), F.col("tags")]
+    labelled = (docs.select("text").mapInArrow(label, "piece string, tags binary")
+                    .withColumn("merged", F.spark_partition_id() % MERGED_SAMPLES))
+    # Tasks' samples are merged on the executors first, so what the driver reads doesn't grow with the corpus.
+    place = F.row_number().over(Window.partitionBy("merged").orderBy(*order))
+    rows = (labelled.withColumn("place", place).filter(F.col("place") <= limit)
+                    .orderBy(*order).limit(limit).select("piece", "tags").collect())
     tagger = Tagger.new()
     if rows:
         tagger.fit(encode([r.piece for r in rows]), np.array([[*r.tags] for r in rows]))
