@@ -1,18 +1,19 @@
 """License texts and notices in documents, by conditional compression.
 
-A block that speaks of licences is compressed once on its own and once with
-each licence's wording as a raw dictionary.  The more a dictionary shrinks the
-block, the more the two have in common.  The best few licences are then
-compared with the block word by word, and one is reported only if hardly any of
-its words are missing or changed.
+A wording in which few words are changed still has a long run of words that is
+not.  Wherever such a run occurs, the words around it are compared with the
+wording, and it is confirmed only if hardly any are missing or changed.  The
+passage is then compressed once on its own and once with the wording as a raw
+dictionary.  The more a dictionary saves, the more the two have in common, so
+among wordings that claim the same words the one that saves most is taken.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -68,13 +69,13 @@ WORDINGS: dict[str, tuple[str, ...]] = {
 CUES = ("licens", "licenc", "copyright", "warrant", "permission", "redistribut", "public domain", "creative commons", "cc0")
 #: Lines between two such lines that still belong to one block.
 GAP = 3
-#: Wordings compared word by word, those that shrink a block most; and the least share they must save.
-COMPARED, LEAST_SAVING = 4, 0.15
 #: Share of a wording's words that may be missing or changed.
 MOST_CHANGED = 0.1
 
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _LINE = re.compile(r"[^\n]*\n?")
+#: Marks, blanks and the line break after a wording's last word.
+_REST = re.compile(r"[^\w\n]*\n?")
 
 
 def candidate_blocks(text: str) -> list[tuple[int, int]]:
@@ -103,39 +104,120 @@ def _compressor(wording: str | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=raw)
 
 
+class Wording(NamedTuple):
+    license: str
+    words: list[str]
+    most_changed: int
+    compressor: zstandard.ZstdCompressor
+
+
+class Match(NamedTuple):
+    """A confirmed wording: its place in words and in characters, bytes saved and their share, and the changes."""
+
+    license: str
+    first: int
+    last: int
+    start: int
+    end: int
+    saved: int
+    saving: float
+    changes: list[str]
+
+
 @lru_cache(maxsize=1)
-def _wordings() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
-    return _compressor(None), [(name, _WORD.findall(wording.lower()), _compressor(wording))
-                               for name, wordings in WORDINGS.items() for wording in wordings]
+def _wordings() -> tuple[zstandard.ZstdCompressor, dict[str, list[tuple[Wording, int, int, int]]]]:
+    """The plain compressor, and by its longest word each run of words to look for: wording, start, end, place of that word.
+
+    A wording is cut into one run more than it may have changes, so one run at least is always whole.
+    """
+    runs: dict[str, list[tuple[Wording, int, int, int]]] = {}
+    for name, wordings in WORDINGS.items():
+        for text in wordings:
+            words = _words(text)
+            most = int(MOST_CHANGED * len(words))
+            wording = Wording(name, words, most, _compressor(text))
+            cuts = [len(words) * i // (most + 1) for i in range(most + 2)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                at = max(range(start, end), key=lambda i: len(words[i]))
+                runs.setdefault(words[at], []).append((wording, start, end, at))
+    return _compressor(None), runs
+
+
+def _words(text: str) -> list[str]:
+    return [*map(str.lower, _WORD.findall(text))]
 
 
 def _even(text: str) -> str:
     return " ".join(text.split())
 
 
+def fewest_changes(words: Sequence[str], text: Sequence[str], most: int) -> tuple[int, list[str]] | None:
+    """How many words of ``text`` all of ``words`` match from its start, and what is missing (``-``) or added (``+``).
+
+    None if it takes more than ``most`` changes.
+    """
+    reached: dict[int, tuple[int, tuple[str, ...]]] = {0: (0, ())}  # by lead of the text: words done, changes
+    for _ in range(most + 1):
+        following: dict[int, tuple[int, tuple[str, ...]]] = {}
+        for lead, (at, changes) in reached.items():
+            while at < len(words) and at + lead < len(text) and words[at] == text[at + lead]:
+                at += 1
+            if at == len(words):
+                return at + lead, [*changes]
+            steps = [(lead - 1, at + 1, f"-{words[at]}")]
+            if at + lead < len(text):
+                steps.append((lead + 1, at, f"+{text[at + lead]}"))
+            for to, done, change in steps:
+                if to not in following or following[to][0] < done:
+                    following[to] = done, (*changes, change)
+        reached = following
+    return None
+
+
+def confirmed(text: str) -> list[Match]:
+    """Every wording that ``text`` holds, in text order; of those that share words, the one that saves most."""
+    plain, runs = _wordings()
+    words = _words(text)
+    places: dict[tuple[int, int, int], tuple[Wording, list[str]]] = {}
+    whole: dict[int, int] = {}  # by wording: end of its last place without changes
+    for here, word in enumerate(words):
+        for wording, start, end, at in runs.get(word, ()):
+            first = here - at + start
+            if first < whole.get(id(wording), 0) or words[max(first, 0):first + end - start] != wording.words[start:end]:
+                continue
+            most = wording.most_changed
+            before = fewest_changes(wording.words[:start][::-1], words[max(0, first - start - most):first][::-1], most)
+            if before is None:
+                continue
+            first -= before[0]
+            found = fewest_changes(wording.words, words[first:first + len(wording.words) + most], most)
+            if found:
+                places[id(wording), first, first + found[0]] = wording, found[1]
+                if not found[1]:
+                    whole[id(wording)] = first + found[0]
+    if not places:
+        return []
+    spans = [m.span() for m in _WORD.finditer(text)]
+    matches = []
+    for (_, first, last), (wording, changes) in places.items():
+        start, end = spans[first][0], _REST.match(text, spans[last - 1][1]).end()
+        content = _even(text[start:end]).encode()
+        alone = len(plain.compress(content))
+        saved = alone - len(wording.compressor.compress(content))
+        matches.append(Match(wording.license, first, last, start, end, saved, round(saved / alone, 4), changes))
+    taken: set[int] = set()
+    kept = []
+    for match in sorted(matches, key=lambda m: (-m.saved, len(m.changes), m.first)):
+        if taken.isdisjoint(range(match.first, match.last)):
+            taken.update(range(match.first, match.last))
+            kept.append(match)
+    return sorted(kept, key=lambda m: m.first)
+
+
 def identify(block: str) -> dict | None:
-    """The licence whose wording a block holds, what it saved in compression and how the words differ."""
-    plain, known = _wordings()
-    content = _even(block).encode()
-    alone = len(plain.compress(content))
-    ranked = sorted(((1 - len(c.compress(content)) / alone, name, words) for name, words, c in known), reverse=True)
-    block_words, best = _WORD.findall(block.lower()), None
-    for saving, name, words in ranked[:COMPARED]:
-        if saving < LEAST_SAVING:
-            break
-        same = [m for m in SequenceMatcher(None, words, block_words, autojunk=False).get_matching_blocks() if m.size]
-        if not same:
-            continue
-        first, last = same[0].b, same[-1].b + same[-1].size
-        found = block_words[first:last]
-        changes = []
-        for what, a, b, c, d in SequenceMatcher(None, words, found, autojunk=False).get_opcodes():
-            if what != "equal":
-                changes += [f"-{w}" for w in words[a:b]] + [f"+{w}" for w in found[c:d]]
-        rank = (len(changes) / len(words), -len(words))
-        if len(changes) <= MOST_CHANGED * len(words) and (best is None or rank < best[0]):
-            best = (rank, {"license": name, "saving": round(saving, 4), "changes": changes})
-    return best and best[1]
+    """The licence whose wording explains most of a block, what it saved in compression and how the words differ."""
+    best = max(confirmed(block), key=lambda m: m.saved, default=None)
+    return best and {"license": best.license, "saving": best.saving, "changes": best.changes}
 
 
 FOUND = T.StructField("licenses", T.ArrayType(T.StructType([
