@@ -214,9 +214,9 @@ def confirmed(text: str) -> list[Match]:
     return sorted(kept, key=lambda m: m.first)
 
 
-def identify(block: str) -> dict | None:
-    """The licence whose wording explains most of a block, what it saved in compression and how the words differ."""
-    best = max(confirmed(block), key=lambda m: m.saved, default=None)
+def identify(text: str) -> dict | None:
+    """The licence whose wording explains most of a text, what it saved in compression and how the words differ."""
+    best = max(confirmed(text), key=lambda m: m.saved, default=None)
     return best and {"license": best.license, "saving": best.saving, "changes": best.changes}
 
 
@@ -226,10 +226,11 @@ FOUND = T.StructField("licenses", T.ArrayType(T.StructType([
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Add ``licenses`` to ``docs`` (``text``): each block that states a licence, in text order.
+    """Add ``licenses`` to ``docs`` (``text``): each passage that states a licence, in text order.
 
-    An entry has the licence's name, the block's place in code points, the share of its compressed size
-    that the wording saved, and the words missing (``-``) or added (``+``).  Null and empty texts have
+    An entry has the licence's name, the passage's place in code points (with the marks, blanks and line
+    break after it), the share of its compressed size that the wording saved, and the words missing
+    (``-``) or added (``+``).  Null and empty texts have
     none.  A column already so named is replaced; all others and repeated rows stay.
     """
     common.require(docs, "text")
@@ -238,9 +239,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     def found(text: str) -> Iterator[dict]:
         for start, end in candidate_blocks(text):
-            match = identify(text[start:end])
-            if match:
-                yield {"start": start, "end": end, **match}
+            for m in confirmed(text[start:end]):
+                yield {"license": m.license, "start": start + m.start, "end": start + m.end, "saving": m.saving, "changes": m.changes}
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([[*found(t or "")] for t in batch["text"].to_pylist()], kind)]
