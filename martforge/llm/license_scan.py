@@ -11,7 +11,7 @@ among wordings that claim the same words the one that saves most is taken.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -65,36 +65,14 @@ WORDINGS: dict[str, tuple[str, ...]] = {
                 "Released under CC0 1.0."),
 }
 
-#: Word parts that a line about licensing holds, in lower case.
-CUES = ("licens", "licenc", "copyright", "warrant", "permission", "redistribut", "public domain", "creative commons", "cc0")
-#: Lines between two such lines that still belong to one block.
-GAP = 3
 #: Share of a wording's words that may be missing or changed.
 MOST_CHANGED = 0.1
 
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
-_LINE = re.compile(r"[^\n]*\n?")
 #: Marks, blanks and the line break after a wording's last word.
 _REST = re.compile(r"[^\w\n]*\n?")
 
 
-def candidate_blocks(text: str) -> list[tuple[int, int]]:
-    """Start and end of each run of lines about licensing."""
-    lower = text.lower()
-    if len(lower) != len(text):  # some letters grow when lower-cased
-        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    if not any(c in lower for c in CUES):
-        return []
-    blocks: list[list[int]] = []
-    for number, line in enumerate(_LINE.finditer(lower)):
-        if any(c in line[0] for c in CUES):
-            if blocks and number - blocks[-1][2] <= GAP:
-                blocks[-1][1:] = [line.end(), number]
-            else:
-                blocks.append([line.start(), line.end(), number])
-    return [(start, end) for start, end, _ in blocks]
-
-
 def _compressor(wording: str | None) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         19, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False)
@@ -237,13 +215,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saving", pa.float64()),
                                ("changes", pa.list_(pa.string()))]))
 
-    def found(text: str) -> Iterator[dict]:
-        for start, end in candidate_blocks(text):
-            for m in confirmed(text[start:end]):
-                yield {"license": m.license, "start": start + m.start, "end": start + m.end, "saving": m.saving, "changes": m.changes}
-
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([[*found(t or "")] for t in batch["text"].to_pylist()], kind)]
+        return [pa.array([[{"license": m.license, "start": m.start, "end": m.end, "saving": m.saving, "changes": m.changes}
+                           for m in confirmed(t or "")] for t in batch["text"].to_pylist()], kind)]
 
     return common.add_columns(docs, compute, [FOUND])
 
