@@ -40,6 +40,14 @@ NAME_WEIGHT = {w: -7 for w in """ad ads adv advert adverts advertisement adverti
     sharing social menu navbar nav navigation breadcrumb breadcrumbs footer masthead widget popup modal overlay pagination pager
     complementary contentinfo dialog search toolbar copyright legal discussion replies reply reactions""".split()} | {
     w: 4 for w in "article post entry story content main body text".split()}
+#: Log-odds given a name that only has such a word as a part, beside a name that speaks for content.
+PART_WEIGHT = -3
+#: Parts of names that tell what an element has, lacks or is filed under, not what it is.
+ABOUT = frozenset("with has have no not without tag tags category cat topic subject keyword free".split())
+#: Listed words that also name subjects, so they say nothing as the name of an article or the id of a section.
+SUBJECTS = frozenset("""cookie cookies consent notice notices alert share sharing social navigation search copyright legal discussion
+    promotion advertising reactions""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Evidence further out in the tree counts less by this factor.
 FADE = 0.4
 LINK_WEIGHT, SENTENCE_WEIGHT, PRIOR = -4.0, 1.5, 0.2
@@ -116,13 +124,30 @@ class _Blocks(HTMLParser):
         weight = ELEMENT_WEIGHT.get(tag, 0)
         if tag == "header" and any(t in ("article", "main") for t, _, _ in self.open):
             weight = 0
-        named = []
+        good, whole, part = [], [], []
         for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                named += [NAME_WEIGHT[w] for w in _NAME.findall(value.lower()) if w in NAME_WEIGHT]
-            elif name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", "").lower():
-                named.append(-9)
-        return min([weight, *named]) if weight < 0 or any(n < 0 for n in named) else max([weight, *named])
+            if name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", "").lower():
+                return -9
+            if name not in ("class", "id", "role") or not value or name == "id" and tag in HEADINGS:
+                continue
+            subject = tag == "article" or name == "id" and tag == "section"
+            for token in value.lower().split():
+                words = _NAME.findall(token)
+                if ABOUT.intersection(words):
+                    continue
+                known = [NAME_WEIGHT[w] for w in words if w in NAME_WEIGHT]
+                if min(known, default=0) >= 0:
+                    good += known
+                elif not (subject and SUBJECTS.issuperset(w for w in words if NAME_WEIGHT.get(w, 0) < 0)):
+                    (whole if len(known) == len(words) else part).append(min(known))
+        if tag in ("body", "main"):  # they hold the article whatever they are called
+            return max([weight, *good])
+        if not whole and not part:
+            return weight if weight < 0 else max([weight, *good])
+        against = min(whole) if whole else PART_WEIGHT if good else min(part)
+        if good and (weight > 0 or weight == 0 and not whole):
+            return weight + max(good) + against
+        return min(weight, against)
 
     def _evidence(self) -> float:
         total, factor = PRIOR, 1.0
