@@ -3,9 +3,10 @@
 A page is cut into blocks of text.  A linear classifier over a block's
 ancestors, links and sentences gives the cost of calling it content or
 boilerplate; these costs are the capacities to the two terminals of a graph.
-Neighbours on the page and under the same parent are tied by edges that are
-stronger the closer they are in the document tree.  The minimum cut labels all
-blocks at once, so a short paragraph inside an article stays with it.
+Neighbours on the page are tied by edges that are stronger the closer they are
+in the document tree.  The minimum cut labels all blocks at once, so a short
+paragraph inside an article stays with it.  A second cut keeps what the first
+one kept and adds ties between siblings, which can only bring in more of them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import deque
 from collections.abc import Sequence
 from html.parser import HTMLParser
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +59,12 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class Block:
-    __slots__ = ("depth", "linked", "parent", "parts", "score")
+    """A run of text: its own element, what it shares with its siblings, its depth and its evidence."""
 
-    def __init__(self, parent: int, depth: int, score: float):
-        self.parent, self.depth, self.score = parent, depth, score
+    __slots__ = ("depth", "element", "kin", "linked", "parts", "score")
+
+    def __init__(self, element: int, kin: tuple[int, str, float], depth: int, score: float):
+        self.element, self.kin, self.depth, self.score = element, kin, depth, score
         self.parts: list[str] = []
         self.linked = 0
 
@@ -106,7 +110,9 @@ class _Blocks(HTMLParser):
         if self.block is None:
             if not data.strip():
                 return
-            self.block = Block(self.open[-1][2] if self.open else 0, len(self.open), self._evidence())
+            tag, weight, element = self.open[-1] if self.open else ("", 0, 0)
+            parent = self.open[-2][2] if len(self.open) > 1 else 0
+            self.block = Block(element, (parent, tag, weight), len(self.open), self._evidence())
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
@@ -175,20 +181,33 @@ def text_blocks(html: str) -> tuple[list[str], list[Block]]:
     return texts, blocks
 
 
-def ties(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
-    """Edges between neighbours on the page and between successive blocks of one parent."""
+def neighbours(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
+    """Edges between neighbours on the page."""
+    edges = []
+    for at, (before, block) in enumerate(zip(blocks, blocks[1:], strict=False)):
+        apart = 0 if before.element == block.element else 1 + abs(before.depth - block.depth)
+        edges.append((at, at + 1, ADJACENT / (1 + apart)))
+    return edges
+
+
+def siblings(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
+    """Edges between successive blocks whose elements have the same parent, kind and weight.
+
+    So paragraphs are tied across an advert that stands between them, but not to it.
+    """
     edges, last = [], {}
     for at, block in enumerate(blocks):
-        if at:
-            before = blocks[at - 1]
-            apart = 0 if before.parent == block.parent else 1 + abs(before.depth - block.depth)
-            edges.append((at - 1, at, ADJACENT / (1 + apart)))
-        if block.parent in last:
-            edges.append((last[block.parent], at, SIBLING))
-        last[block.parent] = at
+        if block.kin in last:
+            edges.append((last[block.kin], at, SIBLING))
+        last[block.kin] = at
     return edges
 
 
+def ties(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
+    """Edges between neighbours on the page and between successive siblings."""
+    return neighbours(blocks) + siblings(blocks)
+
+
 def minimum_cut(scores: Sequence[float], edges: Sequence[tuple[int, int, float]]) -> list[bool]:
     """Which nodes lie on the source side of a minimum cut.
 
@@ -245,7 +264,8 @@ def minimum_cut(scores: Sequence[float], edges: Sequence[tuple[int, int, float]]
 def main_text(html: str) -> str:
     """Text of the blocks labelled content, parted by empty lines."""
     texts, blocks = text_blocks(html)
-    content = minimum_cut([b.score for b in blocks], ties(blocks))
+    alone = minimum_cut([b.score for b in blocks], neighbours(blocks))
+    content = minimum_cut([inf if kept else b.score for b, kept in zip(blocks, alone, strict=True)], ties(blocks))
     return "\n\n".join(t for t, kept in zip(texts, content, strict=True) if kept)
 
 
