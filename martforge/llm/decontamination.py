@@ -136,6 +136,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, remove
     return common.add_columns(marked, compute, [docs.schema["text"]]).select(*docs.columns)
 
 
+def full_width(benchmark: DataFrame, width: int = 10) -> DataFrame:
+    """The rows of ``benchmark`` whose ``text`` has at least ``width`` words, so that each window of it is that long."""
+    words = F.regexp_extract_all("text", F.lit(r"([^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+)"), F.lit(1))
+    return benchmark.filter(F.size(words) >= width)
+
+
 def cut_words(text: str, hit: bytes) -> str:
     """``text`` without each run of hit words, from the run's first character to its last."""
     kept, end, run = [], 0, None
