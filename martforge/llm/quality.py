@@ -121,7 +121,8 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 4, alp
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on up to ``rows`` rows of ``labels`` (``doc_id, quality``) with a text in ``docs`` (``doc_id, text``).
 
-    Rows without id or label teach nothing; of several labels for one document the mean decides.
+    Rows without id or label teach nothing; of several labels for one document the mean decides, and of
+    several texts with one id the one of smallest hash is taken.
     Without any usable row every text scores 0.5.
     """
     common.require(docs, "doc_id", "text")
@@ -132,19 +133,26 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def compute(batches):
+        first = {}  # by id: the row of smallest text hash, so a task gives one row an id at most
         for batch in common.groups(batches):
-            at, counts, totals = [], [], []
-            for text in batch["text"].to_pylist():
+            for doc_id, label, text in zip(batch["doc_id"].cast(pa.string()).to_pylist(), batch["quality"].to_pylist(),
+                                           batch["text"].to_pylist(), strict=True):
+                digest = xxhash.xxh3_128_digest(text or "")
+                if doc_id in first and first[doc_id]["digest"] <= digest:
+                    continue
                 features = feature_indexes(text or "")
                 distinct, count = np.unique(features, return_counts=True)
-                at.append(distinct.astype(np.int32).tobytes())
-                counts.append(np.minimum(count, 65535).astype(np.uint16).tobytes())
-                totals.append(len(features))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.string()), batch["quality"], pa.array(at, pa.binary()),
-                                              pa.array(counts, pa.binary()), pa.array(totals, pa.int64())],
-                                             names=["doc_id", "quality", "at", "counts", "total"])
-
-    found = chosen.mapInArrow(compute, "doc_id string, quality int, at binary, counts binary, total long").collect()
+                first[doc_id] = {"doc_id": doc_id, "digest": digest, "quality": label, "at": distinct.astype(np.int32).tobytes(),
+                                 "counts": np.minimum(count, 65535).astype(np.uint16).tobytes(), "total": len(features)}
+        kind = pa.schema([("doc_id", pa.string()), ("digest", pa.binary()), ("quality", pa.int32()), ("at", pa.binary()),
+                          ("counts", pa.binary()), ("total", pa.int64())])
+        rows = [*first.values()]
+        for start in range(0, len(rows), 500):
+            yield pa.RecordBatch.from_pylist(rows[start:start + 500], kind)
+
+    columns = "doc_id string, digest binary, quality int, at binary, counts binary, total long"
+    row = F.min_by(F.struct("quality", "at", "counts", "total"), "digest").alias("row")
+    found = chosen.mapInArrow(compute, columns).groupBy("doc_id").agg(row).select("doc_id", "row.*").collect()
     found.sort(key=lambda r: (xxhash.xxh64_intdigest(r.doc_id), r.at))
     return fit([(np.frombuffer(r.at, np.int32), np.frombuffer(r.counts, np.uint16) * (SCALE / max(r.total, 1)), r.quality)
                 for r in found])
