@@ -10,7 +10,7 @@ the XML schema declares ``Item`` as an array, which covers both shapes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.cleanse import parse_decimal, parse_json_decimal, parse_whole_number
@@ -53,20 +53,65 @@ def spread_documents(docs: DataFrame, key: str = "_source_file") -> DataFrame:
     return docs.repartition(max(cores * 2, docs.rdd.getNumPartitions()), key)
 
 
+def is_well_formed(text: Column, broken: Column, xml: bool) -> Column:
+    """Whether a text is exactly one XML or JSON document; a missing or blank text is none.
+
+    ``broken`` is what the parser noted as unreadable.  The XML parser stops at the end of the root
+    element and the JSON parser at the end of the first value, so what follows is looked at here.
+    An XML root's name must not recur inside it.
+    """
+    if not xml:
+        # Only one value with nothing around it makes a list of one.
+        return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)) & (F.trim(text) != "")
+    bare = F.regexp_replace(text, r"(?s)<!--.*?-->|<\?.*?\?>", "")
+    end = F.concat(F.lit("</"), F.regexp_extract(bare, r"<([^\s<>/!]+)", 1))
+    at = F.instr(bare, end)
+    after = bare.substr(at + F.length(end), F.lit(2147483647))
+    closed = F.when(at > 0, after.rlike(r"^\s*>\s*$")).otherwise(bare.rlike(r"/>\s*$"))
+    return F.coalesce(broken.isNull() & (F.trim(text) != "") & closed, F.lit(False))
+
+
+def _parsed(text_col: str) -> Column:
+    """A document as a struct, with ``_broken`` set where the parser failed."""
+    if text_col == "_raw_xml":
+        return F.from_xml(F.col(text_col), f"{XML_DOCUMENT_SCHEMA}, _broken STRING",
+                          {**XML_OPTIONS, "columnNameOfCorruptRecord": "_broken"})
+    return F.from_json(F.col(text_col), JSON_DOCUMENT_SCHEMA)
+
+
+def _with_soundness(docs: DataFrame, text_col: str) -> DataFrame:
+    """Each document parsed once: ``_doc`` and whether it is ``sound``."""
+    xml = text_col == "_raw_xml"
+    parsed = docs.withColumn("_doc", _parsed(text_col))
+    broken = F.col("_doc._broken") if xml else F.lit(None)
+    return parsed.withColumn("sound", is_well_formed(F.col(text_col), broken, xml))
+
+
 def malformed_documents(docs: DataFrame, text_col: str, feed: str) -> DataFrame:
     """``feed, _source_file`` of each file that is not one well-formed XML or JSON document.
 
-    ``text_col`` is ``_raw_xml`` or ``_raw_json``.  An empty or missing text is not a document either.
+    ``text_col`` is ``_raw_xml`` or ``_raw_json``.
     """
-    mark = {"columnNameOfCorruptRecord": "_broken", "mode": "PERMISSIVE"}
-    text = F.col(text_col)
-    parsed = (F.from_xml(text, f"{XML_DOCUMENT_SCHEMA}, _broken STRING", mark) if text_col == "_raw_xml"
-              else F.from_json(text, f"{JSON_DOCUMENT_SCHEMA}, _broken STRING", mark))
-    blank = F.coalesce(F.trim(text) == "", F.lit(True))
-    return (spread_documents(docs).filter(blank | parsed["_broken"].isNotNull())
+    return (_with_soundness(spread_documents(docs), text_col).filter(~F.col("sound"))
             .select(F.lit(feed).alias("feed"), "_source_file").distinct())
 
 
+def checked_records(docs: DataFrame, text_col: str) -> DataFrame:
+    """:func:`xml_records` or :func:`json_records` with ``sound``; a damaged document is one row without record."""
+    xml = text_col == "_raw_xml"
+    keep = [c for c in docs.columns if c != text_col]
+    header = [] if xml else [F.when(F.col("sound"), F.col("_doc.batchTimestamp")).alias("batch_timestamp")]
+    records = F.when(F.col("sound"), F.col("_doc.Transaction" if xml else "_doc.transactions"))
+    return (_with_soundness(docs, text_col).select(*keep, "sound", *header, F.posexplode_outer(records).alias("_pos", "rec"))
+            .filter(~F.col("sound") | F.col("_pos").isNotNull())
+            .withColumn("record_pos", (F.col("_pos") + 1).cast("int")).drop("_pos"))
+
+
+def checked_documents(docs: DataFrame, text_col: str) -> DataFrame:
+    """The documents as they are, with ``sound``."""
+    return _with_soundness(docs, text_col).drop("_doc")
+
+
 def xml_records(docs: DataFrame, text_col: str = "_raw_xml") -> DataFrame:
     """One row per ``Transaction`` child of each document's root, with ``record_pos``.
 

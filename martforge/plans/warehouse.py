@@ -11,23 +11,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.plans import marts, staging
-from martforge.sources.sinks import publish_table, publish_view
+from martforge.session import time_ordered_id
+from martforge.sources.sinks import publish_view, write_new
 from martforge.sources.tables import RawTables
 
 
-def _build_id() -> str:
-    """A build folder name that sorts by time and never repeats."""
-    now = _dt.datetime.now(_dt.timezone.utc)
-    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
 def latest_build(spark: SparkSession, out_root: str, relation: str) -> DataFrame:
     """A dimension or fact table of the newest complete build under ``out_root``.
 
@@ -234,17 +228,17 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTable
     A rerun on the same input gives the same rows and counts.
     """
     wh = Warehouse(spark, raw, run_time, start_date, end_date)
-    build = _build_id()
+    build = time_ordered_id()
     root = f"{out_root.rstrip('/')}/build={build}"
     published: dict[str, DataFrame] = {}
     for name in STAGING_RELATIONS[:-1]:
         published[name] = publish_view(wh.relation(name), name)
-    lines = publish_table(wh.stg_transactions, f"{root}/stage_transactions")
+    lines = write_new(wh.stg_transactions, f"{root}/stage_transactions")
     wh.use_lines(lines)
     published["stage_transactions"] = publish_view(lines, "stage_transactions")
     stored = {}
     for name in DIMENSION_RELATIONS:
-        stored[name] = publish_table(wh.relation(name), f"{root}/{name}")
+        stored[name] = write_new(wh.relation(name), f"{root}/{name}")
         publish_view(stored[name], name)
     # Facts join the stored dimensions.
     wh.__dict__.update({"dim_client": stored["build_dim_client"],
@@ -253,7 +247,7 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTable
                         "dim_date": stored["build_dim_date"],
                         "dim_payment_type": stored["build_dim_payment_type"]})
     for name in FACT_RELATIONS:
-        stored[name] = publish_table(wh.relation(name), f"{root}/{name}")
+        stored[name] = write_new(wh.relation(name), f"{root}/{name}")
         publish_view(stored[name], name)
     published.update(stored)
     # Readers see the build from here on.

@@ -35,6 +35,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/martforge-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def time_ordered_id() -> str:
+    """A folder name that sorts by time and never repeats."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def run_timestamp(run_time: _dt.datetime | str | None = None) -> Column:
     """The run's load time as one ``timestamp_ntz`` literal shared by all rows.
 

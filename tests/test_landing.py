@@ -3,9 +3,14 @@
 import calendar
 import datetime as dt
 import os
+import time
+
+import pytest
+from pyspark.sql import functions as F
 
 from martforge.plans import landing
-from martforge.sources.files import csv_rejects, scan_csv
+from martforge.sources.files import csv_rejects, field_count, scan_csv
+from martforge.sources.sinks import current_table, publish_table
 from martforge.streaming.documents import incremental_xml_records
 
 ORDERS = ["order_id", "customer_id", "order_date", "order_status", "channel"]
@@ -92,7 +97,104 @@ def test_load_new_files_appends_only_new_files(spark, scratch):
     second = landing.load_new_files(spark, landing_root, raw_root)
     third = landing.load_new_files(spark, landing_root, raw_root)
     assert second["a_orders"] == 1 and third["a_orders"] == 0
-    assert spark.read.parquet(os.path.join(raw_root, "a_orders.parquet")).count() == 2
+    landed = landing.LandedTables(spark, raw_root)
+    assert sorted(r.order_id for r in landed["a_orders"].collect()) == ["ORD-1", "ORD-2"]
+    assert landed["c_payments"].count() == 0 and "payment_id" in landed["c_payments"].columns
+
+
+def test_a_second_load_opens_no_old_file(spark, scratch):
+    landing_root, raw_root = os.path.join(scratch, "landing"), os.path.join(scratch, "raw")
+    old = ["client_a/orders/2025-11-01/o [1].csv", "client_a/transactions/2025-11-01/a.xml", "client_b/transactions/2025-11-01/c.json"]
+    put(landing_root, old[0], "h\r\nORD-1,C,2025-11-01,DONE,Web\r\n")
+    put(landing_root, "client_a/orders/2025-11-01/empty.csv", "h\r\n")
+    put(landing_root, old[1], XML.format(a="T1"))
+    put(landing_root, old[2], '{"transactions": []}')
+    first = landing.load_new_files(spark, landing_root, raw_root)
+    assert (first["a_orders"], first["a_transaction_docs"], first["c_transaction_docs"]) == (1, 1, 1)
+    # Whoever opened one of these now would load a second order or fail.
+    put(landing_root, old[0], "h\r\nORD-X,C,2025-11-01,DONE,Web\r\n")
+    put(landing_root, old[1], "<broken")
+    put(landing_root, old[2], "{")
+    put(landing_root, "client_a/orders/2025-11-02/o.csv", "h\r\nORD-2,C,2025-11-02,DONE,Web\r\n")
+    assert sum(landing.load_new_files(spark, landing_root, raw_root).values()) == 1
+    assert landing.unloaded_files(spark, landing_root, raw_root, "a_orders").count() == 0
+    assert sorted(r.order_id for r in landing.LandedTables(spark, raw_root)["a_orders"].collect()) == ["ORD-1", "ORD-2"]
+
+
+def test_files_beyond_one_load_are_taken_by_the_next(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_LOAD", 2)
+    for day in range(1, 6):
+        put(scratch, f"in/client_a/orders/2025-11-0{day}/o.csv", f"h\r\nORD-{day},C,2025-11-01,DONE,Web\r\n")
+    assert landing.load_new_files(spark, f"{scratch}/in", f"{scratch}/raw")["a_orders"] == 5
+    assert landing.LandedTables(spark, f"{scratch}/raw")["a_orders"].select("_source_file").distinct().count() == 5
+
+
+def test_a_stopped_load_leaves_nothing_behind(spark, scratch, monkeypatch):
+    put(scratch, "in/client_a/orders/2025-11-01/o.csv", "h\r\nORD-1,C,2025-11-01,DONE,Web\r\n")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(landing.sinks, "commit_load", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            landing.load_new_files(spark, f"{scratch}/in", f"{scratch}/raw")
+    assert landing.LandedTables(spark, f"{scratch}/raw")["a_orders"].count() == 0
+    assert landing.load_new_files(spark, f"{scratch}/in", f"{scratch}/raw")["a_orders"] == 1
+
+
+def test_damaged_documents_stop_a_load_or_are_reported(spark, scratch):
+    root, raw = f"{scratch}/in", f"{scratch}/raw"
+    put(root, "client_a/transactions/d1/a.xml", XML.format(a="T1"))
+    put(root, "client_a/transactions/d1/b.xml", XML.format(a="T2")[:90])
+    put(root, "client_b/transactions/d1/c.json", '{"transactions": [{"id": "C-1"}]}')
+    put(root, "client_b/transactions/d1/d.json", '{"transactions": [{"id": "C-2"}]} {')
+    for load in (landing.land_xml_records, landing.land_json_records):
+        with pytest.raises(landing.MalformedDocuments, match=r"client_[ab]/transactions/d1/[bd]\."):
+            load(spark, root)
+    with pytest.raises(landing.MalformedDocuments, match="b.xml"):
+        landing.load_new_files(spark, root, raw)
+    assert landing.LandedTables(spark, raw)["a_transaction_docs"].count() == 0
+    assert landing.land_xml_records(spark, root, on_malformed="report").count() == 3
+    found = landing.land_documents(spark, root, "c_transaction_docs", on_malformed="report")
+    assert [r.rec.id for r in found.records.collect()] == ["C-1"]
+    assert [tuple(r) for r in found.rejects.collect()] == [("c_transaction_docs", "client_b/transactions/d1/d.json")]
+
+    added = landing.load_new_files(spark, root, raw, on_malformed="report")
+    assert (added["a_transaction_docs"], added["c_transaction_docs"]) == (1, 1)
+    assert sorted(r._source_file[-6:] for r in landing.document_rejects(spark, raw).collect()) == ["/b.xml", "d.json"]
+    assert sum(landing.load_new_files(spark, root, raw).values()) == 0
+    put(root, "client_a/transactions/d1/b.xml", XML.format(a="T2"), dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1))
+    assert landing.load_new_files(spark, root, raw)["a_transaction_docs"] == 1
+    assert [r.feed for r in landing.document_rejects(spark, raw).collect()] == ["c_transaction_docs"]
+
+
+def test_publishing_replaces_a_table_for_every_session(spark, scratch):
+    path = f"{scratch}/table"
+    assert current_table(spark, path) is None
+    publish_table(spark.range(3).withColumn("a", F.lit("x")), path)
+    publish_table(spark.range(5, 7).withColumn("a", F.lit("y")), path)
+    assert sorted(r.id for r in current_table(spark.newSession(), path).collect()) == [5, 6]
+    publish_table(spark.range(0).withColumn("a", F.lit("z")), path)
+    assert current_table(spark, path).count() == 0
+
+
+def test_landing_a_feed_again_replaces_it(spark, scratch):
+    put(scratch, "in/client_a/orders/d1/o.csv", "h\r\nORD-1,C,2025-11-01,DONE,Web\r\n")
+    for _ in range(2):
+        landing.land_csv_feed(spark, f"{scratch}/in", "a_orders", f"{scratch}/raw/a_orders.parquet")
+    assert landing.LandedTables(spark, f"{scratch}/raw")["a_orders"].count() == 1
+    assert landing.load_new_files(spark, f"{scratch}/in", f"{scratch}/raw")["a_orders"] == 0
+
+
+def test_fields_are_counted_in_one_pass(spark):
+    lines = {"a,b,c": 3, "": 1, ",": 2, '"a,b",c': 2, '"a ""b"", c",d': 2, '"",""': 2, 'a,"b,c': 2, '5" pipe,x': 2, '"a""",b,"c,""d"""': 3}
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", field_count(F.col("line")).alias("n"))
+    assert {r.line: r.n for r in found.collect()} == lines
+
+    def seconds(length):
+        start = time.perf_counter()
+        spark.range(1).select(field_count(F.concat(F.repeat(F.lit('"x, ""y"" ",'), length), F.col("id").cast("string")))).collect()
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(400_000) < 20  # looking ahead from each comma would take hours
 
 
 def test_scan_csv_can_drop_malformed_lines(spark, scratch):
