@@ -49,8 +49,8 @@ def spread_documents(docs: DataFrame, key: str = "_source_file") -> DataFrame:
     partitions than there are cores.  Rows are placed by file path, which is
     the same whenever a lost partition is computed again.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(max(cores * 2, docs.rdd.getNumPartitions()), key)
+    spread = docs.sparkSession.sparkContext.defaultParallelism * 2
+    return docs.repartition(spread if docs.isStreaming else max(spread, docs.rdd.getNumPartitions()), key)
 
 
 def is_well_formed(text: Column, broken: Column, xml: bool) -> Column:

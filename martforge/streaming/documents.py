@@ -8,21 +8,17 @@ file twice.
 * :func:`incremental_xml_records` appends one row per XML ``Transaction`` to
   a Parquet file sink, whose commit log makes the output exactly-once.
 * :func:`stream_stage_lines` stages lines micro-batch by micro-batch with the
-  same batch code as the warehouse build.  Each batch keeps the first copy
-  of each line within the batch, drops lines already kept by earlier
-  batches (the staged table is the dedup state) and writes its output to
-  ``batch_id=<n>/attempt=<id>``.  A batch replayed after a failure writes a
-  new attempt with the same rows; readers keep one attempt per batch (the
-  first in name order), so nothing is deleted and nothing counts twice.
-  Per-day revenue of the newly kept lines is written the same way, so the
-  daily totals are the sum of the per-batch deltas.
+  same parsing as the warehouse build.  An aggregate in the stream's state store keeps
+  the first copy of every line, so a batch costs as much as its own lines, however
+  many were staged before.  A line is new if it was first seen at the time of
+  the batch.  New lines are written to ``batch_id=<n>/attempt=<id>``.  A batch replayed
+  after a failure writes a new attempt with the same rows; readers keep the last attempt per
+  batch, so nothing is deleted and nothing counts twice.  Per-day revenue of the new lines
+  is written the same way, so the daily totals are the sum of the per-batch deltas.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,17 +26,27 @@ from pyspark.sql.streaming import StreamingQuery
 from martforge.functions import cleanse as C
 from martforge.operators import nested
 from martforge.plans import staging
-from martforge.sources.files import JSON_PATTERN, XML_PATTERN, file_time_ntz, relative_path
+from martforge.session import time_ordered_id
+from martforge.sources.files import XML_PATTERN, file_time_ntz, relative_path
+from martforge.sources.sinks import write_new
+
+
+#: Keeps state on the executors' disks instead of in their memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-LINE_KEY = list(staging.LINE_KEY)
 
+def document_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                    names: str | None = None) -> DataFrame:
+    """A stream of whole files under ``root``: ``_source_file``, ``_text``, ``_loaded_at``.
 
-def document_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of whole files under ``root``: ``_source_file``, ``_text``, ``_loaded_at``."""
+    ``names`` limits it to files whose name matches a glob, so that no other file is opened.
+    """
     reader = (spark.readStream.format("text").option("wholetext", "true")
                    .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if names:
+        reader = reader.option("pathGlobFilter", names)
     files = reader.load(root)
     return files.select(relative_path(F.col("_metadata.file_path"), root).alias("_source_file"),
                         F.col("value").alias("_text"),
@@ -75,39 +81,33 @@ def one_attempt_per_batch(df: DataFrame) -> DataFrame:
     return df.join(last, ["batch_id", "attempt"], "left_semi")
 
 
-def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return one_attempt_per_batch(df.filter(F.col("batch_id") < batch_id))
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The first copy of every line of a stream of parsed lines, given out in the micro-batch that brings it.
+
+    For the ``update`` output mode, which gives a key again whenever a batch holds a copy of it.  Such
+    a key is left out, as it was first seen at an earlier batch's time.
+    """
+    payload = [c for c in (*staging.LINE_ORDER, *staging.STAGE_TRANSACTION_COLUMNS) if c not in staging.LINE_KEY]
+    named = lines.filter(F.col("transaction_id").isNotNull() & (F.trim("transaction_id") != ""))
+    return (named.withColumn("seen", F.current_timestamp())  # one value per micro-batch, kept for replays
+                 .groupBy(*staging.LINE_KEY)
+                 .agg(F.min(F.struct(*dict.fromkeys(payload))).alias("line"), F.min("seen").alias("first"), F.max("seen").alias("last"))
+                 .filter(F.col("first") == F.col("last"))
+                 .select(*staging.LINE_KEY, "line.*").select(*staging.STAGE_TRANSACTION_COLUMNS))
 
 
 class LineStager:
-    """``foreachBatch`` handler that stages the lines of each micro-batch of documents."""
+    """``foreachBatch`` handler that stores the new lines of each micro-batch and their revenue per day."""
 
-    def __init__(self, out_root: str, xml_pattern: str = XML_PATTERN, json_pattern: str = JSON_PATTERN):
+    def __init__(self, out_root: str):
         self.lines_path = f"{out_root.rstrip('/')}/lines"
         self.revenue_path = f"{out_root.rstrip('/')}/daily_revenue_deltas"
-        self.xml_pattern = xml_pattern
-        self.json_pattern = json_pattern
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        xml = batch.filter(F.col("_source_file").rlike(self.xml_pattern)).withColumnRenamed("_text", "_raw_xml")
-        js = batch.filter(F.col("_source_file").rlike(self.json_pattern)).withColumnRenamed("_text", "_raw_json")
-        fresh = staging.stage_transactions_from_lines(staging.transaction_lines(xml, js, self.xml_pattern))
-        kept = _committed(spark, self.lines_path, batch_id)
-        if kept is not None:
-            cond = [fresh[c].eqNullSafe(kept[c]) for c in LINE_KEY]
-            fresh = fresh.join(kept.select(*LINE_KEY), cond, "left_anti")
-        fresh = fresh.checkpoint(eager=True)
-        attempt = f"batch_id={batch_id}/attempt={_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        fresh.write.mode("errorifexists").parquet(f"{self.lines_path}/{attempt}")
+
+    def __call__(self, fresh: DataFrame, batch_id: int) -> None:
+        attempt = f"batch_id={batch_id}/attempt={time_ordered_id()}"
+        lines = write_new(fresh, f"{self.lines_path}/{attempt}")
         day = C.parse_iso_date("order_date")
-        delta = (fresh.filter(day.isNotNull())
+        delta = (lines.filter(day.isNotNull())
                       .groupBy("client_id", day.alias("order_date"))
                       .agg(F.sum(C.absolute_line_total("quantity", "unit_price")).alias("revenue"),
                            F.count(F.lit(1)).alias("line_count")))
@@ -115,11 +115,23 @@ class LineStager:
 
 
 def stream_stage_lines(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
-    """Stage transaction documents arriving under ``landing_root`` into ``out_root``."""
-    docs = document_stream(spark, landing_root, max_files_per_trigger)
-    query = (docs.writeStream.foreachBatch(LineStager(out_root))
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+                       max_files_per_trigger: int | None = None, wait: bool = True,
+                       state_store: str = DISK_STATE) -> StreamingQuery:
+    """Stage transaction documents arriving under ``landing_root`` into ``out_root``.
+
+    The number of shuffle partitions of the first run stays that of the state in ``checkpoint``.
+    """
+    xml, js = (document_stream(spark, landing_root, max_files_per_trigger, names).withColumnRenamed("_text", text)
+               for names, text in (("*.xml", "_raw_xml"), ("*.json", "_raw_json")))
+    fresh = first_copies(staging.transaction_lines(xml, js))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, state_store)  # a query takes the session's settings when it starts
+    try:
+        query = (fresh.writeStream.outputMode("update").foreachBatch(LineStager(out_root))
+                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
     if wait:
         query.awaitTermination()
     return query
