@@ -433,43 +433,34 @@ def url_parameter(spark: SparkSession, raw_root: str, name: str = "utm_source")
 
 # --- data-quality checks ---
 
-def mart_checks(wh: Warehouse) -> list[Q.Check]:
+def mart_checks(wh: Warehouse) -> list[Q.ColumnCheck]:
     """The 37 declared tests on the marts, named ``kind:model.column``."""
     models = {"client": wh.dim_client, "customer": wh.dim_customer, "product": wh.dim_product,
               "date": wh.dim_date, "payment_type": wh.dim_payment_type,
               "transactions": wh.fact_transactions, "orders": wh.fact_orders}
-    out: list[Q.Check] = []
-
-    def add(kind, model, column, fn):
-        out.append(Q.Check(f"{kind}:{model}.{column}", fn))
-
-    for model, column in (("client", "client_key"), ("client", "client_id"), ("customer", "customer_key"),
-                          ("product", "product_key"), ("date", "date_key"), ("date", "full_date"),
-                          ("payment_type", "payment_type_key"), ("payment_type", "payment_method"),
-                          ("transactions", "transaction_id")):
-        add("unique", model, column, lambda m=model, c=column: Q.unique(models[m], c))
-    for model, column in (("client", "client_key"), ("client", "client_id"), ("customer", "customer_key"),
-                          ("customer", "customer_id"), ("customer", "client_key"), ("product", "product_key"),
-                          ("product", "sku"), ("product", "client_key"), ("date", "date_key"),
-                          ("payment_type", "payment_type_key"), ("payment_type", "payment_method"),
-                          ("transactions", "transaction_id"), ("transactions", "client_key"),
-                          ("orders", "transaction_id"), ("orders", "client_key")):
-        add("not_null", model, column, lambda m=model, c=column: Q.not_null(models[m], c))
-    for model, column, parent, field in (
-            ("customer", "client_key", "client", "client_key"), ("product", "client_key", "client", "client_key"),
-            ("transactions", "client_key", "client", "client_key"), ("orders", "client_key", "client", "client_key"),
-            ("transactions", "customer_key", "customer", "customer_key"),
-            ("orders", "customer_key", "customer", "customer_key"),
-            ("orders", "product_key", "product", "product_key"),
-            ("transactions", "date_key", "date", "date_key"), ("orders", "date_key", "date", "date_key"),
-            ("transactions", "payment_type_key", "payment_type", "payment_type_key"),
-            ("orders", "payment_type_key", "payment_type", "payment_type_key"),
-            ("transactions", "order_id", "orders", "order_id")):
-        add("relationships", model, column,
-            lambda m=model, c=column, p=parent, f=field: Q.relationships(models[m], c, models[p], f))
-    add("accepted_values", "customer", "loyalty_tier",
-        lambda: Q.accepted_values(models["customer"], "loyalty_tier", CANONICAL_TIERS))
-    return out
+    unique = ("client.client_key", "client.client_id", "customer.customer_key", "product.product_key", "date.date_key",
+              "date.full_date", "payment_type.payment_type_key", "payment_type.payment_method", "transactions.transaction_id")
+    not_null = ("client.client_key", "client.client_id", "customer.customer_key", "customer.customer_id",
+                "customer.client_key", "product.product_key", "product.sku", "product.client_key", "date.date_key",
+                "payment_type.payment_type_key", "payment_type.payment_method", "transactions.transaction_id",
+                "transactions.client_key", "orders.transaction_id", "orders.client_key")
+    parents = {"customer.client_key": "client.client_key", "product.client_key": "client.client_key",
+               "transactions.client_key": "client.client_key", "orders.client_key": "client.client_key",
+               "transactions.customer_key": "customer.customer_key", "orders.customer_key": "customer.customer_key",
+               "orders.product_key": "product.product_key", "transactions.date_key": "date.date_key",
+               "orders.date_key": "date.date_key", "transactions.payment_type_key": "payment_type.payment_type_key",
+               "orders.payment_type_key": "payment_type.payment_type_key", "transactions.order_id": "orders.order_id"}
+
+    def place(name: str) -> tuple[DataFrame, str]:
+        model, column = name.split(".")
+        return models[model], column
+
+    customers = models["customer"]
+    return [*[Q.repeated_values(f"unique:{name}", *place(name)) for name in unique],
+            *[Q.failing_rows(f"not_null:{name}", place(name)[0], F.col(place(name)[1]).isNull()) for name in not_null],
+            *[Q.orphans(f"relationships:{child}", *place(child), *place(parent)) for child, parent in parents.items()],
+            Q.found_values("accepted_values:customer.loyalty_tier", customers, "loyalty_tier",
+                           ~F.col("loyalty_tier").isin(*CANONICAL_TIERS))]
 
 
 def mart_test_suite(spark: SparkSession, raw_root: str, out_path: str | None = None) -> DataFrame:
@@ -648,6 +639,25 @@ ALL_CHECKS = {
 }
 
 
+def shared_checks(wh: Warehouse) -> list[Q.ColumnCheck]:
+    """The checks among :data:`ALL_CHECKS` that look at one row or value at a time, so that they share scans."""
+    headers, lines = wh.headers(), wh.stg_transactions
+    client_a, client_c = F.col("client_id") == "A", F.col("client_id") == "C"
+    price = F.col("unit_price")
+    return [
+        Q.failing_rows("check_accepted_range", wh.stg_products, (price < 0) | (price > 1000)),
+        Q.found_values("check_accepted_values", wh.stg_customer, "loyalty_tier", ~F.col("loyalty_tier").isin(*CANONICAL_TIERS)),
+        Q.failing_rows("check_expression_is_true", headers, "payment_amount <> total_line_amount"),
+        Q.found_values("check_not_accepted_values", wh.stg_payments, "status", F.col("status").isin("FAILED", "CANCELLED")),
+        Q.failing_rows("check_not_empty_string", lines, F.trim("payment_method") == ""),
+        Q.failing_rows("check_not_null", headers, F.col("order_id").isNull()),
+        Q.orphans("check_relationships", wh.stg_payments, "order_id", wh.stg_orders, "order_id", to_condition=client_c),
+        Q.orphans("check_relationships_where", lines, "order_id", wh.stg_orders, "order_id",
+                  client_a & (F.trim("order_id") != ""), client_a),
+        Q.repeated_values("check_unique", headers, "transaction_id"),
+    ]
+
+
 def run_all_checks(spark: SparkSession, raw_root: str, out_path: str | None = None,
                    stop_on_failure: bool = False) -> DataFrame:
     """Run every check, store each one's failure count as a table and return it: the gate before a release.
@@ -657,8 +667,11 @@ def run_all_checks(spark: SparkSession, raw_root: str, out_path: str | None = No
     """
     wh = warehouse(spark, raw_root)
     wh.materialize_marts()
-    suite = []
+    suite: list[Q.Check | Q.ColumnCheck] = [*shared_checks(wh)]
+    shared = {check.name for check in suite}
     for check, column in ALL_CHECKS.items():
+        if check.__name__ in shared:
+            continue
         if check is check_equality:
             suite.append(Q.Check(check.__name__, lambda: Q.equality_failures(check_equality(spark, wh)), "failures"))
         else:

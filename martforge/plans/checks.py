@@ -2,7 +2,9 @@
 
 An empty result means the check passes.  :func:`check_suite` runs many
 checks and reduces each to a failure count and a pass/fail status in one
-result table; a failing check never stops the others.
+result table; a failing check never stops the others.  Checks that look at one
+row or value at a time are declared as :class:`ColumnCheck`; a suite reads each
+model once for all of them.
 
 Grouped checks (``group_by``) aggregate with partial, map-side combining, so
 a group holding a large share of the rows never has to be gathered whole.
@@ -275,18 +277,89 @@ class Check:
     error_after: int = 0
 
 
-def check_suite(checks: Sequence[Check]) -> DataFrame:
+@dataclass(frozen=True)
+class ColumnCheck:
+    """A named check on single rows or values of ``model``, which shares its scan with others.
+
+    Use :func:`failing_rows`, :func:`repeated_values`, :func:`found_values` or :func:`orphans` to declare one.
+    """
+
+    name: str
+    model: DataFrame
+    kind: str
+    applies: Column
+    value: Column
+    parent: DataFrame | None = None
+    warn_after: int | None = None
+    error_after: int = 0
+
+
+def failing_rows(name: str, model: DataFrame, condition: str | Column, **thresholds) -> ColumnCheck:
+    """Counts the rows for which ``condition`` is true."""
+    condition = F.expr(condition) if isinstance(condition, str) else condition
+    return ColumnCheck(name, model, "rows", condition, F.lit(None), **thresholds)
+
+
+def repeated_values(name: str, model: DataFrame, column: str, **thresholds) -> ColumnCheck:
+    """Counts the non-NULL values that occur twice or more, as :func:`unique` returns them."""
+    return ColumnCheck(name, model, "repeated", F.col(column).isNotNull(), F.col(column), **thresholds)
+
+
+def found_values(name: str, model: DataFrame, column: str, condition: Column, **thresholds) -> ColumnCheck:
+    """Counts the distinct non-NULL values among rows for which ``condition`` is true."""
+    return ColumnCheck(name, model, "found", F.col(column).isNotNull() & condition, F.col(column), **thresholds)
+
+
+def orphans(name: str, model: DataFrame, column: str, to: DataFrame, field: str, from_condition: Column | None = None,
+            to_condition: Column | None = None, **thresholds) -> ColumnCheck:
+    """Counts the rows whose non-NULL value is missing among ``field`` of ``to``, as :func:`relationships` returns them."""
+    applies = F.col(column).isNotNull() if from_condition is None else F.col(column).isNotNull() & from_condition
+    parent = to if to_condition is None else to.filter(to_condition)
+    kind = model.schema[column].dataType
+    return ColumnCheck(name, model, "orphans", applies, F.col(column), parent.select(F.col(field).cast(kind).alias("value")), **thresholds)
+
+
+def _count_shared(checks: Sequence[ColumnCheck]) -> DataFrame:
+    """``test_name, failures, warn_after, error_after`` of all checks, from one scan per model.
+
+    A scan gives every value that some check looks at; equal ones are counted before they are shuffled.
+    """
+    spark = checks[0].model.sparkSession
+    models: dict[int, list[int]] = {}
+    for number, check in enumerate(checks):
+        models.setdefault(id(check.model), []).append(number)
+    looked_at = []
+    for numbers in models.values():
+        values = F.array(*[F.when(checks[n].applies, F.struct(F.lit(n).alias("number"), checks[n].value.cast("string").alias("value")))
+                           for n in numbers])
+        looked_at.append(checks[numbers[0]].model.select(F.explode(F.filter(values, lambda v: v.isNotNull())).alias("v")).select("v.*"))
+    counted = functools.reduce(DataFrame.unionByName, looked_at).groupBy("number", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    failing = {"rows": F.col("n"), "repeated": (F.col("n") > 1).cast("bigint"), "found": F.lit(1), "orphans": F.col("n")}
+    kinds = {kind: [n for n, check in enumerate(checks) if check.kind == kind] for kind in failing}
+    parents = [checks[n].parent.filter("value is not null").select(F.lit(n).alias("number"), F.col("value").cast("string").alias("value"))
+               for n in kinds["orphans"]]
+    if parents:
+        counted = counted.join(functools.reduce(DataFrame.unionByName, parents), ["number", "value"], "left_anti")
+    measure = F.coalesce(*[F.when(F.col("number").isin(numbers), failing[kind]) for kind, numbers in kinds.items() if numbers])
+    failures = counted.groupBy("number").agg(F.sum(measure).alias("failures"))
+    declared = spark.createDataFrame([(n, c.name, c.warn_after, c.error_after) for n, c in enumerate(checks)],
+                                     "number int, test_name string, warn_after long, error_after long")
+    return declared.join(failures, "number", "left").select(
+        "test_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"), "warn_after", "error_after")
+
+
+def check_suite(checks: Sequence[Check | ColumnCheck]) -> DataFrame:
     """One row per check: ``test_name``, ``failures`` and ``status`` (pass, warn or fail)."""
-    rows = []
+    shared = [chk for chk in checks if isinstance(chk, ColumnCheck)]
+    rows = [_count_shared(shared)] if shared else []
     for chk in checks:
-        v = chk.violations()
-        measure = (F.coalesce(F.sum(chk.count_column), F.lit(0)) if chk.count_column
-                   else F.count(F.lit(1)))
-        failures = F.col("failures")
-        status = F.when(failures > chk.error_after, F.lit("fail"))
-        if chk.warn_after is not None:
-            status = status.when(failures > chk.warn_after, F.lit("warn"))
-        rows.append(v.agg(measure.cast("bigint").alias("failures"))
-                     .select(F.lit(chk.name).alias("test_name"), "failures")
-                     .withColumn("status", status.otherwise(F.lit("pass"))))
-    return functools.reduce(DataFrame.unionByName, rows)
+        if isinstance(chk, Check):
+            measure = (F.coalesce(F.sum(chk.count_column), F.lit(0)) if chk.count_column
+                       else F.count(F.lit(1)))
+            rows.append(chk.violations().agg(measure.cast("bigint").alias("failures")).select(
+                F.lit(chk.name).alias("test_name"), "failures", F.lit(chk.warn_after).cast("bigint").alias("warn_after"),
+                F.lit(chk.error_after).cast("bigint").alias("error_after")))
+    status = (F.when(F.col("failures") > F.col("error_after"), "fail")
+               .when(F.col("failures") > F.col("warn_after"), "warn").otherwise("pass"))
+    return functools.reduce(DataFrame.unionByName, rows).select("test_name", "failures", status.alias("status"))

@@ -144,11 +144,42 @@ def test_check_suite_reports_each_check(spark, people):
                    "rowcount": (4, "fail"), "warned": (2, "warn")}
 
 
+def test_shared_scans_count_what_single_checks_return(spark):
+    child = spark.createDataFrame([(1, "a", 5), (1, "b", None), (2, None, 7), (None, "a", 9), (3, " ", 7), (3, "c", 7)], "id int, v string, n long")
+    parent = spark.createDataFrame([(5, "x"), (None, "x"), (7, "y"), (7, "x")], "k int, side string")
+    empty = child.limit(0)
+    suite = Q.check_suite([
+        Q.failing_rows("null", child, F.col("v").isNull()), Q.failing_rows("expression", child, "n > 7"),
+        Q.repeated_values("unique", child, "id"), Q.found_values("accepted", child, "v", ~F.col("v").isin("a", "b")),
+        Q.orphans("parent", child, "n", parent, "k"), Q.orphans("side", child, "n", parent, "k", F.col("id") > 1, F.col("side") == "x"),
+        Q.orphans("no parent", child, "n", parent.limit(0), "k"), Q.repeated_values("empty", empty, "id"),
+        Q.failing_rows("warned", child, "n = 7", warn_after=2, error_after=3),
+        Q.Check("alone", lambda: Q.not_null(child, "id")),
+    ])
+    assert {r.test_name: (r.failures, r.status) for r in suite.collect()} == {
+        "null": (Q.not_null(child, "v").count(), "fail"), "expression": (1, "fail"), "unique": (Q.unique(child, "id").count(), "fail"),
+        "accepted": (Q.accepted_values(child, "v", ["a", "b"]).count(), "fail"), "parent": (Q.relationships(child, "n", parent, "k").count(), "fail"),
+        "side": (0, "pass"), "no parent": (5, "fail"), "empty": (0, "pass"), "warned": (3, "warn"), "alone": (1, "fail")}
+    assert Q.relationships(child, "n", parent, "k", F.col("id") > 1, F.col("side") == "x").count() == 0
+
+
+def test_each_mart_is_read_once_for_all_its_tests(spark, small_dir):
+    from martforge.plans.warehouse import Warehouse
+    wh = Warehouse.from_root(spark, small_dir)
+    wh.materialize_marts()
+    checks = jobs.mart_checks(wh)
+    assert len(checks) == 37 and all(isinstance(c, Q.ColumnCheck) for c in checks)
+    assert len({id(c.model) for c in checks}) == 7
+    plan = Q.check_suite(checks)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 7
+
+
 def test_all_checks_report_what_each_finds(spark, small_dir):
     found = {r.check_name: (r.failures, r.status) for r in jobs.run_all_checks(spark, small_dir).collect()}
     assert set(found) == {check.__name__ for check in jobs.ALL_CHECKS}
-    assert found["check_unique_combination"][0] == jobs.check_unique_combination(spark, small_dir).count()
-    assert found["check_not_null"][0] == jobs.check_not_null(spark, small_dir).count()
+    shared = {check.name for check in jobs.shared_checks(jobs.warehouse(spark, small_dir))}
+    for name in (*shared, "check_unique_combination"):
+        assert found[name][0] == getattr(jobs, name)(spark, small_dir).count(), name
     sides = [r.side for r in jobs.check_equality(spark, small_dir).collect()]
     assert found["check_equality"][0] == len(sides) + abs(2 * sides.count("a_minus_b") - len(sides))
     differences = jobs.check_equal_rowcount(spark, small_dir).collect()
