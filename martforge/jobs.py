@@ -20,7 +20,7 @@ from martforge.functions import columns as cols
 from martforge.operators import generate, graph, nested, reshape
 from martforge.plans import analytics as A
 from martforge.plans import checks as Q
-from martforge.plans import classifier, marts, staging
+from martforge.plans import catalogue, classifier, corrections, marts, staging
 from martforge.plans.warehouse import Warehouse, build_warehouse as _build_warehouse
 from martforge.session import scratch_folder, stored
 from martforge.sources.sinks import publish_view
@@ -121,6 +121,11 @@ def build_fact_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
     return _table(warehouse(spark, raw_root).fact_transactions, "build_fact_transactions")
 
 
+def build_dim_product_master(spark: SparkSession, raw_root: str, min_similarity: float = catalogue.MIN_SIMILARITY) -> DataFrame:
+    """Every product with its master product across clients, so that each is counted once."""
+    return _table(catalogue.product_master(warehouse(spark, raw_root).stg_products, min_similarity), "build_dim_product_master")
+
+
 def build_fact_payments(spark: SparkSession, raw_root: str) -> DataFrame:
     """Payment-grain fact: one row per staged payment, orphans included, with its order's customer and date."""
     wh = warehouse(spark, raw_root)
@@ -269,6 +274,31 @@ def products_bought_together(spark: SparkSession, raw_root: str) -> DataFrame:
     return A.products_bought_together(stored(A.shopping_baskets(warehouse(spark, raw_root).stg_transactions), "baskets"))
 
 
+def match_products_across_clients(spark: SparkSession, raw_root: str,
+                                  min_similarity: float = catalogue.MIN_SIMILARITY) -> DataFrame:
+    """Pairs of a client A and a client C product whose names share enough words."""
+    return catalogue.match_products(warehouse(spark, raw_root).stg_products, min_similarity)
+
+
+def price_deviation_at_order_time(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per product, what was billed against the catalogue price in force on each order's day."""
+    wh = warehouse(spark, raw_root)
+    return catalogue.price_deviation(wh.stg_transactions_keyed, wh.stg_orders_keyed, product_version_ranges(spark, wh))
+
+
+def month_close_restatement(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Revenue per client and month at the month's close and now, and the difference that late deliveries made."""
+    wh = warehouse(spark, raw_root)
+    return corrections.month_close_restatement(wh.stg_transactions_keyed, wh.stg_orders_keyed, wh.dim_client,
+                                               wh.start_date, wh.end_date)
+
+
+def recover_rejected_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders dropped for a bad date or missing customer, with what later copies or transactions tell."""
+    raw = _raw(spark, raw_root)
+    return corrections.recover_rejected_orders(raw.a_orders, raw.c_orders, warehouse(spark, raw_root).stg_transactions)
+
+
 def late_arrival_profile(spark: SparkSession, raw_root: str) -> DataFrame:
     """How many days after the order date staged orders were loaded, per client."""
     return A.late_arrival_profile(warehouse(spark, raw_root).stg_orders)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import cleanse as C
-from martforge.functions.columns import width_bucket
+from martforge.functions.columns import safe_add, safe_divide, safe_subtract, width_bucket
 from martforge.operators.dedup import CSV_FILE_ORDER, first_per_group, number_occurrences
 from martforge.operators.keys import number_rows
-from martforge.operators.reshape import pivot, union_all
+from martforge.operators.reshape import pivot, sorted_output, union_all
 from martforge.sources.tables import FEEDS
 
 REPORTED_METHODS = ("BankTransfer", "CreditCard", "PayPal")
@@ -112,11 +112,9 @@ def anomaly_audit(flagged_lines: DataFrame, order_summary: DataFrame, dim_client
         F.col("order_total").alias("amount"), "payment_status", "anomaly_notes")
     audit = lines.unionByName(orders, allowMissingColumns=True)
     audit = audit.join(F.broadcast(dim_client.select("client_key", "client_name")), "client_key", "left")
-    return (audit.select("client_name", "grain", "order_id", "transaction_id", "sku", "amount",
+    audit = audit.select("client_name", "grain", "order_id", "transaction_id", "sku", "amount",
                          "payment_status", "anomaly_notes", "client_key", "record_pos", "item_pos")
-                 .orderBy(F.col("client_key").asc_nulls_last(), F.col("order_id").asc_nulls_last(),
-                          F.col("grain").asc(), F.col("transaction_id").asc_nulls_last(),
-                          F.col("record_pos").asc_nulls_last(), F.col("item_pos").asc_nulls_last()))
+    return sorted_output(audit, ["client_key", "order_id", "grain", "transaction_id", "record_pos", "item_pos"])
 
 
 def orders_without_transactions(stg_orders: DataFrame, stg_transactions: DataFrame) -> DataFrame:
@@ -213,10 +211,10 @@ def net_payment_by_order(stg_payments: DataFrame) -> DataFrame:
     agg = stg_payments.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.sum(F.when(status == "SETTLED", F.col("amount"))).cast("decimal(38,2)").alias("settled_amount"),
         F.sum(F.when(status == "REFUNDED", F.abs("amount"))).cast("decimal(38,2)").alias("refunded_amount"))
-    s, r = F.coalesce("settled_amount", F.lit(0)), F.coalesce("refunded_amount", F.lit(0))
+    sides = ["settled_amount", "refunded_amount"]
     return agg.select("order_id", "settled_amount", "refunded_amount",
-                      (s + r).cast("decimal(38,2)").alias("gross_amount"),
-                      (s - r).cast("decimal(38,2)").alias("net_amount"))
+                      safe_add(sides).cast("decimal(38,2)").alias("gross_amount"),
+                      safe_subtract(sides).cast("decimal(38,2)").alias("net_amount"))
 
 
 def average_unit_price(fact_orders: DataFrame) -> DataFrame:
@@ -224,8 +222,7 @@ def average_unit_price(fact_orders: DataFrame) -> DataFrame:
     agg = fact_orders.filter(F.col("product_key") != -1).groupBy("client_key", "product_key").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
         F.sum("line_total").alias("revenue"))
-    return agg.withColumn("avg_price", F.try_divide(F.col("revenue").cast("double"),
-                                                    F.col("total_quantity").cast("double")))
+    return agg.withColumn("avg_price", safe_divide(F.col("revenue").cast("double"), F.col("total_quantity").cast("double")))
 
 
 def order_value_histogram(fact_transactions: DataFrame, min_value: float = 0, max_value: float = 1000,
