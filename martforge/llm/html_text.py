@@ -29,7 +29,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td
     tfoot th thead tr ul""".split())
 #: Elements whose text is never shown as part of the page's prose.
-UNSEEN = frozenset("script style template noscript title head textarea select option button svg math iframe object canvas".split())
+UNSEEN = frozenset("""script style template noscript title head textarea select option button svg iframe object canvas annotation
+    annotation-xml""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An open element of these kinds ends when one of the named elements begins.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -175,7 +176,7 @@ def text_blocks(html: str) -> tuple[list[str], list[Block]]:
         text = " ".join(joined.split())
         if text:
             block.score += LINK_WEIGHT * block.linked / len(joined)
-            block.score += SENTENCE_WEIGHT * (len(text) > 80) * (text[-1] in ".!?…。\"'”»)")
+            block.score += SENTENCE_WEIGHT * (text[-1] in ".!?…。\"'”»)")
             texts.append(text)
             blocks.append(block)
     return texts, blocks
