@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +31,17 @@ from martforge.session import stored
 SLOT_BITS = 22
 #: Slots counted in one row of partial counts.
 SEGMENT = 1 << 16
+#: Partial counts of one segment that a task adds up.
+MERGED_COUNTS = 256
+#: Bytes of text or tokens that a task works on at once; a longer row is still taken whole.
+BATCH_BYTES = 2 << 20
 #: Every prefix asks for one shared token more per so many tokens that two similar sets may differ in.
 SLACK_PER_MATCH = 2
 #: Further shared tokens that a prefix of common tokens may ask for.
 MORE_MATCHES = 6
-#: Classes compared with one another at once.
+#: Classes in a block, and their tokens, of which two blocks are compared at once; one longer text is still taken whole.
 BLOCK = 512
+BLOCK_TOKENS = 1 << 20
 #: Columns of the token matrix multiplied at once.
 MATRIX_COLUMNS = 4096
 
@@ -49,14 +55,14 @@ def shingles(text: bytes, width: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """One row per document (``row, doc_id, class, n_shingles``) and, per task, rows of token counts (``segment, counts``)."""
+    """One row per document (``row, doc_id, class, n_shingles``) and, per task, rows of token counts (``segment, part, counts``)."""
     schema = (f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, class long, n_shingles long, "
-              "segment int, counts binary")
+              "segment int, part int, counts binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.uint16)
         kind = None
-        for batch in common.groups(batches):
+        for batch in common.groups(batches, limit=BATCH_BYTES):
             kind = batch["doc_id"].type
             classes, sizes = [], []
             for text in common.text_bytes(batch["text"]):
@@ -68,29 +74,36 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                names=["row", "doc_id", "class", "n_shingles", "segment", "counts"])
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                names=["row", "doc_id", "class", "n_shingles", "segment", "part", "counts"])
         if kind is not None:
             parts = counts.reshape(-1, SEGMENT)
             n = len(parts)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(n, pa.int64()), pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-                 pa.array(range(n), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                names=["row", "doc_id", "class", "n_shingles", "segment", "counts"])
+                 pa.array(range(n), pa.int32()), pa.array([TaskContext.get().partitionId()] * n, pa.int32()),
+                 pa.array([p.astype(np.uint32).tobytes() for p in parts], pa.binary())],
+                names=["row", "doc_id", "class", "n_shingles", "segment", "part", "counts"])
 
     return stored(docs.mapInArrow(run, schema), "signatures")
 
 
 def _rarity(signatures: DataFrame) -> np.ndarray:
-    """Token counts of all documents by hash slot."""
+    """Token counts of all documents by hash slot, added up in rounds so that no task reads those of all others."""
     def add(pdf):
-        total = sum(np.frombuffer(c, np.uint16).astype(np.uint64) for c in pdf.counts)
+        total = np.zeros(SEGMENT, np.uint64)
+        for counts in pdf.counts:
+            total += np.frombuffer(counts, np.uint32)
         return pdf.head(1).assign(counts=np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes())
 
-    rows = (signatures.filter("segment is not null").select("segment", "counts")
-                      .groupBy("segment").applyInPandas(add, "segment int, counts binary").collect())
-    counts = np.zeros((1 << SLOT_BITS) // SEGMENT * SEGMENT, np.uint32).reshape(-1, SEGMENT)
-    for row in rows:
+    rows = signatures.filter("segment is not null").select("segment", "part", "counts")
+    last = rows.agg(F.max("part")).first()[0]
+    while last:
+        rows = (rows.withColumn("part", F.floor(F.col("part") / MERGED_COUNTS).cast("int"))
+                    .groupBy("segment", "part").applyInPandas(add, "segment int, part int, counts binary"))
+        last //= MERGED_COUNTS
+    counts = np.zeros(((1 << SLOT_BITS) // SEGMENT, SEGMENT), np.uint32)
+    for row in rows.collect():
         counts[row.segment] = np.frombuffer(row.counts, np.uint32)
     return counts.reshape(-1)
 
@@ -126,7 +139,7 @@ def prefix(tokens: np.ndarray, counts: np.ndarray, usual: int, percent: int) ->
 def _prefixes(docs: DataFrame, counts, usual: int, width: int, percent: int) -> DataFrame:
     """``row`` and the upper 48 bits of the tokens of its prefix, enough to find candidates."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in common.groups(batches):
+        for batch in common.groups(batches, limit=BATCH_BYTES):
             found = [prefix(shingles(t, width), counts.value, usual, percent) for t in common.text_bytes(batch["text"])]
             tokens = pa.array([(t[:n] >> np.uint64(16)).view(np.int64) for t, n, _ in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["row"], tokens], names=["row", "tokens"])
@@ -148,7 +161,7 @@ def unpack_tokens(packed: bytes) -> np.ndarray:
 def _sets(texts: DataFrame, counts, usual: int, width: int, percent: int) -> DataFrame:
     """``class, blocks`` with the whole ordered set, prefix length and matches asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in common.groups(batches):
+        for batch in common.groups(batches, limit=BATCH_BYTES):
             found = [prefix(shingles(t, width), counts.value, usual, percent) for t in common.text_bytes(batch["text"])]
             tokens, lengths, matches = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays(
@@ -217,7 +230,7 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
         rows = [*{r["class"]: r for r in rows}.values()]
         if len(rows) < 2:
             return
-        sets = [unpack_tokens(r["tokens"]) for r in rows]
+        sets = [unpack_tokens(r.pop("tokens")) for r in rows]
         links = linked(sets, np.array([r["length"] for r in rows]), np.array([r["matches"] for r in rows]), percent)
         root = _roots(len(rows), links)
         at = np.unique(links)
@@ -227,7 +240,7 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []
-        for batch in common.groups(batches, "tokens"):
+        for batch in common.groups(batches, "tokens", BATCH_BYTES):
             for row in batch.to_pylist():
                 if (row["leader"], row["first"], row["second"]) != key:
                     yield from finish(rows)
@@ -261,17 +274,19 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # A partner has at least ``percent`` of a set's size, and so asks for at least so many shared tokens.
     enough = (met.groupBy("class").agg(F.count(F.lit(1)).alias("matches")).join(classes, "class")
                  .filter(F.col("matches") >= usual_matches(F.floor(percent * F.col("n_shingles") / 100), percent)))
-    wanted = stored(enough.select("row", "class"), "wanted")
-    groups = stored(met.join(wanted.select("class"), "class").distinct(), "groups")
+    wanted = stored(enough.select("row", "class", "n_shingles"), "wanted")
+    groups = stored(met.join(wanted.select("class", "n_shingles"), "class").distinct(), "groups")
 
     # Blocks: a group of k blocks is compared in k * (k + 1) / 2 pairs of blocks.
-    sizes = stored(groups.groupBy("leader").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-                         .select("leader", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), "blocks")
+    sizes = stored(groups.groupBy("leader").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("tokens"))
+                         .filter("members > 1")
+                         .select("leader", F.ceil(F.greatest(F.col("members") / BLOCK, F.col("tokens") / BLOCK_TOKENS))
+                                            .cast("int").alias("blocks")), "blocks")
     own = F.pmod(F.xxhash64("class", "leader"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.col("leader"), F.least(own, other).alias("first"), F.greatest(own, other).alias("second")))
     members = (groups.join(sizes, "leader").groupBy("class").agg(F.flatten(F.collect_list(pairs)).alias("blocks"))
-                     .join(wanted, "class"))
+                     .join(wanted.select("row", "class"), "class"))
     # The join is on rows of full texts, of which each is needed once however many groups it is in.
     texts = keyed.hint("merge").join(members, "row")
     links = _compare(_sets(texts, counts, usual, width, percent)
