@@ -1,11 +1,13 @@
 """Personal data: e-mail and IP addresses, card and phone numbers.
 
 Fixed patterns give the base spans.  A character-level bidirectional LSTM with
-a CRF over its tags, trained here in numpy from spans labelled by the patterns,
-adds spans whose surroundings and characters look alike but which the patterns
-miss.  Every kind of span holds a digit or an at sign, so only the text around
-those characters is tagged, in overlapping windows; where windows disagree, the
-one in whose middle a character lies decides.
+a CRF over its tags adds what they miss: phone numbers without a plus sign, card
+numbers with dots, addresses written so that robots skip them, numbers that run
+into one another.  It is trained here in numpy, from the spans that the patterns
+find and from the same places with the span written in such another form, or
+with a date or plain number instead.  Every kind of span holds a digit or an at
+sign, so only the text around those characters is tagged, in overlapping windows;
+where windows disagree, the one in whose middle a character lies decides.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from martforge.llm import common
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labelled windows the tagger is trained on at most, those of smallest hash.
-TRAINING_WINDOWS = 2500
+TRAINING_WINDOWS = 1500
 #: Merged samples from which the driver takes the training windows.
 MERGED_SAMPLES = 32
 #: Characters tagged at once, and how far apart windows start.
@@ -41,6 +44,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
 _DIGITS = re.compile("[0-9]")
+_PHONE_CHARACTERS = re.compile(r"[+(]?[0-9][\x20().0-9/-]+[0-9]")
 
 Span = tuple[int, int, int]
 
@@ -48,13 +52,12 @@ Span = tuple[int, int, int]
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     end, at = 0, text.find("@")
     while at >= 0:
-        before = text[end:at]
-        start = end + len(before.rstrip(_LOCAL))
+        start = end + len(text[end:at].rstrip(_LOCAL))
         domain = _DOMAIN.match(text, at + 1) if start < at else None
+        end = domain.end() if domain else at + 1
         if domain:
-            end = domain.end()
             yield start, end
-        at = text.find("@", max(at + 1, end))
+        at = text.find("@", end)
 
 
 def _luhn(digits: str) -> bool:
@@ -88,13 +91,69 @@ def plausible(kind: int, text: str) -> bool:
     if kind == 1:
         parts = re.findall("[0-9]+", text)
         return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
-    return 13 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 9 <= len(digits) <= 15
+    if kind == 2:
+        return 13 <= len(digits) <= 19 and _luhn(digits)
+    # A bare run of digits may number anything.
+    return 9 <= len(digits) <= 15 and len(digits) < len(text) and _PHONE_CHARACTERS.fullmatch(text) is not None
+
+
+def other_forms(kind: int, text: str) -> list[str]:
+    """Ways to write a span that the patterns do not know."""
+    if kind == 0:
+        return [text.replace(".", "[.]"), text.replace("@", " @ "), text.replace("@", "(@)")]
+    if kind == 1:
+        return [text.replace(".", "[.]"), text.replace(".", " . "), text.replace(".", "(.)")]
+    digits = "".join(_DIGITS.findall(text))
+    if kind == 2:
+        return [mark.join(re.findall("[0-9]{1,4}", digits)) for mark in "./_"]
+    groups = re.findall("[0-9]+", text)
+    local = groups[1:] if len(groups) > 2 else groups
+    return [re.sub(r"^\+[0-9]+[\x20.-]*", "", text), ".".join(local), "00" + " ".join(groups), "/".join(local), "-".join(local),
+            "+" + "/".join(groups)]
+
+
+def decoys(text: str) -> list[str]:
+    """Dates, amounts and plain numbers of the digits of a span."""
+    digits = ("".join(_DIGITS.findall(text)) + "4071926358")[:12]
+    month, day = 1 + int(digits[2:4]) % 12, 1 + int(digits[4:6]) % 28
+    return [f"20{digits[:2]}-{month:02}-{day:02} {digits[6]}:{int(digits[7:9]) % 60:02}", f"{int(digits[:10]) + 10**9:,}", digits,
+            f"{digits[:5]}.{digits[5:9]}", f"{day:02}.{month:02}.20{digits[:2]}"]
+
+
+def rewritten(piece: str, tags: bytes) -> Iterator[tuple[str, np.ndarray]]:
+    """The window with its whole spans in another form, with decoys in their place, and run together."""
+    spans = [(k, a, b) for k, a, b in _runs(np.frombuffer(tags, np.uint8)) if a > 0 and b < len(piece)]
+    if not spans:
+        return
+    pick = common.xxhash.xxh3_64_intdigest(piece)
+
+    def replaced(change) -> tuple[str, np.ndarray]:
+        text, found, end = "", [], 0
+        for kind, a, b in spans:
+            text += piece[end:a]
+            for k, new in change(kind, piece[a:b]):
+                if k is not None:
+                    found.append((k, len(text), len(text) + len(new)))
+                text += new
+            end = b
+        text = (text + piece[end:])[:WINDOW]
+        return text, tag_window(found, 0, WINDOW)
+
+    def choose(forms: list[str]) -> str:
+        return forms[pick % len(forms)]
+
+    yield replaced(lambda kind, text: [(kind, choose(other_forms(kind, text)))])
+    if pick % 2:
+        yield replaced(lambda _, text: [(None, choose(decoys(text)))])
+    else:
+        number = f"+{pick % 89 + 1} {pick // 89 % 900 + 100} {pick // 10**6 % 900 + 100}-{pick // 10**9 % 9000 + 1000}"
+        yield replaced(lambda kind, text: [(3, number), (None, " "), (kind, text)] if kind == 2 else [(kind, text)])
 
 
 def windows(text: str) -> list[tuple[int, int]]:
     """Overlapping windows over all text near a digit or at sign."""
     out, region = [], None
-    for m in [*_TRIGGER.finditer(text), None]:
+    for m in chain(_TRIGGER.finditer(text), [None]):
         if region and (m is None or m.start() - CONTEXT > region[1]):
             start, end = region
             while True:
@@ -258,7 +317,10 @@ def tag_window(spans: list[Span], start: int, end: int) -> np.ndarray:
 
 
 def train_tagger(docs: DataFrame, limit: int = TRAINING_WINDOWS) -> Tagger:
-    """Train on up to ``limit`` windows of ``docs`` (``text``) labelled by the patterns; untrained without any."""
+    """Train on up to ``limit`` windows of ``docs`` (``text``) labelled by the patterns, and their rewritten forms.
+
+    Without any the tagger stays untrained and finds nothing.
+    """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.groups(batches):
             pieces, tags = [], []
@@ -278,47 +340,55 @@ def train_tagger(docs: DataFrame, limit: int = TRAINING_WINDOWS) -> Tagger:
     place = F.row_number().over(Window.partitionBy("merged").orderBy(*order))
     rows = (labelled.withColumn("place", place).filter(F.col("place") <= limit)
                     .orderBy(*order).limit(limit).select("piece", "tags").collect())
+    return taught([(r.piece, bytes(r.tags)) for r in rows])
+
+
+def taught(windows: list[tuple[str, bytes]]) -> Tagger:
+    """A tagger trained on labelled windows and on their rewritten forms."""
     tagger = Tagger.new()
-    if rows:
-        tagger.fit(encode([r.piece for r in rows]), np.array([[*r.tags] for r in rows]))
+    examples = [(piece, np.frombuffer(tags, np.uint8)) for piece, tags in windows]
+    examples += [new for piece, tags in windows for new in rewritten(piece, tags)]
+    if examples:
+        tagger.fit(encode([piece for piece, _ in examples]), np.stack([tags for _, tags in examples]).astype(np.int64))
     return tagger
 
 
 def added_spans(texts: list[str], base: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
     """Spans the tagger finds beside the base ones of each text."""
-    places = [(row, start, end) for row, text in enumerate(texts) for start, end in windows(text)]
-    votes: dict[int, dict[int, tuple[int, int]]] = {}
-    for at in range(0, len(places), TAGGED_AT_ONCE):
-        part = places[at:at + TAGGED_AT_ONCE]
-        found = tagger.tags(encode([texts[row][start:end] for row, start, end in part]))
-        for (row, start, end), tags in zip(part, found, strict=True):
-            decided = votes.setdefault(row, {})
-            for i in range(end - start):
-                middle = min(i, end - start - 1 - i)
-                if middle >= decided.get(start + i, (-1, 0))[0]:
-                    decided[start + i] = (middle, int(tags[i]))
+    places = ((row, start, end) for row, text in enumerate(texts) for start, end in windows(text))
+    tags: dict[int, np.ndarray] = {}
+    margins: dict[int, np.ndarray] = {}
+    while part := list(islice(places, TAGGED_AT_ONCE)):
+        found = tagger.tags(encode([texts[row][start:end] for row, start, end in part])).astype(np.uint8)
+        for (row, start, end), new in zip(part, found, strict=True):
+            if row not in tags:
+                tags[row], margins[row] = np.zeros(len(texts[row]), np.uint8), np.full(len(texts[row]), -1, np.int8)
+            inside = np.arange(end - start)
+            middle = np.minimum(inside, inside[::-1])
+            closer = start + np.flatnonzero(middle >= margins[row][start:end])
+            margins[row][closer], tags[row][closer] = middle[closer - start], new[closer - start]
     out: list[list[Span]] = [[] for _ in texts]
-    for row, decided in votes.items():
-        taken = base[row]
+    for row, decided in tags.items():
+        taken = np.zeros(len(decided), bool)
+        for _, start, end in base[row]:
+            taken[start:end] = True
         for kind, start, end in _runs(decided):
             piece = texts[row][start:end]
             start, end = start + len(piece) - len(piece.lstrip()), end - len(piece) + len(piece.rstrip())
-            if plausible(kind, piece) and all(end <= a or b <= start for _, a, b in taken):
+            if not taken[start:end].any() and plausible(kind, piece.strip()):
                 out[row].append((kind, start, end))
     return out
 
 
-def _runs(decided: dict[int, tuple[int, int]]) -> Iterator[Span]:
+def _runs(tags: np.ndarray) -> Iterator[Span]:
     """Spans of one kind in neighbouring characters."""
     run = None
-    for at in sorted(decided):
-        tag = decided[at][1]
-        kind = (tag - 1) // 2 if tag else None
-        if run and (kind != run[0] or at != run[2] or tag % 2):
+    for at in map(int, np.flatnonzero(tags)):
+        kind, begins = (int(tags[at]) - 1) // 2, tags[at] % 2
+        if run and (kind != run[0] or at != run[2] or begins):
             yield run
             run = None
-        if tag:
-            run = (kind, run[1] if run else at, at + 1)
+        run = (kind, run[1] if run else at, at + 1)
     if run:
         yield run
 
