@@ -1,8 +1,9 @@
 """Benchmark decontamination with a broadcast set of test n-grams.
 
 Benchmark texts are cut into windows of normalised words.  The windows, in
-blocks of bounded size, are broadcast; each document is scanned once per block.
-A window whose hash is in the set is compared word by word before it counts.
+blocks of bounded size, are broadcast one after the other; each document is
+scanned once per block.  A window whose hash is in the set is compared word by
+word before it counts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.llm import common
+from martforge.session import stored
 
 #: Benchmark windows broadcast at once; a larger benchmark takes several scans.
 BLOCK_WINDOWS = 200_000
@@ -92,8 +94,9 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFr
     common.require(benchmark, "item_id", "text")
     spark = docs.sparkSession
     marked = docs.drop(*[f.name for f in HIT_COLUMNS])
-    first = True
-    for block in [*_blocks(benchmark, width)] or [BenchmarkWindows([], width)]:
+    first, blocks = True, _blocks(benchmark, width)
+    block = next(blocks, None) or BenchmarkWindows([], width)
+    while block:
         tests = spark.sparkContext.broadcast(block)
 
         def compute(batch: pa.RecordBatch, tests=tests, first=first) -> list[pa.Array]:
@@ -113,7 +116,10 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFr
                     pa.array(items, pa.list_(pa.string()))]
 
         marked = common.add_columns(marked, compute, HIT_COLUMNS)
-        first = False
+        first, block = False, next(blocks, None)
+        if block:  # one block at a time takes memory, here and on the executors
+            marked = stored(marked, "marked")
+            tests.destroy()
     return marked
 
 

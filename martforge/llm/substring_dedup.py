@@ -28,6 +28,8 @@ from martforge.session import stored
 
 #: Words taken together when windows are merged before the shuffle.
 BATCH_WORDS = 1_000_000
+#: Bytes of text whose windows one group answers for; groups are as many as the input needs.
+GROUP_TEXT = 64 << 20
 
 #: Windows asked about (``bucket`` set) or answers to documents (``shard`` set), each packed for many documents.
 _MESSAGE = "bucket int, shard int, docs binary, owner binary, hashes binary"
@@ -50,6 +52,12 @@ def _packed(docs: DataFrame) -> DataFrame:
     return ids.mapInArrow(run, "doc_id long, row long, words binary")
 
 
+def _groups(docs: DataFrame) -> int:
+    """How many groups windows are spread over: one per core at least, and more as the texts grow."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_TEXT))
+
+
 def _unpack(blob: bytes) -> list[bytes]:
     return zstandard.ZstdDecompressor().decompress(blob).split()
 
@@ -146,13 +154,11 @@ def _unpacked(pdf: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np
     return np.concatenate(docs, axis=1), np.concatenate(owner), np.concatenate([np.frombuffer(h, np.uint64) for h in pdf.hashes])
 
 
-def _repeats(packed: DataFrame, candidates: Candidates, replies: bool, later_only: bool) -> DataFrame:
+def _repeats(packed: DataFrame, buckets: int, candidates: Candidates, replies: bool, later_only: bool) -> DataFrame:
     """``row, replies``: hashes of a document's candidate windows that also start in another one.
 
     With ``later_only`` the other document must have a smaller id.
     """
-    spark = packed.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("docs", pa.binary()),
                         ("owner", pa.binary()), ("hashes", pa.binary())])
 
@@ -198,12 +204,12 @@ def repeated_windows(docs: DataFrame, length: int = 13, doublings: int = 0) -> t
     Windows of half of ``length`` are searched first, then ``length``, then ``doublings`` times twice
     the last; a level looks only at windows that hold a repeat of the level before.
     """
-    packed = _packed(docs)
+    packed, groups = _packed(docs), _groups(docs)
     short = (length + 1) // 2
-    found = _repeats(packed, lambda w, _: smallest_windows(w, short, length), False, False)
+    found = _repeats(packed, groups, lambda w, _: smallest_windows(w, short, length), False, False)
     for level in range(doublings + 1):
         told = packed.join(found, "row")
-        found = _repeats(told, lambda w, a, s=short, n=length: extended_windows(w, a, s, n), True, level == doublings)
+        found = _repeats(told, groups, lambda w, a, s=short, n=length: extended_windows(w, a, s, n), True, level == doublings)
         short, length = length, 2 * length
     return packed, found
 
@@ -213,10 +219,10 @@ def longest_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
 
     Doubles until no candidate survives.  ``row`` is ``xxhash64(doc_id, text)``.
     """
-    packed, short, found = _packed(docs), (length + 1) // 2, None
-    replies = _repeats(packed, lambda w, _: smallest_windows(w, short, length), False, False)
+    packed, groups, short, found = _packed(docs), _groups(docs), (length + 1) // 2, None
+    replies = _repeats(packed, groups, lambda w, _: smallest_windows(w, short, length), False, False)
     while True:
-        replies = stored(_repeats(packed.join(replies, "row"), lambda w, a, s=short, n=length:
+        replies = stored(_repeats(packed.join(replies, "row"), groups, lambda w, a, s=short, n=length:
                                          extended_windows(w, a, s, n), True, False), "level")
         if replies.isEmpty():
             break
