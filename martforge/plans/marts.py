@@ -11,6 +11,7 @@ uses a shuffle join, where AQE splits a skewed customer's partition.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,10 @@ from martforge.functions import cleanse as C
 from martforge.operators.dedup import first_per_group, flag_duplicates
 from martforge.operators.generate import calendar_days
 from martforge.operators.keys import add_unknown_member, assign_dense_key, lookup_key
+from martforge.operators.reshape import union_all
 from martforge.plans.staging import LINE_KEY, LINE_ORDER, ORDER_KEY, order_key_of_lines, order_key_of_orders
 from martforge.session import run_timestamp
-
-# The static client list: id, display name, whether it delivers.
-CLIENTS = (("A", "Client A", True), ("B", "Client B", False), ("C", "Client C", True))
+from martforge.sources.tables import ANNOUNCED_CLIENTS, Client
 
 # The payment methods the business reports on, plus the fallback member.
 PAYMENT_METHODS = ("BankTransfer", "CreditCard", "PayPal", "Unknown")
@@ -55,18 +55,16 @@ FACT_TRANSACTION_COLUMNS = ("transaction_id", "order_id", "client_key", "custome
                             "unmatched_customer", "unmatched_date", "source_file", "loaded_at")
 
 
-def dim_client(spark: SparkSession, a_products: DataFrame, c_products: DataFrame,
-               run_time=None) -> DataFrame:
-    """The three clients with dense keys in client ID order and each client's delivery folder.
+def dim_client(spark: SparkSession, clients: Sequence[Client], raw: Mapping[str, DataFrame], run_time=None) -> DataFrame:
+    """Delivering and announced clients with dense keys in client ID order and each one's delivery folder.
 
     The folder is the first part of the client's catalogue file paths; a
     client that delivers nothing has none.
     """
-    rows = spark.createDataFrame(
-        [(i + 1, cid, name, active) for i, (cid, name, active) in enumerate(sorted(CLIENTS))],
-        "client_key bigint, client_id string, client_name string, is_active boolean")
-    folders = (a_products.select(F.lit("A").alias("client_id"), "_source_file")
-               .unionByName(c_products.select(F.lit("C").alias("client_id"), "_source_file"))
+    listed = {**{i: (name, False) for i, name in ANNOUNCED_CLIENTS.items()}, **{c.client_id: (c.name, True) for c in clients}}
+    rows = spark.createDataFrame([(n, i, *listed[i]) for n, i in enumerate(sorted(listed), 1)],
+                                 "client_key bigint, client_id string, client_name string, is_active boolean")
+    folders = (union_all([raw[c.products.table].select(F.lit(c.client_id).alias("client_id"), "_source_file") for c in clients])
                .groupBy("client_id")
                .agg(F.min(F.split_part("_source_file", F.lit("/"), F.lit(1))).alias("source_folder")))
     return (rows.join(F.broadcast(folders), "client_id", "left")
@@ -79,10 +77,10 @@ def dim_customer(stg_customer: DataFrame, clients: DataFrame, run_time=None) ->
     members = stg_customer.join(F.broadcast(clients.select("client_id", "client_key")), "client_id")
     keyed = assign_dense_key(members, [F.col("client_id").asc(), F.col("customer_id").asc_nulls_last()],
                              "customer_key")
-    tier = F.when(F.col("client_id") == "A", C.canonical_tier("loyalty_tier")).otherwise(F.col("loyalty_tier"))
     dim = keyed.select(
         "customer_key", "customer_id", "client_key", "first_name", "last_name",
-        C.full_name("first_name", "last_name").alias("full_name"), "email", tier.alias("loyalty_tier"),
+        C.full_name("first_name", "last_name").alias("full_name"), "email",
+        C.canonical_tier("loyalty_tier").alias("loyalty_tier"),
         "signup_source", "is_active", "is_email_valid", run_timestamp(run_time).alias("loaded_at"))
     return add_unknown_member(dim, UNKNOWN_CUSTOMER)
 

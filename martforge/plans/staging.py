@@ -4,10 +4,15 @@ Each function takes raw DataFrames and returns a lazy DataFrame; nothing
 runs until a sink or an action.  Rules follow one order everywhere: trim and
 null the raw text, conform columns per client, union the clients, then keep
 the first delivered copy of each natural key.
+
+The ``unify_*`` functions take any number of clients, as pairs of a declared
+feed and its raw rows; how a feed is conformed follows from its columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from martforge.functions import cleanse as C
 from martforge.operators import nested
 from martforge.operators.dedup import CSV_FILE_ORDER, dedup_first, first_per_group
 from martforge.operators.reshape import union_all
-from martforge.sources.tables import FEEDS
+from martforge.sources.tables import FEEDS, Feed
 
 # Order that defines "first delivered" for lines of transaction documents.
 LINE_ORDER = ("_loaded_at", "_source_file", "record_pos", "item_pos")
@@ -42,35 +47,42 @@ PARSED_LINE_COLUMNS = ("_source_file", "record_pos", "item_pos", "transaction_id
 
 
 
-def _null_string() -> Column:
-    return F.lit(None).cast("string")
-
-
 def cleaned(raw: DataFrame, table: str) -> DataFrame:
     """A raw CSV feed with every business field trimmed and null tokens nulled."""
     return C.clean_feed(raw, FEEDS[table].columns)
 
 
-def _lineage() -> list[Column]:
-    return [F.col(c) for c in CSV_FILE_ORDER]
+def _delivered(feed: Feed, column: str) -> Column:
+    """A text column, NULL where the feed lacks it."""
+    return F.col(column) if column in feed.columns else F.lit(None).cast("string").alias(column)
 
 
-def stage_customer(a_customers: DataFrame, c_customers: DataFrame) -> DataFrame:
-    """Unified customers, one row per client and customer ID (first delivered copy)."""
-    a = cleaned(a_customers, "a_customers").select(
-        "customer_id", "first_name", "last_name", "email",
-        F.coalesce("loyalty_tier", F.lit("UNKNOWN")).alias("loyalty_tier"),
-        "signup_source", C.parse_boolean("is_active").alias("is_active"),
-        F.lit("A").alias("client_id"), *_lineage())
-    c = cleaned(c_customers, "c_customers").select(
-        "customer_id", C.first_token("customer_name").alias("first_name"),
-        C.second_token("customer_name").alias("last_name"), "email",
-        C.segment_to_tier("segment").alias("loyalty_tier"), _null_string().alias("signup_source"),
-        C.parse_boolean("is_active").alias("is_active"), F.lit("C").alias("client_id"), *_lineage())
-    unified = union_all([a, c]).withColumn("is_email_valid", C.is_valid_email("email"))
+def _conformed(feed: Feed, raw: DataFrame, *columns: str | Column) -> DataFrame:
+    """A feed's rows with business fields trimmed and null tokens nulled, as ``columns``, client and lineage."""
+    return C.clean_feed(raw, feed.columns).select(*columns, F.lit(feed.client_id).alias("client_id"), *CSV_FILE_ORDER)
+
+
+def unify_customers(feeds: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
+    """Customers of all feeds, one row per client and customer ID (first delivered copy)."""
+    frames = []
+    for feed, raw in feeds:
+        first, last, tier = F.col("first_name"), F.col("last_name"), F.coalesce("loyalty_tier", F.lit("UNKNOWN"))
+        if "customer_name" in feed.columns:
+            first, last = C.first_token("customer_name"), C.second_token("customer_name")
+        if "segment" in feed.columns:
+            tier = C.map_codes(F.upper("segment"), feed.tiers or {}, "UNKNOWN")
+        frames.append(_conformed(
+            feed, raw, "customer_id", first.alias("first_name"), last.alias("last_name"), "email",
+            tier.alias("loyalty_tier"), _delivered(feed, "signup_source"), C.parse_boolean("is_active").alias("is_active")))
+    unified = union_all(frames).withColumn("is_email_valid", C.is_valid_email("email"))
     return dedup_first(unified, ["client_id", "customer_id"]).select(*STAGE_CUSTOMER_COLUMNS)
 
 
+def stage_customer(a_customers: DataFrame, c_customers: DataFrame) -> DataFrame:
+    """:func:`unify_customers` of clients A and C."""
+    return unify_customers([(FEEDS["a_customers"], a_customers), (FEEDS["c_customers"], c_customers)])
+
+
 # Internal join key between staged lines and staged orders.  Staged orders
 # are deduplicated on (client_id, ORDER_KEY), so the order lookup of the facts
 # reuses that partitioning.  A line without an order ID gets a key that no
@@ -90,23 +102,20 @@ def order_key_of_lines() -> Column:
 
 
 def stage_orders(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:
-    """Unified orders: first delivered copy per client and order, then only valid ones.
+    """:func:`unify_orders` of clients A and C."""
+    return unify_orders([(FEEDS["a_orders"], a_orders), (FEEDS["c_orders"], c_orders)]).select(*STAGE_ORDER_COLUMNS)
+
+
+def unify_orders(feeds: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
+    """Orders of all feeds: first delivered copy per client and order, then only valid ones.
 
     Validation runs after deduplication, so a bad first copy hides a later
-    good one; the flags of kept rows are therefore always false.
+    good one; the flags of kept rows are therefore always false.  The rows
+    carry the internal :data:`ORDER_KEY` and are partitioned on it.
     """
-    return stage_orders_keyed(a_orders, c_orders).select(*STAGE_ORDER_COLUMNS)
-
-
-def stage_orders_keyed(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:
-    """:func:`stage_orders` plus the internal :data:`ORDER_KEY`, partitioned on it."""
-    a = cleaned(a_orders, "a_orders").select(
-        "order_id", "customer_id", "order_date", "order_status",
-        C.strip_annotation("channel").alias("channel"), F.lit("A").alias("client_id"), *_lineage())
-    c = cleaned(c_orders, "c_orders").select(
-        "order_id", "customer_id", "order_date", "order_status", _null_string().alias("channel"),
-        F.lit("C").alias("client_id"), *_lineage())
-    keyed = union_all([a, c]).withColumn(ORDER_KEY, order_key_of_orders())
+    frames = [_conformed(feed, raw, "order_id", "customer_id", "order_date", "order_status",
+                         C.strip_annotation(_delivered(feed, "channel")).alias("channel")) for feed, raw in feeds]
+    keyed = union_all(frames).withColumn(ORDER_KEY, order_key_of_orders())
     first = dedup_first(keyed, ["client_id", ORDER_KEY])
     flagged = first.withColumns({
         "has_missing_date": C.parse_iso_date("order_date").isNull(),
@@ -117,30 +126,30 @@ def stage_orders_keyed(a_orders: DataFrame, c_orders: DataFrame) -> DataFrame:
                    .select(*STAGE_ORDER_COLUMNS, ORDER_KEY))
 
 
-def conform_products(a_products: DataFrame, c_products: DataFrame) -> DataFrame:
-    """Both catalogues cleaned and typed, every delivered row kept, with lineage."""
-    frames = []
-    for raw, table, client in ((a_products, "a_products", "A"), (c_products, "c_products", "C")):
-        frames.append(cleaned(raw, table).select(
-            "sku", "product_name", "category", C.parse_decimal("unit_price", 12, 2).alias("unit_price"),
-            "currency", C.parse_boolean("is_active").alias("is_active"),
-            F.lit(client).alias("client_id"), *_lineage()))
-    return union_all(frames).withColumn("is_price_valid", C.is_valid_price("unit_price"))
+def unify_products(feeds: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
+    """Catalogues of all feeds with typed prices, one row per client and SKU; bad prices are kept and flagged."""
+    frames = [_conformed(feed, raw, "sku", "product_name", "category", C.parse_decimal("unit_price", 12, 2).alias("unit_price"),
+                         "currency", C.parse_boolean("is_active").alias("is_active")) for feed, raw in feeds]
+    typed = union_all(frames).withColumn("is_price_valid", C.is_valid_price("unit_price"))
+    return dedup_first(typed, ["client_id", "sku"]).select(*STAGE_PRODUCT_COLUMNS)
 
 
 def stage_products(a_products: DataFrame, c_products: DataFrame) -> DataFrame:
-    """Unified catalogue with typed prices; bad prices are kept and flagged."""
-    typed = conform_products(a_products, c_products)
-    return dedup_first(typed, ["client_id", "sku"]).select(*STAGE_PRODUCT_COLUMNS)
+    """:func:`unify_products` of clients A and C."""
+    return unify_products([(FEEDS["a_products"], a_products), (FEEDS["c_products"], c_products)])
+
+
+def unify_payments(feeds: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
+    """Payments of all feeds, signed, with a refund-aware flag for suspicious amounts; one row per client and payment ID."""
+    frames = [_conformed(feed, raw, "payment_id", "order_id", "payment_method", C.parse_decimal("amount", 14, 2).alias("amount"),
+                         "currency", "status") for feed, raw in feeds]
+    flagged = union_all(frames).withColumn("has_negative_amt", C.flag_negative_payment("amount", "status"))
+    return dedup_first(flagged, ["client_id", "payment_id"]).select(*STAGE_PAYMENT_COLUMNS)
 
 
 def stage_payments(c_payments: DataFrame) -> DataFrame:
-    """Client C payments, signed, with a refund-aware flag for suspicious amounts."""
-    typed = cleaned(c_payments, "c_payments").select(
-        "payment_id", "order_id", "payment_method", C.parse_decimal("amount", 14, 2).alias("amount"),
-        "currency", "status", F.lit("C").alias("client_id"), *_lineage())
-    flagged = typed.withColumn("has_negative_amt", C.flag_negative_payment("amount", "status"))
-    return dedup_first(flagged, ["payment_id"]).select(*STAGE_PAYMENT_COLUMNS)
+    """:func:`unify_payments` of client C, the only one that delivers them."""
+    return unify_payments([(FEEDS["c_payments"], c_payments)])
 
 
 def parse_xml_transactions(a_transaction_docs: DataFrame, path_pattern: str = XML_PATH_PATTERN) -> DataFrame:
@@ -156,16 +165,23 @@ def parse_json_transactions(c_transaction_docs: DataFrame) -> DataFrame:
     return nested.json_items(records)
 
 
-def transaction_lines(a_transaction_docs: DataFrame, c_transaction_docs: DataFrame,
-                      xml_pattern: str = XML_PATH_PATTERN) -> DataFrame:
-    """Parsed lines of both clients with ``client_id`` and document ``_loaded_at``, before dedup.
+def unify_lines(documents: Iterable[tuple[str, DataFrame]], xml_pattern: str = XML_PATH_PATTERN) -> DataFrame:
+    """Parsed lines of all clients with ``client_id`` and document ``_loaded_at``, before dedup.
 
+    ``documents`` pairs client IDs with raw documents, XML (``_raw_xml``) or JSON (``_raw_json``).
     ``quantity`` is absolute; ``signed_quantity`` is as delivered.
     """
-    cols = [*PARSED_LINE_COLUMNS, "signed_quantity", "_loaded_at"]
-    a = parse_xml_transactions(a_transaction_docs, xml_pattern).select(*cols, F.lit("A").alias("client_id"))
-    c = parse_json_transactions(c_transaction_docs).select(*cols, F.lit("C").alias("client_id"))
-    return union_all([a, c])
+    frames = []
+    for client_id, docs in documents:
+        lines = parse_xml_transactions(docs, xml_pattern) if "_raw_xml" in docs.columns else parse_json_transactions(docs)
+        frames.append(lines.select(*PARSED_LINE_COLUMNS, "signed_quantity", "_loaded_at", F.lit(client_id).alias("client_id")))
+    return union_all(frames)
+
+
+def transaction_lines(a_transaction_docs: DataFrame, c_transaction_docs: DataFrame,
+                      xml_pattern: str = XML_PATH_PATTERN) -> DataFrame:
+    """:func:`unify_lines` of clients A and C."""
+    return unify_lines([("A", a_transaction_docs), ("C", c_transaction_docs)], xml_pattern)
 
 
 def stage_transactions_from_lines(lines: DataFrame) -> DataFrame:

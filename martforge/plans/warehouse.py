@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martforge.plans import marts, staging
 from martforge.session import time_ordered_id
 from martforge.sources.sinks import publish_view, write_new
-from martforge.sources.tables import RawTables
+from martforge.sources.tables import CLIENTS, Client, Feed, RawTables
 
 
 def latest_build(spark: SparkSession, out_root: str, relation: str) -> DataFrame:
@@ -45,14 +45,15 @@ class Warehouse:
 
     ``raw`` maps raw table names to DataFrames (a :class:`RawTables` works).
     ``run_time`` stamps every dimension row; calendar bounds default to the
-    reporting period.
+    reporting period.  ``clients`` declares whose feeds are read.
     """
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame] | RawTables,
                  run_time: _dt.datetime | str | None = None,
-                 start_date=marts.CALENDAR_START, end_date=marts.CALENDAR_END):
+                 start_date=marts.CALENDAR_START, end_date=marts.CALENDAR_END, clients: Sequence[Client] = CLIENTS):
         self.spark = spark
         self.raw = raw
+        self.clients = clients
         if run_time is None:
             run_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self.run_time = run_time
@@ -65,14 +66,19 @@ class Warehouse:
         return cls(spark, RawTables(spark, root), **kwargs)
 
     # --- staging ---
+    def _feeds(self, subject: str) -> list[tuple[Feed, DataFrame]]:
+        """Each client's feed on a subject with its raw rows."""
+        feeds = [getattr(c, subject) for c in self.clients]
+        return [(feed, self.raw[feed.table]) for feed in feeds if feed]
+
     @functools.cached_property
     def stg_customer(self) -> DataFrame:
-        return staging.stage_customer(self.raw["a_customers"], self.raw["c_customers"])
+        return staging.unify_customers(self._feeds("customers"))
 
     @functools.cached_property
     def stg_orders_keyed(self) -> DataFrame:
         """Staged orders with the internal order key the line lookups join on."""
-        return staging.stage_orders_keyed(self.raw["a_orders"], self.raw["c_orders"])
+        return staging.unify_orders(self._feeds("orders"))
 
     @functools.cached_property
     def stg_orders(self) -> DataFrame:
@@ -80,16 +86,16 @@ class Warehouse:
 
     @functools.cached_property
     def stg_products(self) -> DataFrame:
-        return staging.stage_products(self.raw["a_products"], self.raw["c_products"])
+        return staging.unify_products(self._feeds("products"))
 
     @functools.cached_property
     def stg_payments(self) -> DataFrame:
-        return staging.stage_payments(self.raw["c_payments"])
+        return staging.unify_payments(self._feeds("payments"))
 
     @functools.cached_property
     def transaction_lines(self) -> DataFrame:
-        """Parsed lines of both clients before deduplication."""
-        return staging.transaction_lines(self.raw["a_transaction_docs"], self.raw["c_transaction_docs"])
+        """Parsed lines of all clients before deduplication."""
+        return staging.unify_lines([(c.client_id, self.raw[c.documents]) for c in self.clients])
 
     @property
     def stg_transactions_keyed(self) -> DataFrame:
@@ -134,7 +140,7 @@ class Warehouse:
     # --- dimensions ---
     @functools.cached_property
     def dim_client(self) -> DataFrame:
-        return marts.dim_client(self.spark, self.raw["a_products"], self.raw["c_products"], self.run_time)
+        return marts.dim_client(self.spark, self.clients, self.raw, self.run_time)
 
     @functools.cached_property
     def dim_customer(self) -> DataFrame:
@@ -216,7 +222,7 @@ class Warehouse:
 
 def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTables, out_root: str,
                     run_time: _dt.datetime | str | None = None, start_date=marts.CALENDAR_START,
-                    end_date=marts.CALENDAR_END) -> DataFrame:
+                    end_date=marts.CALENDAR_END, clients: Sequence[Client] = CLIENTS) -> DataFrame:
     """Build and publish every model; return one row per relation with its row count.
 
     Staging relations are published as views; staged lines are written once
@@ -227,7 +233,7 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTable
     deletes what is already there (:func:`latest_build` finds the newest).
     A rerun on the same input gives the same rows and counts.
     """
-    wh = Warehouse(spark, raw, run_time, start_date, end_date)
+    wh = Warehouse(spark, raw, run_time, start_date, end_date, clients)
     build = time_ordered_id()
     root = f"{out_root.rstrip('/')}/build={build}"
     published: dict[str, DataFrame] = {}
@@ -256,3 +262,23 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame] | RawTable
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count")
               for name, df in published.items()]
     return functools.reduce(DataFrame.unionByName, counts)
+
+
+def rows_by_client(spark: SparkSession, clients: Sequence[Client] = CLIENTS) -> DataFrame:
+    """``client_id, relation, row_count`` of the relations that :func:`build_warehouse` published in this session.
+
+    Every client has a row for every relation that holds client data, with 0 where it has no rows;
+    Unknown members belong to no client.  It shows whether a new client's data arrived in full.
+    """
+    keys = spark.table("build_dim_client").select("client_id", "client_key")
+    counts = []
+    for name in (*STAGING_RELATIONS, "build_dim_customer", "build_dim_product", *FACT_RELATIONS):
+        rows = spark.table(name)
+        if "client_id" not in rows.columns:
+            if name in DIMENSION_RELATIONS:
+                rows = rows.filter(F.col(f"{name.removeprefix('build_dim_')}_key") != -1)
+            rows = rows.select("client_key").join(F.broadcast(keys), "client_key")
+        found = rows.groupBy("client_id").agg(F.count(F.lit(1)).alias("row_count"))
+        listed = spark.createDataFrame([(c.client_id, name) for c in clients], "client_id string, relation string")
+        counts.append(listed.join(found, "client_id", "left").fillna(0, ["row_count"]))
+    return functools.reduce(DataFrame.unionByName, counts)

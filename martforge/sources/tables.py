@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.functions.cleanse import SEGMENT_TIERS
+
 # Lineage columns carried by every CSV-landed raw table.
 LINEAGE_COLUMNS = ("_source_file", "_file_row", "_loaded_at")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A delivered CSV feed: raw table name, client, business columns by position, and the
-    folder (relative to the landing root) its files arrive in."""
+    """A delivered CSV feed: raw table name, client, business columns by position, the
+    folder (relative to the landing root) its files arrive in, and the loyalty tier that each
+    code of a ``segment`` column (in upper case) stands for."""
 
     table: str
     client_id: str
     columns: tuple[str, ...]
     folder: str
+    tiers: Mapping[str, str] | None = None
 
 
 # The seven CSV feeds of the two delivering clients (client C's files sit in a
@@ -32,7 +37,7 @@ FEEDS = {
     "a_products": Feed("a_products", "A", ("sku", "product_name", "category", "unit_price",
                                            "currency", "is_active"), "client_a/products"),
     "c_customers": Feed("c_customers", "C", ("customer_id", "customer_name", "email", "segment", "is_active"),
-                        "client_b/customers"),
+                        "client_b/customers", SEGMENT_TIERS),
     "c_orders": Feed("c_orders", "C", ("order_id", "customer_id", "order_date", "order_status"),
                      "client_b/orders"),
     "c_products": Feed("c_products", "C", ("sku", "product_name", "category", "unit_price",
@@ -50,6 +55,35 @@ DOCUMENT_FEEDS = {"a_transaction_docs": ("_raw_xml", "client_a/transactions"),
 RAW_TABLES = (*FEEDS, *DOCUMENT_TABLES)
 
 
+@dataclass(frozen=True)
+class Client:
+    """A delivering client: its feeds and its table of transaction documents, XML (``_raw_xml``) or JSON (``_raw_json``).
+
+    This declaration is all it takes to bring a client into the warehouse.
+    Staging follows from the columns: names come whole (``customer_name``) or
+    in parts, tiers as words (``loyalty_tier``) or codes (``segment``), and
+    what a feed lacks is NULL.
+    """
+
+    client_id: str
+    name: str
+    customers: Feed
+    orders: Feed
+    products: Feed
+    documents: str
+    payments: Feed | None = None
+
+
+CLIENTS = (
+    Client("A", "Client A", FEEDS["a_customers"], FEEDS["a_orders"], FEEDS["a_products"], "a_transaction_docs"),
+    Client("C", "Client C", FEEDS["c_customers"], FEEDS["c_orders"], FEEDS["c_products"], "c_transaction_docs",
+           FEEDS["c_payments"]),
+)
+
+# Clients that are listed although they deliver nothing yet.
+ANNOUNCED_CLIENTS = {"B": "Client B"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
