@@ -1,17 +1,18 @@
 """License texts and notices in documents, by conditional compression.
 
 A wording in which few words are changed still has a long run of words that is
-not.  Wherever such a run occurs, the words around it are compared with the
-wording, and it is confirmed only if hardly any are missing or changed.  The
-passage is then compressed once on its own and once with the wording as a raw
-dictionary.  The more a dictionary saves, the more the two have in common, so
-among wordings that claim the same words the one that saves most is taken.
+not.  Wherever such a run occurs, a block as long as the wording is a candidate.
+Each block is compressed on its own and with every wording as a raw dictionary.
+The more a dictionary saves, the more the two have in common, so the wordings are
+tried in the order of their savings until one is there with hardly any words
+missing or changed; the exact differences decide between those that save about the
+same.  Where blocks overlap, the passage for which compression saves most is taken.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -49,11 +50,17 @@ WORDINGS: dict[str, tuple[str, ...]] = {
     "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
                 """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
-        later version.""", "SPDX-License-Identifier: GPL-2.0-only"),
+        later version.""", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
                 """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-        later version.""", "SPDX-License-Identifier: GPL-3.0-only"),
+        later version.""", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    "LGPL-2.1": ("""This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+        Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any
+        later version.""", "SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    "LGPL-3.0": ("""This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version.""", "SPDX-License-Identifier: LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-or-later"),
     "MPL-2.0": ("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""", "SPDX-License-Identifier: MPL-2.0"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -62,11 +69,17 @@ WORDINGS: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
-                "Released under CC0 1.0."),
+                "Released under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"),
+    "Public-Domain": ("This work is in the public domain.", "This work is dedicated to the public domain."),
+    "MIT OR Apache-2.0": ("SPDX-License-Identifier: MIT OR Apache-2.0", "SPDX-License-Identifier: Apache-2.0 OR MIT",
+                          "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
 }
 
 #: Share of a wording's words that may be missing or changed.
 MOST_CHANGED = 0.1
+#: Savings from this share of the winner's on are too close to tell versions of a licence apart.
+CLOSE = 0.9
 
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Marks, blanks and the line break after a wording's last word.
@@ -83,9 +96,12 @@ def _compressor(wording: str | None) -> zstandard.ZstdCompressor:
 
 
 class Wording(NamedTuple):
+    """A licence's words, how many may be changed, and by its longest word each run to look for: start, end, place of that word."""
+
     license: str
     words: list[str]
     most_changed: int
+    runs: dict[str, list[tuple[int, int, int]]]
     compressor: zstandard.ZstdCompressor
 
 
@@ -103,22 +119,25 @@ class Match(NamedTuple):
 
 
 @lru_cache(maxsize=1)
-def _wordings() -> tuple[zstandard.ZstdCompressor, dict[str, list[tuple[Wording, int, int, int]]]]:
-    """The plain compressor, and by its longest word each run of words to look for: wording, start, end, place of that word.
+def _wordings() -> tuple[zstandard.ZstdCompressor, list[Wording], dict[str, list[Wording]]]:
+    """The plain compressor, all wordings, and those that have a run with a given longest word.
 
     A wording is cut into one run more than it may have changes, so one run at least is always whole.
     """
-    runs: dict[str, list[tuple[Wording, int, int, int]]] = {}
+    known, by_word = [], {}
     for name, wordings in WORDINGS.items():
         for text in wordings:
             words = _words(text)
             most = int(MOST_CHANGED * len(words))
-            wording = Wording(name, words, most, _compressor(text))
             cuts = [len(words) * i // (most + 1) for i in range(most + 2)]
+            runs: dict[str, list[tuple[int, int, int]]] = {}
             for start, end in zip(cuts, cuts[1:], strict=False):
                 at = max(range(start, end), key=lambda i: len(words[i]))
-                runs.setdefault(words[at], []).append((wording, start, end, at))
-    return _compressor(None), runs
+                runs.setdefault(words[at], []).append((start, end, at))
+            known.append(Wording(name, words, most, runs, _compressor(text)))
+            for word in runs:
+                by_word.setdefault(word, []).append(known[-1])
+    return _compressor(None), known, by_word
 
 
 def _words(text: str) -> list[str]:
@@ -152,32 +171,74 @@ def fewest_changes(words: Sequence[str], text: Sequence[str], most: int) -> tupl
     return None
 
 
-def confirmed(text: str) -> list[Match]:
-    """Every wording that ``text`` holds, in text order; of those that share words, the one that saves most."""
-    plain, runs = _wordings()
-    words = _words(text)
-    places: dict[tuple[int, int, int], tuple[Wording, list[str]]] = {}
-    whole: dict[int, int] = {}  # by wording: end of its last place without changes
-    for here, word in enumerate(words):
-        for wording, start, end, at in runs.get(word, ()):
-            first = here - at + start
-            if first < whole.get(id(wording), 0) or words[max(first, 0):first + end - start] != wording.words[start:end]:
-                continue
-            most = wording.most_changed
+def _starts(words: Sequence[str], here: int, wording: Wording) -> Iterator[tuple[int, int]]:
+    """Where the wording would start, and where in it the run starts, for each of its runs whose longest word is at ``here``."""
+    for start, end, at in wording.runs.get(words[here], ()):
+        first = here - at + start
+        if first >= 0 and words[first:first + end - start] == wording.words[start:end]:
+            yield first - start, start
+
+
+def _difference(words: Sequence[str], wording: Wording) -> tuple[int, int, list[str]] | None:
+    """First and last place of a wording in a block and its changes; the place with the fewest, or None."""
+    best = None
+    most = wording.most_changed
+    for here in range(len(words)):
+        for first, start in _starts(words, here, wording):
+            first += start
             before = fewest_changes(wording.words[:start][::-1], words[max(0, first - start - most):first][::-1], most)
             if before is None:
                 continue
             first -= before[0]
             found = fewest_changes(wording.words, words[first:first + len(wording.words) + most], most)
-            if found:
-                places[id(wording), first, first + found[0]] = wording, found[1]
+            if found and (best is None or len(found[1]) < len(best[2])):
+                best = first, first + found[0], found[1]
                 if not found[1]:
-                    whole[id(wording)] = first + found[0]
-    if not places:
+                    return best
+    return best
+
+
+@lru_cache(maxsize=4096)
+def _winner(block: str) -> tuple[Wording, int, int, list[str]] | None:
+    """The wording that a block holds, its place and changes.
+
+    Wordings are tried in the order of their savings.  Of the first one that is there and those that
+    save about as much, the one with the fewest words changed is taken.
+    """
+    plain, known, _ = _wordings()
+    content, words = block.encode(), _words(block)
+    alone = len(plain.compress(content))
+    savings = [alone - len(wording.compressor.compress(content)) for wording in known]
+    best, least = None, 0.0
+    for at in sorted(range(len(known)), key=lambda i: -savings[i]):
+        if best and savings[at] < least:
+            break
+        found = _difference(words, known[at])
+        if found and best is None:
+            least = CLOSE * savings[at]
+        if found and (best is None or len(found[2]) < len(best[3])):
+            best = known[at], *found
+    return best
+
+
+def confirmed(text: str) -> list[Match]:
+    """Every wording that ``text`` holds, in text order; of those that share words, the one that saves most."""
+    plain, _, by_word = _wordings()
+    words = _words(text)
+    blocks = {(max(0, start - wording.most_changed), min(len(words), start + len(wording.words) + wording.most_changed))
+              for here, word in enumerate(words) for wording in by_word.get(word, ())
+              for start, _ in _starts(words, here, wording)}
+    if not blocks:
         return []
     spans = [m.span() for m in _WORD.finditer(text)]
+    places: dict[tuple[int, int, str], tuple[Wording, list[str]]] = {}
+    for first, last in blocks:
+        found = _winner(_even(text[spans[first][0]:spans[last - 1][1]]))
+        if found:
+            wording, start, end, changes = found
+            places[first + start, first + end, wording.license] = wording, changes
     matches = []
-    for (_, first, last), (wording, changes) in places.items():
+    for (first, last, _), (wording, changes) in places.items():
         start, end = spans[first][0], _REST.match(text, spans[last - 1][1]).end()
         content = _even(text[start:end]).encode()
         alone = len(plain.compress(content))
