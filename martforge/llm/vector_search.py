@@ -170,16 +170,18 @@ def _block(exact: DataFrame, cells: DataFrame, queries: DataFrame, shift: int, k
     for row in kth:
         at = np.searchsorted(ids, row.query_id)
         floor[at] = row.centre - 2 * slack[at]
-    near = stored(_scan(cells, shared, shift, k, context.broadcast(floor))
-                  .withColumn("place", F.row_number().over(by_score.orderBy(F.desc("centre"), "vec_id"))), "candidates")
-    first = stored(_exact(near.filter(F.col("place") <= k), exact, shared), "first")
-    # Whatever can't reach the k-th score read so far needs no reading.
-    reached = first.groupBy("query_id").agg(F.min("score").alias("least"))
+    near = stored(_scan(cells, shared, shift, k, context.broadcast(floor)), "candidates")
+    # Both rankings keep k rows of each task before they shuffle, however many candidates a query has.
+    promising = (near.withColumn("place", F.row_number().over(by_score.orderBy(F.desc("centre"), "vec_id")))
+                     .filter(F.col("place") <= k))
+    # Whatever can't reach the k-th of the scores read first needs no reading.
+    reached = _exact(promising, exact, shared).groupBy("query_id").agg(F.min("score").alias("least"))
     slacks = exact.sparkSession.createDataFrame([(int(q), int(s)) for q, s in zip(ids, slack, strict=True)],
                                                 "query_id long, slack long")
-    rest = (near.filter(F.col("place") > k).join(reached, "query_id").join(F.broadcast(slacks), "query_id")
+    bounds = stored(reached.join(F.broadcast(slacks), "query_id"), "bounds")
+    rest = (near.join(F.broadcast(bounds), "query_id")
                 .filter(F.col("centre") + F.col("slack") >= 2 * F.col("least")).select("query_id", "vec_id"))
-    ranked = first.unionByName(_exact(rest, exact, shared)).withColumn(
+    ranked = _exact(rest, exact, shared).withColumn(
         "rank", F.row_number().over(by_score.orderBy(F.desc("score"), "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
