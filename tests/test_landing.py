@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.plans import landing
-from martforge.sources.files import csv_rejects, field_count, scan_csv
+from martforge.sources.files import csv_rejects, field_count, scan_csv, scan_documents
 from martforge.sources.sinks import current_table, publish_table
 from martforge.streaming.documents import incremental_xml_records
 
@@ -204,3 +204,22 @@ def test_scan_csv_can_drop_malformed_lines(spark, scratch):
     assert kept == ["ORD-1"]
     padded = scan_csv(spark, scratch, ORDERS, "2026-01-01 00:00:00").orderBy("_file_row").collect()
     assert [(r.order_id, r.channel) for r in padded] == [("ORD-1", "Web"), ("ORD-2", None), ("ORD-3", "Web")]
+
+
+def test_new_files_are_listed_once_and_in_few_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_LOAD", 40)
+    few = 2 * spark.sparkContext.defaultParallelism
+    for n in range(100):
+        put(scratch, f"in/client_a/orders/2025-11-01/o{n:02d}.csv", f"h\r\nORD-{n},C,2025-11-01,DONE,Web\r\n")
+    listings, listed = [], landing.delivered_files
+    monkeypatch.setattr(landing, "delivered_files", lambda *a: listings.append(a[-1]) or listed(*a))
+    assert landing.load_new_files(spark, f"{scratch}/in", f"{scratch}/raw")["a_orders"] == 100
+    assert listings.count("client_a/orders") == 1
+
+    names = [f"{scratch}/in/client_a/orders/2025-11-01/o{n:02d}.csv" for n in range(100)]
+    spark.sparkContext.setJobGroup("listing", "")
+    scan_documents(spark, f"{scratch}/in", ".*", "text", files=names)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and all(tracker.getStageInfo(s).numTasks <= few for s in stages)
