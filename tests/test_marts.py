@@ -1,11 +1,13 @@
 """Invariants of the warehouse on the sample tables, and runs over the odd sample."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martforge import jobs
+from martforge.plans import marts
 from martforge.plans.warehouse import Warehouse
 
 RUN = "2026-01-01 00:00:00"
@@ -106,3 +108,17 @@ def test_sorted_output_puts_nulls_last(spark):
     from martforge.operators.reshape import sorted_output
     df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3)], "k string, v int")
     assert [r.k for r in sorted_output(df, ["k"]).collect()] == ["a", "b", None]
+
+
+def test_lines_are_rolled_up_before_orders_are_looked_up(spark):
+    line = ("T1", "O1", "A", "C1", "PayPal", 2, Decimal("2.50"), Decimal("7.50"), "f.xml", None)
+    lines = spark.createDataFrame([line, (*line[:5], 1, *line[6:])], (
+        "transaction_id string, order_id string, client_id string, customer_id string, payment_method string, quantity bigint, "
+        "unit_price decimal(12,2), payment_amount decimal(14,2), _source_file string, _loaded_at timestamp_ntz"))
+    orders = spark.createDataFrame([("A", "O1", "2025-11-01", "DONE", "Web")],
+                                   "client_id string, order_id string, order_date string, order_status string, channel string")
+    headers = marts.rollup_lines(lines, orders)
+    found = headers.select("item_count", "total_line_amount", "order_status", "order_channel", "_mf_order_date").collect()
+    assert [tuple(r) for r in found] == [(2, Decimal("7.50"), "DONE", "Web", "2025-11-01")]
+    plan = headers._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
