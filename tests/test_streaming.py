@@ -1,11 +1,13 @@
 """Continuous staging of transaction documents: copies within and across micro-batches, restarts, daily revenue."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from martforge.plans import staging
+from martforge.session import session_settings
 from martforge.sources.files import scan_documents
 from martforge.streaming import documents
 from tests.conftest import rows
@@ -63,3 +65,14 @@ def test_a_replayed_batch_counts_once(spark, scratch, monkeypatch):
     assert spark.read.parquet(f"{out}/lines").count() == 4
     assert documents.staged_lines(spark, out).count() == 2
     assert sum(r.line_count for r in documents.daily_revenue(spark, out).collect()) == 2
+
+
+@pytest.mark.parametrize("asked", [None, 3])
+def test_state_has_few_partitions_per_core_or_as_many_as_asked(spark, scratch, asked):
+    most = spark.sparkContext.defaultParallelism * 2
+    deliver(f"{scratch}/in", "a", 1, order(1))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(most + 1)}):
+        documents.stream_stage_lines(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint", state_partitions=asked)
+    state = f"{scratch}/checkpoint/state/0".removeprefix("file:")
+    assert sum(name.isdigit() for name in os.listdir(state)) == (asked or most)
+    assert documents.staged_lines(spark, f"{scratch}/out").count() == 1
