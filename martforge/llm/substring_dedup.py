@@ -6,15 +6,21 @@ doubled again.  At the first level each full window is represented by the
 short window of smallest hash inside it, so equal full windows pick equal
 representatives and a quarter of all positions suffices.
 
-Within a batch of documents equal windows are merged before anything is
+Within a batch of documents equal windows are merged before they are
 shuffled: only the batch's smallest document speaks for a window, so a
 passage found in a third of all documents sends one entry per batch.
+
+Disk is the scarce thing here.  The words are shuffled once, and every level
+reads them from there; windows are sent compressed, those of the first level by
+a part of their hash, as a window taken for a repeat by mistake is found out at
+the next level.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,6 +28,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.llm import common
 from martforge.session import stored
@@ -30,26 +37,48 @@ from martforge.session import stored
 BATCH_WORDS = 1_000_000
 #: Bytes of text whose windows one group answers for; groups are as many as the input needs.
 GROUP_TEXT = 64 << 20
+#: Bits dropped from the hashes of the short windows of the first level.
+DROPPED_BITS = np.uint64(24)
 
-#: Windows asked about (``bucket`` set) or answers to documents (``shard`` set), each packed for many documents.
-_MESSAGE = "bucket int, shard int, docs binary, owner binary, hashes binary"
-_ANSWER = "shard int, docs binary, owner binary, hashes binary"
+#: Answers to documents, packed for many documents of one group, or windows that a group is asked about.
+_ANSWER = "place int, docs binary, owner binary, hashes binary"
+_MESSAGE = f"{_ANSWER}, asks boolean"
 _NO_DOC = np.iinfo(np.int64).max
 
 Candidates = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+@cache
+def _press() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=1)
+
+
+def _shrunk(values: np.ndarray) -> bytes:
+    """Compressed numbers: all first bytes, then all second ones and so on, so that unused high bytes cost nothing."""
+    return _press().compress(np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes())
+
+
+def _grown(blob: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`_shrunk` compressed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
-    """``doc_id, row, words``: the words of each text, joined by blanks and compressed."""
+    """``doc_id, row, words``: the words of each text, joined by blanks and compressed.
+
+    Dealt out by ``row``, which is never null: searches and joins by ``row`` within one query then share this shuffle.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=1)
         for batch in common.groups(batches):
-            words = [press.compress(b" ".join(t.split())) for t in common.text_bytes(batch["text"])]
+            words = [_press().compress(b" ".join(t.split())) for t in common.text_bytes(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(words, pa.binary())],
                                              names=["doc_id", "row", "words"])
 
     ids = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    return ids.mapInArrow(run, "doc_id long, row long, words binary")
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("row", T.LongType(), False),
+                           T.StructField("words", T.BinaryType(), False)])
+    return ids.mapInArrow(run, schema).repartition("row")
 
 
 def _groups(docs: DataFrame) -> int:
@@ -75,7 +104,7 @@ def _batches(batches: Iterator[pa.RecordBatch], replies: bool) -> Iterator[tuple
             ids.append(_NO_DOC if doc is None else doc)
             rows.append(row)
             words.append(hashes)
-            answers.append(np.frombuffer(reply, np.uint64) if reply else None)
+            answers.append(_grown(reply, np.uint64) if reply else None)
             size += len(hashes)
             if size >= BATCH_WORDS:
                 yield np.array(ids), np.array(rows), words, answers
@@ -85,8 +114,8 @@ def _batches(batches: Iterator[pa.RecordBatch], replies: bool) -> Iterator[tuple
 
 
 def smallest_windows(words: np.ndarray, short: int, length: int) -> np.ndarray:
-    """Distinct hashes of the ``short`` windows that represent the windows of ``length`` words."""
-    hashes = common.window_hashes(words, short)
+    """Distinct hashes, shortened, of the ``short`` windows that represent the windows of ``length`` words."""
+    hashes = common.window_hashes(words, short) >> DROPPED_BITS
     n = len(words) - length + 1
     if n <= 0:
         return np.empty(0, np.uint64)
@@ -96,9 +125,12 @@ def smallest_windows(words: np.ndarray, short: int, length: int) -> np.ndarray:
     return np.unique(least)
 
 
-def extended_windows(words: np.ndarray, repeated: np.ndarray, short: int, length: int) -> np.ndarray:
-    """Distinct hashes of the windows of ``length`` words that hold a repeated ``short`` window."""
-    hit = np.isin(common.window_hashes(words, short), repeated)
+def extended_windows(words: np.ndarray, repeated: np.ndarray, short: int, length: int, first: bool) -> np.ndarray:
+    """Distinct hashes of the windows of ``length`` words that hold a repeated ``short`` window.
+
+    ``first`` says that ``repeated`` comes from the first level, with shortened hashes.
+    """
+    hit = np.isin(common.window_hashes(words, short) >> (DROPPED_BITS if first else np.uint64(0)), repeated)
     n = len(words) - length + 1
     if n <= 0:
         return np.empty(0, np.uint64)
@@ -127,31 +159,31 @@ def _entries(ids: np.ndarray, rows: np.ndarray, windows: list[np.ndarray], bucke
     asks = first | (~known & ~later)
     owner, hashes = owner[asks], hashes[asks]
     bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-    yield from _packed_by("bucket", bucket, np.stack([ids, rows]), owner, hashes)
+    yield from _packed_by(bucket, np.stack([ids, rows]), owner, hashes, True)
 
 
-def _packed_by(name: str, key: np.ndarray, docs: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> Iterator[dict]:
-    """One message per distinct ``key``: columns of ``docs`` it needs, and for each hash the place of its owner there."""
-    order = np.argsort(key, kind="stable")
-    key, owner, hashes = key[order], owner[order], hashes[order]
+def _packed_by(place: np.ndarray, docs: np.ndarray, owner: np.ndarray, hashes: np.ndarray, asks: bool) -> Iterator[dict]:
+    """One message per distinct ``place``: columns of ``docs`` it needs, and for each hash the index of its owner there."""
+    order = np.argsort(place, kind="stable")
+    key, owner, hashes = place[order], owner[order], hashes[order]
     if len(key):
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         for start, stop in zip(starts, [*starts[1:], len(key)], strict=True):
             used, local = np.unique(owner[start:stop], return_inverse=True)
-            yield {name: int(key[start]), "docs": docs[..., used].tobytes(), "owner": local.astype(np.uint32).tobytes(),
-                   "hashes": hashes[start:stop].tobytes()}
+            yield {"place": int(key[start]), "docs": _shrunk(docs[..., used]), "owner": _shrunk(local.astype(np.uint32)),
+                   "hashes": _shrunk(hashes[start:stop]), "asks": asks}
 
 
 def _answers(rows: np.ndarray, owner: np.ndarray, hashes: np.ndarray, shards: int) -> Iterator[dict]:
-    return _packed_by("shard", (rows % shards).astype(np.int32)[owner], rows, owner, hashes)
+    return _packed_by((rows % shards).astype(np.int32)[owner], rows, owner, hashes, False)
 
 
 def _unpacked(pdf: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents, owners and hashes of all messages of a group."""
-    docs = [np.frombuffer(d, np.int64).reshape(width, -1) for d in pdf.docs]
+    docs = [_grown(d, np.int64).reshape(width, -1) for d in pdf.docs]
     base = np.cumsum([0, *[d.shape[1] for d in docs]])
-    owner = [np.frombuffer(o, np.uint32) + b for o, b in zip(pdf.owner, base, strict=False)]
-    return np.concatenate(docs, axis=1), np.concatenate(owner), np.concatenate([np.frombuffer(h, np.uint64) for h in pdf.hashes])
+    owner = [_grown(o, np.uint32) + b for o, b in zip(pdf.owner, base, strict=False)]
+    return np.concatenate(docs, axis=1), np.concatenate(owner), np.concatenate([_grown(h, np.uint64) for h in pdf.hashes])
 
 
 def _repeats(packed: DataFrame, buckets: int, candidates: Candidates, replies: bool, later_only: bool) -> DataFrame:
@@ -159,8 +191,8 @@ def _repeats(packed: DataFrame, buckets: int, candidates: Candidates, replies: b
 
     With ``later_only`` the other document must have a smaller id.
     """
-    schema = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("docs", pa.binary()),
-                        ("owner", pa.binary()), ("hashes", pa.binary())])
+    schema = pa.schema([("place", pa.int32()), ("docs", pa.binary()), ("owner", pa.binary()), ("hashes", pa.binary()),
+                        ("asks", pa.bool_())])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, rows, words, answers in _batches(batches, replies):
@@ -170,7 +202,10 @@ def _repeats(packed: DataFrame, buckets: int, candidates: Candidates, replies: b
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
-        (ids, rows), owner, hashes = _unpacked(pdf, 2)
+        asked, known = pdf[pdf.asks], pdf[~pdf.asks].drop(columns="asks")
+        if asked.empty:
+            return known
+        (ids, rows), owner, hashes = _unpacked(asked, 2)
         order = np.argsort(hashes, kind="stable")
         owner, hashes = owner[order], hashes[order]
         starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
@@ -179,8 +214,8 @@ def _repeats(packed: DataFrame, buckets: int, candidates: Candidates, replies: b
         repeated = own > np.minimum.reduceat(own, starts)[group]
         if not later_only:
             repeated = np.logical_or.reduceat(repeated, starts)[group]
-        return pd.DataFrame([*_answers(rows, owner[repeated], hashes[repeated], buckets)],
-                            columns=["shard", "docs", "owner", "hashes"])
+        found = pd.DataFrame([*_answers(rows, owner[repeated], hashes[repeated], buckets)], columns=known.columns)
+        return pd.concat([known, found]) if len(known) else found
 
     def gather(pdf: pd.DataFrame) -> pd.DataFrame:
         rows, owner, hashes = _unpacked(pdf, 1)
@@ -188,14 +223,12 @@ def _repeats(packed: DataFrame, buckets: int, candidates: Candidates, replies: b
         order = np.argsort(told, kind="stable")
         told, hashes = told[order], hashes[order]
         starts = np.flatnonzero(np.concatenate([[True], told[1:] != told[:-1]]))
-        return pd.DataFrame({"row": told[starts], "replies": [hashes[a:b].tobytes() for a, b in
+        return pd.DataFrame({"row": told[starts], "replies": [_shrunk(hashes[a:b]) for a, b in
                                                               zip(starts, [*starts[1:], len(told)], strict=True)]})
 
-    messages = stored(packed.mapInArrow(ask, _MESSAGE), "windows")
-    asked = messages.filter(F.col("bucket").isNotNull()).select("bucket", "docs", "owner", "hashes")
-    late = asked.groupBy("bucket").applyInPandas(answer, _ANSWER)
-    early = messages.filter(F.col("bucket").isNull()).drop("bucket")
-    return early.unionByName(late).groupBy("shard").applyInPandas(gather, "row long, replies binary")
+    # Answers known early take the way of the questions, so that nothing is computed or kept twice.
+    answers = packed.mapInArrow(ask, _MESSAGE).groupBy("place").applyInPandas(answer, _ANSWER)
+    return answers.groupBy("place").applyInPandas(gather, "row long, replies binary")
 
 
 def repeated_windows(docs: DataFrame, length: int = 13, doublings: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -209,7 +242,8 @@ def repeated_windows(docs: DataFrame, length: int = 13, doublings: int = 0) -> t
     found = _repeats(packed, groups, lambda w, _: smallest_windows(w, short, length), False, False)
     for level in range(doublings + 1):
         told = packed.join(found, "row")
-        found = _repeats(told, groups, lambda w, a, s=short, n=length: extended_windows(w, a, s, n), True, level == doublings)
+        found = _repeats(told, groups, lambda w, a, s=short, n=length, f=level == 0: extended_windows(w, a, s, n, f), True,
+                         level == doublings)
         short, length = length, 2 * length
     return packed, found
 
@@ -222,8 +256,8 @@ def longest_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     packed, groups, short, found = _packed(docs), _groups(docs), (length + 1) // 2, None
     replies = _repeats(packed, groups, lambda w, _: smallest_windows(w, short, length), False, False)
     while True:
-        replies = stored(_repeats(packed.join(replies, "row"), groups, lambda w, a, s=short, n=length:
-                                         extended_windows(w, a, s, n), True, False), "level")
+        replies = stored(_repeats(packed.join(replies, "row"), groups, lambda w, a, s=short, n=length, f=found is None:
+                                extended_windows(w, a, s, n, f), True, False), "level")
         if replies.isEmpty():
             break
         level = replies.select("row", F.lit(length).alias("repeated_length"))
@@ -256,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, with_text: bool = True) ->
                 kept = words
                 if reply:
                     starts = np.isin(common.window_hashes(common.hash_words(words), length),
-                                     np.frombuffer(reply, np.uint64))
+                                     _grown(reply, np.uint64))
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[:len(starts)] += starts
                     edges[length:length + len(starts)] -= starts
